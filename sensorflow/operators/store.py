@@ -19,11 +19,16 @@ def last_values(readings: DataFrame, order, key: str = "id", value: str = "tempe
     return latest_by(readings, key, order, (value,))
 
 
-def upsert(store: DataFrame, changes: DataFrame, key: str = "id", value: str = "temperature") -> DataFrame:
-    """The table after merging ``changes`` (one row per key) into ``store``."""
-    incoming = changes.select(key, F.col(value).alias("_new"), F.lit(True).alias("_hit"))
+def upsert(store: DataFrame, changes: DataFrame, key: str = "id", value: str | tuple = "temperature") -> DataFrame:
+    """The table after merging ``changes`` (one row per key) into ``store``.
+
+    ``value`` names the stored column, or a tuple of columns replaced together.
+    """
+    values = (value,) if isinstance(value, str) else tuple(value)
+    incoming = changes.select(key, *[F.col(v).alias(f"_new_{v}") for v in values], F.lit(True).alias("_hit"))
     merged = store.join(incoming, key, "full")
-    return merged.select(key, F.when(F.col("_hit"), F.col("_new")).otherwise(F.col(value)).alias(value))
+    return merged.select(key, *[F.when(F.col("_hit"), F.col(f"_new_{v}")).otherwise(F.col(v)).alias(v)
+                                for v in values])
 
 
 def upsert_changes(store: DataFrame, changes: DataFrame, key: str = "id", value: str = "temperature") -> DataFrame:
