@@ -75,6 +75,101 @@ def reading_struct(text) -> Column:
     )
 
 
+# Whole-text patterns of a valid reading (Java regex): trimmed non-empty id,
+# integer timestamp, decimal temperature, optional extra fields.
+_WS = "[ \\t\\n\\x0B\\f\\r]"
+_ID = "[^,]*[^,\\x20\\t\\n\\x0B\\f\\r]"
+# Timestamps of at most 18 significant digits always fit 64 bits, and plain
+# decimals of at most 300 integer digits are always finite.
+SAFE_READING = ("(?s)^" + _WS + "*" + _ID + _WS + "*," + _WS + "*[+-]?0*[0-9]{1,18}" + _WS + "*,"
+                + _WS + "*[+-]?(?:[0-9]{1,300}(?:\\.[0-9]*)?|\\.[0-9]+)" + _WS + "*(?:,.*)?\\z")
+GENERAL_READING = ("(?s)^" + _WS + "*(" + _ID + ")" + _WS + "*," + _WS + "*([+-]?[0-9]+)" + _WS + "*,"
+                   + _WS + "*([+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?)" + _WS
+                   + "*(?:,.*)?\\z")
+
+
+def reading_is_valid(text) -> Column:
+    """True when the text is a valid reading (the rule of :func:`reading_struct`).
+
+    Ordinary readings are decided by one anchored pattern match; only text
+    with the general shape but very long numbers is cast to check that the
+    timestamp fits 64 bits and the temperature is finite.
+    """
+    t = _col(text)
+    exact = (F.regexp_extract(t, GENERAL_READING, 2).try_cast("bigint").isNotNull()
+             & (F.abs(F.regexp_extract(t, GENERAL_READING, 3).try_cast("double")) < F.lit(_POS_INF)))
+    return F.coalesce(F.when(t.rlike(SAFE_READING), F.lit(True))
+                      .when(t.rlike(GENERAL_READING), exact)
+                      .otherwise(F.lit(False)), F.lit(False))
+
+
+def with_reading_columns(df, text_col: str, ts_name: str = "timestamp"):
+    """Add ``valid``, ``id``, ``<ts_name>`` and ``temperature`` parsed from ``text_col``.
+
+    Same rule as :func:`reading_struct`. Validity is one pattern match over
+    the raw text, so a filter on ``valid`` that the optimizer pushes down to
+    the scan stays cheap; the fields are then cut out of valid rows with one
+    split. Each step is its own projection so no expression is repeated.
+    """
+    staged = df.withColumn("valid", reading_is_valid(text_col))
+    staged = staged.withColumn("_rd_parts", F.when(F.col("valid"), comma_fields(text_col)))
+    out = staged.select(*[c for c in staged.columns if c != "_rd_parts"],
+                        trim_ascii(F.get(F.col("_rd_parts"), 0)).alias("id"),
+                        trim_ascii(F.get(F.col("_rd_parts"), 1)).try_cast("bigint").alias(ts_name),
+                        trim_ascii(F.get(F.col("_rd_parts"), 2)).try_cast("double").alias("temperature"))
+    return out
+
+
+# Socket line patterns (Java regex). Safe forms decide ordinary lines in one
+# match; general forms need a cast to check that the time fits 64 bits.
+_SAFE_INT = "[+-]?0*[0-9]{1,18}"
+SAFE_TICK = "(?s)^[^-]+-" + _SAFE_INT + "(?:-.*)?\\z"
+GENERAL_TICK = "(?s)^[^-]+-([+-]?[0-9]+)(?:-.*)?\\z"
+SAFE_LETTER = "(?s)^[^_]+_" + _SAFE_INT + "\\z"
+GENERAL_LETTER = "(?s)^[^_]+_([+-]?[0-9]+)\\z"
+_PID = "[^_]*[^_\\x20\\t\\n\\x0B\\f\\r]"
+SAFE_PROBE = ("(?s)^" + _WS + "*" + _PID + _WS + "*_" + _WS + "*" + _SAFE_INT + _WS + "*_" + _WS
+              + "*[+-]?(?:[0-9]{1,300}(?:\\.[0-9]*)?|\\.[0-9]+)" + _WS + "*\\z")
+GENERAL_PROBE = ("(?s)^" + _WS + "*" + _PID + _WS + "*_" + _WS + "*([+-]?[0-9]+)" + _WS + "*_" + _WS
+                 + "*([+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?)" + _WS + "*\\z")
+
+
+def _matches(text, safe: str, general: str, time_group: int, temp_group: int | None = None) -> Column:
+    t = _col(text)
+    exact = F.regexp_extract(t, general, time_group).try_cast("bigint").isNotNull()
+    if temp_group:
+        exact = exact & (F.abs(F.regexp_extract(t, general, temp_group).try_cast("double")) < F.lit(_POS_INF))
+    return F.coalesce(F.when(t.rlike(safe), F.lit(True)).when(t.rlike(general), exact)
+                      .otherwise(F.lit(False)), F.lit(False))
+
+
+def with_tick_columns(df, text_col: str = "line"):
+    """Add ``valid``, ``key`` and ``ts_ms`` for ``KEY-millis`` lines (see :func:`key_millis_struct`)."""
+    staged = df.withColumn("valid", _matches(text_col, SAFE_TICK, GENERAL_TICK, 1))
+    staged = staged.withColumn("_tk_parts", F.when(F.col("valid"), F.split(text_col, "-", -1)))
+    return staged.select(*[c for c in staged.columns if c != "_tk_parts"],
+                         F.get(F.col("_tk_parts"), 0).alias("key"),
+                         F.get(F.col("_tk_parts"), 1).try_cast("bigint").alias("ts_ms"))
+
+
+def with_letter_columns(df, text_col: str = "line"):
+    """Add ``valid``, ``key`` and ``ts_ms`` for ``LETTER_millis`` lines (see :func:`event_key_struct`)."""
+    staged = df.withColumn("valid", _matches(text_col, SAFE_LETTER, GENERAL_LETTER, 1))
+    t = F.col(text_col)
+    return staged.select("*", F.when(F.col("valid"), F.substring_index(t, "_", 1)).alias("key"),
+                         F.when(F.col("valid"), F.substring_index(t, "_", -1).try_cast("bigint")).alias("ts_ms"))
+
+
+def with_probe_columns(df, text_col: str = "line"):
+    """Add ``valid``, ``id``, ``ts_ms`` and ``temperature`` for probe lines (see :func:`underscore_reading_struct`)."""
+    staged = df.withColumn("valid", _matches(text_col, SAFE_PROBE, GENERAL_PROBE, 1, 2))
+    staged = staged.withColumn("_pb_parts", F.when(F.col("valid"), F.split(text_col, "_", -1)))
+    return staged.select(*[c for c in staged.columns if c != "_pb_parts"],
+                         trim_ascii(F.get(F.col("_pb_parts"), 0)).alias("id"),
+                         trim_ascii(F.get(F.col("_pb_parts"), 1)).try_cast("bigint").alias("ts_ms"),
+                         trim_ascii(F.get(F.col("_pb_parts"), 2)).try_cast("double").alias("temperature"))
+
+
 def key_number_struct(text) -> Column:
     """First two comma fields as ``key`` and a finite ``number``; ``valid`` tells if both hold."""
     parts = comma_fields(text)

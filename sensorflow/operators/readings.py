@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions.parsing import (
-    event_key_struct, key_millis_struct, reading_struct, underscore_reading_struct,
+    with_letter_columns, with_probe_columns, with_reading_columns, with_tick_columns,
 )
 from sensorflow.functions.text import strip_bom, strip_one_cr
 
@@ -31,13 +31,7 @@ def parse_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
 
     Message timestamps are epoch milliseconds.
     """
-    r = reading_struct(value_col)
-    return (feed.withColumn("_r", r)
-            .withColumn("valid", F.col("_r.valid"))
-            .withColumn("id", F.col("_r.id"))
-            .withColumn("ts_ms", F.col("_r.timestamp"))
-            .withColumn("temperature", F.col("_r.temperature"))
-            .drop("_r"))
+    return with_reading_columns(feed, value_col, ts_name="ts_ms")
 
 
 def feed_readings(feed: DataFrame, value_col: str = "value") -> DataFrame:
@@ -54,7 +48,7 @@ def feed_readings(feed: DataFrame, value_col: str = "value") -> DataFrame:
 
 def invalid_feed_messages(feed: DataFrame, value_col: str = "value") -> DataFrame:
     """Messages whose value is not a valid reading, with all stored columns."""
-    return feed.where(~reading_struct(value_col)["valid"])
+    return parse_feed(feed, value_col).where(~F.col("valid")).select(*feed.columns)
 
 
 def clean_file_line(line="line"):
@@ -69,13 +63,8 @@ def parse_file_lines(files: DataFrame) -> DataFrame:
     and ``ts_ms`` is the same instant in milliseconds.
     """
     cleaned = files.withColumn("line", clean_file_line("line"))
-    r = reading_struct("line")
-    return (cleaned.withColumn("_r", r)
-            .select(*files.columns,
-                    F.col("_r.valid").alias("valid"), F.col("_r.id").alias("id"),
-                    F.col("_r.timestamp").alias("timestamp"),
-                    F.try_multiply(F.col("_r.timestamp"), F.lit(1000)).alias("ts_ms"),
-                    F.col("_r.temperature").alias("temperature")))
+    parsed = with_reading_columns(cleaned, "line", ts_name="timestamp")
+    return parsed.withColumn("ts_ms", F.try_multiply(F.col("timestamp"), F.lit(1000)))
 
 
 def file_readings(files: DataFrame, distinct: bool = True) -> DataFrame:
@@ -98,31 +87,25 @@ def invalid_file_lines(files: DataFrame) -> DataFrame:
     return parsed.where(~F.col("valid")).select(*files.columns)
 
 
-def tick_lines(socket: DataFrame, feed_name: str = "ticks", delimiter: str = "-") -> DataFrame:
+def tick_lines(socket: DataFrame, feed_name: str = "ticks") -> DataFrame:
     """Valid ``KEY-millis`` lines of one socket feed: seq, arrival_ts, key, ts_ms."""
-    r = key_millis_struct("line", delimiter)
-    return (socket.where(F.col("feed") == feed_name)
-            .withColumn("_r", r).where(F.col("_r.valid"))
-            .select("seq", "arrival_ts", F.col("_r.key").alias("key"), F.col("_r.ts_ms").alias("ts_ms")))
+    lines = socket.where(F.col("feed") == feed_name)
+    return with_tick_columns(lines).where("valid").select("seq", "arrival_ts", "key", "ts_ms")
 
 
-def letter_lines(socket: DataFrame, feed_name: str = "letters", delimiter: str = "_") -> DataFrame:
+def letter_lines(socket: DataFrame, feed_name: str = "letters") -> DataFrame:
     """Valid ``LETTER_millis`` lines of one socket feed: seq, arrival_ts, key, ts_ms."""
-    r = event_key_struct("line", delimiter)
-    return (socket.where(F.col("feed") == feed_name)
-            .withColumn("_r", r).where(F.col("_r.valid"))
-            .select("seq", "arrival_ts", F.col("_r.key").alias("key"), F.col("_r.ts_ms").alias("ts_ms")))
+    lines = socket.where(F.col("feed") == feed_name)
+    return with_letter_columns(lines).where("valid").select("seq", "arrival_ts", "key", "ts_ms")
 
 
 def probe_lines(socket: DataFrame, feed_name: str = "probes") -> DataFrame:
     """Valid ``id_millis_temperature`` lines: seq, arrival_ts, id, ts_ms, temperature."""
-    r = underscore_reading_struct("line")
-    return (socket.where(F.col("feed") == feed_name)
-            .withColumn("_r", r).where(F.col("_r.valid"))
-            .select("seq", "arrival_ts", F.col("_r.id").alias("id"), F.col("_r.ts_ms").alias("ts_ms"),
-                    F.col("_r.temperature").alias("temperature")))
+    lines = socket.where(F.col("feed") == feed_name)
+    return with_probe_columns(lines).where("valid").select("seq", "arrival_ts", "id", "ts_ms", "temperature")
 
 
-def invalid_socket_lines(socket: DataFrame, feed_name: str, parser) -> DataFrame:
-    """Lines of one socket feed that ``parser`` (a struct builder) rejects."""
-    return socket.where((F.col("feed") == feed_name) & ~parser("line")["valid"])
+def invalid_socket_lines(socket: DataFrame, feed_name: str, with_columns=with_tick_columns) -> DataFrame:
+    """Lines of one socket feed that the parser ``with_columns`` rejects, as stored."""
+    lines = socket.where(F.col("feed") == feed_name)
+    return with_columns(lines).where(~F.col("valid")).select(*socket.columns)

@@ -64,17 +64,18 @@ class Scan:
             raise ValueError(f"unknown scan kind {self.kind!r}")
 
 
-def _local_expr(kind: str, v: Column, w) -> Column:
+def _local_expr(kind: str, v: Column, w, rev) -> Column:
     prior = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
     return {
         "row_number": lambda: F.row_number().over(w),
         "prior_max": lambda: F.max(v).over(prior),
         "running_max": lambda: F.max(v).over(upto),
         "prior_min": lambda: F.min(v).over(prior),
         "running_min": lambda: F.min(v).over(upto),
-        "following_min": lambda: F.min(v).over(after),
+        # The minimum over later rows is a running minimum in reverse order:
+        # a growing frame is linear, a shrinking one is recomputed per row.
+        "following_min": lambda: F.min(v).over(rev.rowsBetween(Window.unboundedPreceding, -1)),
         "lag": lambda: F.lag(v).over(w),
         "lead": lambda: F.lead(v).over(w),
     }[kind]()
@@ -93,16 +94,15 @@ def _summary_expr(kind: str, v: Column, order_struct: Column) -> Column:
     }[kind]()
 
 
-def _carry_expr(kind: str, s: Column, cw) -> Column:
+def _carry_expr(kind: str, s: Column, cw, cw_rev) -> Column:
     before = cw.rowsBetween(Window.unboundedPreceding, -1)
-    later = cw.rowsBetween(1, Window.unboundedFollowing)
     return {
         "row_number": lambda: F.coalesce(F.sum(s).over(before), F.lit(0)),
         "prior_max": lambda: F.max(s).over(before),
         "running_max": lambda: F.max(s).over(before),
         "prior_min": lambda: F.min(s).over(before),
         "running_min": lambda: F.min(s).over(before),
-        "following_min": lambda: F.min(s).over(later),
+        "following_min": lambda: F.min(s).over(cw_rev.rowsBetween(Window.unboundedPreceding, -1)),
         "lag": lambda: F.lag(s).over(cw),
         "lead": lambda: F.lead(s).over(cw),
     }[kind]()
@@ -144,11 +144,13 @@ def ordered_scan(df: DataFrame, keys, order, bucket: Column | str, scans: list[S
             values[i] = f"_scan_v{i}"
             staged = staged.withColumn(values[i], s.value)
 
-    w = Window.partitionBy(*part).orderBy(*order)
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    w = Window.partitionBy(*part).orderBy(*order_cols)
+    rev = Window.partitionBy(*part).orderBy(*[c.desc() for c in order_cols])
     local_cols = [F.row_number().over(w).alias(_RN), F.lead(F.lit(1)).over(w).isNull().alias(_LAST)]
     for i, s in enumerate(scans):
         v = F.col(values[i]) if i in values else None
-        local_cols.append(_local_expr(s.kind, v, w).alias(f"_scan_l{i}"))
+        local_cols.append(_local_expr(s.kind, v, w, rev).alias(f"_scan_l{i}"))
     local = staged.select("*", *local_cols)
 
     order_struct = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
@@ -156,8 +158,9 @@ def ordered_scan(df: DataFrame, keys, order, bucket: Column | str, scans: list[S
         _summary_expr(s.kind, F.col(values[i]) if i in values else None, order_struct).alias(f"_scan_s{i}")
         for i, s in enumerate(scans)])
     cw = Window.partitionBy(*keys).orderBy(bucket_name) if keys else Window.orderBy(bucket_name)
+    cw_rev = (Window.partitionBy(*keys) if keys else Window).orderBy(F.col(bucket_name).desc())
     carry = summary.select(*part, *[
-        _carry_expr(s.kind, F.col(f"_scan_s{i}"), cw).alias(f"_scan_c{i}") for i, s in enumerate(scans)])
+        _carry_expr(s.kind, F.col(f"_scan_s{i}"), cw, cw_rev).alias(f"_scan_c{i}") for i, s in enumerate(scans)])
 
     joined = local.join(carry, on=part, how="inner")
     out = joined.select("*", *[

@@ -21,6 +21,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A table stored as one small file (one row group) is read by one task,
+    and everything up to the first shuffle - parsing above all - would run
+    on one core. Such a scan is redistributed round-robin over the default
+    parallelism; a large scan already has more splits than cores and is
+    returned unchanged, so big inputs are never shuffled for this.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
     """The stored table ``name`` under ``tables_dir``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread_narrow_scan(df) if spread else df
