@@ -171,7 +171,11 @@ def ordered_scan(df: DataFrame, keys, order, bucket: Column | str, scans: list[S
     return out.drop(*drop)
 
 
-def slice_width(df: DataFrame, value: Column, rows_per_bucket: int) -> int:
+MIN_ROWS_PER_BUCKET = 10_000
+MAX_ROWS_PER_BUCKET = 1_000_000
+
+
+def slice_width(df: DataFrame, value: Column, rows_per_bucket: int | None = None) -> int:
     """Width of equal slices of ``value`` holding about ``rows_per_bucket`` rows each.
 
     One aggregate pass whose single row comes back to the driver: the row
@@ -179,11 +183,18 @@ def slice_width(df: DataFrame, value: Column, rows_per_bucket: int) -> int:
     timestamps far from the rest do not stretch the range. With the width,
     ``floor(value / width)`` puts at most about ``rows_per_bucket`` rows of
     any one key into a bucket when rows are spread evenly over the range.
+
+    By default a bucket holds a quarter of the rows one core would get
+    (between 10 thousand and 1 million rows), so even a key holding most
+    of the data is spread over every core.
     """
     row = df.agg(F.count(value).alias("n"),
                  F.percentile_approx(value, [0.001, 0.999], 1000).alias("q")).first()
     if not row or not row["n"] or row["q"] is None:
         return 1
+    if rows_per_bucket is None:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        rows_per_bucket = min(MAX_ROWS_PER_BUCKET, max(MIN_ROWS_PER_BUCKET, row["n"] // (4 * cores)))
     lo, hi = (int(x) for x in row["q"])
     span = hi - lo + 1
     buckets = max(1, math.ceil(row["n"] / max(1, rows_per_bucket)))

@@ -9,8 +9,9 @@ from sensorflow.operators.readings import feed_readings, file_readings
 from sensorflow.operators.scan import slice_width, slices
 from sensorflow.sources import tables
 
-# Rows of all keys per scan bucket; also caps the rows of one hot key per task.
-ROWS_PER_BUCKET = 1_000_000
+# Rows of all keys per scan bucket (also caps one hot key's rows per task);
+# None sizes buckets from the row count and the cluster's parallelism.
+ROWS_PER_BUCKET = None
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,17 +48,17 @@ def file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_readings(files(spark, tables_dir))
 
 
-def arrival_micros_width(raw_feed: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+def arrival_micros_width(raw_feed: DataFrame, rows_per_bucket: int | None = ROWS_PER_BUCKET) -> int:
     """Arrival-time slice width in microseconds, sized from the stored arrival column only."""
     return slice_width(raw_feed, F.unix_micros("arrival_ts"), rows_per_bucket)
 
 
-def arrival_bucket(raw_feed: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
+def arrival_bucket(raw_feed: DataFrame, rows_per_bucket: int | None = ROWS_PER_BUCKET) -> Column:
     """Scan bucket for arrival order: equal slices of arrival time."""
     return slices(F.unix_micros(F.col("arrival_ts")), arrival_micros_width(raw_feed, rows_per_bucket))
 
 
-def event_bucket(raw_feed: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
+def event_bucket(raw_feed: DataFrame, rows_per_bucket: int | None = ROWS_PER_BUCKET) -> Column:
     """Scan bucket for event-time order: slices of ``ts_ms`` as wide as the arrival slices.
 
     Event and arrival times cover the same span, so the width measured on
