@@ -291,3 +291,7 @@ FEED_UPSERT_STORE_SQL = FEED_PARSED_CTE + """
 SELECT coalesce(l.id, s.id) AS id, CASE WHEN l.id IS NOT NULL THEN l.temperature ELSE s.temperature END AS temperature
 FROM sensor_store s FULL OUTER JOIN last l ON s.id = l.id
 """
+
+STORED_TOPIC_SQL = """
+SELECT kafka_partition, kafka_offset, arrival_ts, msg_key, value FROM sensor_feed
+"""

@@ -44,6 +44,13 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_CONF, ROCKSDB)
 
 
+def replay_topic(messages: DataFrame, sink: AppendTable, checkpoint: str, available_now: bool = True,
+                 trigger_interval: str = "10 seconds") -> StreamingQuery:
+    """Copy topic messages, as delivered, into ``sink``; restarts resume from the checkpoint."""
+    return _start(messages.writeStream.foreachBatch(lambda b, i: sink.write_batch(b, i)), checkpoint,
+                  available_now, trigger_interval)
+
+
 def ingest_topic(messages: DataFrame, readings: AppendTable, quarantine: AppendTable, checkpoint: str,
                  available_now: bool = True, trigger_interval: str = "10 seconds") -> StreamingQuery:
     """Parse topic messages; append valid readings and quarantine the rest, per micro-batch."""
