@@ -262,3 +262,42 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
             total += (op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict)
                       else op.numRowsDroppedByWatermark)
     return total
+
+
+def _alert_stream(messages: DataFrame, processor, output_schema: str, sink: AppendTable, quarantine: AppendTable,
+                  checkpoint: str, delay: str, available_now: bool, trigger_interval: str) -> Queries:
+    _use_rocksdb(messages.sparkSession)
+    readings = (_valid_feed(messages).withColumn("event_time", F.timestamp_millis("ts_ms"))
+                .withWatermark("event_time", delay))
+    alerts = readings.groupBy("id").transformWithStateInPandas(
+        processor, outputStructType=output_schema, outputMode="Append", timeMode="EventTime")
+    main = _start(alerts.writeStream.foreachBatch(lambda b, i: sink.write_batch(b, i)), checkpoint + "/alerts",
+                  available_now, trigger_interval)
+    side = quarantine_messages(messages, quarantine, checkpoint + "/quarantine", available_now, trigger_interval)
+    return Queries(main, side)
+
+
+def rising_alerts(messages: DataFrame, sink: AppendTable, quarantine: AppendTable, checkpoint: str,
+                  interval_ms: int = 120_000, delay: str = "1 hour", available_now: bool = True,
+                  trigger_interval: str = "10 seconds") -> Queries:
+    """Rising-temperature alerts as a stream, with per-sensor state and event-time timers.
+
+    Readings wait until the watermark (highest event time minus ``delay``)
+    passes them, so alerts match the batch rule for every reading that was
+    not later than ``delay``; each alert is emitted once, also across restarts.
+    """
+    from sensorflow.streaming.processors import RISING_OUTPUT, RisingAlerts
+    return _alert_stream(messages, RisingAlerts(interval_ms), RISING_OUTPUT, sink, quarantine, checkpoint, delay,
+                         available_now, trigger_interval)
+
+
+def silence_alerts(messages: DataFrame, sink: AppendTable, quarantine: AppendTable, checkpoint: str,
+                   interval_ms: int = 120_000, delay: str = "1 hour", repeat: bool = True,
+                   available_now: bool = True, trigger_interval: str = "10 seconds") -> Queries:
+    """Silence alerts as a stream: every ``interval_ms`` of event-time silence, with the last reading.
+
+    A silent sensor still alerts as long as other sensors move the watermark.
+    """
+    from sensorflow.streaming.processors import SILENCE_OUTPUT, SilenceAlerts
+    return _alert_stream(messages, SilenceAlerts(interval_ms, repeat), SILENCE_OUTPUT, sink, quarantine, checkpoint,
+                         delay, available_now, trigger_interval)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 RUNNING_COUNT_OUTPUT = "path string, line_no long, pos int, word string, running_count long"
 
@@ -34,3 +34,163 @@ class RunningWordCount(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+BUFFER_SCHEMA = StructType([
+    StructField("ts_ms", LongType()), StructField("arrival_us", LongType()),
+    StructField("kafka_partition", LongType()), StructField("kafka_offset", LongType()),
+    StructField("temperature", DoubleType()),
+])
+RISING_OUTPUT = "id string, alert_ms long, interval_ms long"
+SILENCE_OUTPUT = "id string, alert_ms long, last_ts_ms long, last_temperature double"
+
+
+class _EventTimeAlerts(StatefulProcessor):
+    """Shared part of the alert processors: buffer rows until the watermark passes them.
+
+    Rows of a sensor arrive out of order. They wait in a list state until
+    the watermark reaches their time and are then applied in ``(ts_ms,
+    arrival)`` order, so the result does not depend on how micro-batches
+    were cut. One event-time timer per sensor, at the earliest pending
+    time (a buffered row or a due alert), makes progress even when the
+    sensor sends nothing more. Input rows need ``ts_ms``, ``temperature``,
+    ``arrival_ts``, ``kafka_partition`` and ``kafka_offset``.
+    """
+
+    def __init__(self, interval_ms: int):
+        self.interval_ms = int(interval_ms)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.buffer = handle.getListState("buffer", BUFFER_SCHEMA)
+        self.timer = handle.getValueState("timer", StructType([StructField("at", LongType())]))
+        self.init_state(handle)
+
+    def init_state(self, handle) -> None:
+        raise NotImplementedError
+
+    def apply_row(self, key, row, out) -> None:
+        raise NotImplementedError
+
+    def flush_until(self, key, limit_ms: int, out) -> None:
+        """Emit what is due strictly before ``limit_ms``."""
+        raise NotImplementedError
+
+    def next_due(self) -> int | None:
+        raise NotImplementedError
+
+    def _advance(self, key, watermark: int):
+        out = []
+        rows = sorted(self.buffer.get()) if self.buffer.exists() else []
+        ready = [r for r in rows if r[0] <= watermark]
+        waiting = [r for r in rows if r[0] > watermark]
+        for r in ready:
+            self.flush_until(key, r[0], out)
+            self.apply_row(key, r, out)
+        self.flush_until(key, watermark + 1, out)
+        if waiting:
+            self.buffer.put(waiting)
+        else:
+            self.buffer.clear()
+        candidates = [t for t in [waiting[0][0] if waiting else None, self.next_due()] if t is not None]
+        if self.timer.exists():
+            self.handle.deleteTimer(self.timer.get()[0])
+            self.timer.clear()
+        if candidates:
+            at = min(candidates)
+            self.handle.registerTimer(at)
+            self.timer.update((at,))
+        return out
+
+    def handleInputRows(self, key, rows, timerValues):
+        batch = pd.concat(list(rows), ignore_index=True)
+        arrival_us = batch["arrival_ts"].astype("int64") // 1000
+        self.buffer.appendList(list(zip(batch["ts_ms"].astype("int64").tolist(), arrival_us.tolist(),
+                                        batch["kafka_partition"].astype("int64").tolist(),
+                                        batch["kafka_offset"].astype("int64").tolist(),
+                                        batch["temperature"].astype("float64").tolist())))
+        out = self._advance(key, timerValues.getCurrentWatermarkInMs())
+        if out:
+            yield pd.DataFrame(out, columns=self.columns)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        self.timer.clear()
+        out = self._advance(key, timerValues.getCurrentWatermarkInMs())
+        if out:
+            yield pd.DataFrame(out, columns=self.columns)
+
+    def close(self) -> None:
+        pass
+
+
+class RisingAlerts(_EventTimeAlerts):
+    """Alert ``interval`` after a rise unless the sensor falls by then (a fall at the deadline counts)."""
+
+    columns = ["id", "alert_ms", "interval_ms"]
+
+    def init_state(self, handle) -> None:
+        self.last = handle.getValueState("last", StructType([StructField("t", DoubleType())]))
+        self.due = handle.getListState("due", StructType([StructField("at", LongType())]))
+
+    def _due(self) -> list[int]:
+        return sorted({d[0] for d in self.due.get()}) if self.due.exists() else []
+
+    def flush_until(self, key, limit_ms, out) -> None:
+        due = self._due()
+        fired = [d for d in due if d < limit_ms]
+        if fired:
+            out.extend((key[0], d, self.interval_ms) for d in fired)
+            rest = [d for d in due if d >= limit_ms]
+            if rest:
+                self.due.put([(d,) for d in rest])
+            else:
+                self.due.clear()
+
+    def apply_row(self, key, row, out) -> None:
+        ts, temp = row[0], row[4]
+        if self.last.exists():
+            prev = self.last.get()[0]
+            if temp > prev:
+                due = self._due()
+                if ts + self.interval_ms not in due:
+                    self.due.appendValue((ts + self.interval_ms,))
+            elif temp < prev:
+                self.due.clear()
+        self.last.update((temp,))
+
+    def next_due(self):
+        due = self._due()
+        return due[0] if due else None
+
+
+class SilenceAlerts(_EventTimeAlerts):
+    """Alert every ``interval`` of silence after a reading, reporting that reading."""
+
+    columns = ["id", "alert_ms", "last_ts_ms", "last_temperature"]
+
+    def __init__(self, interval_ms: int, repeat: bool = True):
+        super().__init__(interval_ms)
+        self.repeat = repeat
+
+    def init_state(self, handle) -> None:
+        self.last = handle.getValueState("last", StructType([
+            StructField("ts", LongType()), StructField("t", DoubleType()), StructField("next", LongType())]))
+
+    def flush_until(self, key, limit_ms, out) -> None:
+        if not self.last.exists():
+            return
+        ts, temp, nxt = self.last.get()
+        if nxt is None:
+            return
+        while nxt is not None and nxt < limit_ms:
+            out.append((key[0], nxt, ts, temp))
+            nxt = nxt + self.interval_ms if self.repeat else None
+        self.last.update((ts, temp, nxt))
+
+    def apply_row(self, key, row, out) -> None:
+        self.last.update((row[0], row[4], row[0] + self.interval_ms))
+
+    def next_due(self):
+        if not self.last.exists():
+            return None
+        return self.last.get()[2]

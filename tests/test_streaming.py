@@ -156,3 +156,36 @@ def test_read_order_is_used_for_file_upserts(spark, data_root):
     lines = file_readings(tables.read_table(spark, folder, tables.SENSOR_FILES))
     last = last_values(lines, READ_ORDER)
     assert last.count() == lines.select("id").distinct().count()
+
+
+def test_alert_streams_equal_batch_rules_up_to_the_watermark(spark, data_root, work):
+    import datetime as dt
+
+    from sensorflow.operators import alerts
+    from sensorflow.operators.scan import slices
+
+    feed = _feed(spark, data_root)
+    rng = feed.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi"))
+    share = (F.col("kafka_offset") - F.col("lo")) / (F.col("hi") - F.col("lo") + 1)
+    marked = feed.join(rng, "kafka_partition").withColumn("_f", share)
+    segments = [marked.where(F.col("_f") < 0.33), marked.where((F.col("_f") >= 0.33) & (F.col("_f") < 0.66)),
+                marked.where(F.col("_f") >= 0.66)]
+    rising, silence = AppendTable(f"{work}/rising"), AppendTable(f"{work}/silence")
+    marks = []
+    for seg in segments:
+        stage_topic_log(seg.drop("lo", "hi", "_f"), f"{work}/log")
+        run = jobs.rising_alerts(read_replay(spark, f"{work}/log"), rising, AppendTable(f"{work}/q1"),
+                                 f"{work}/c1", delay="1 day")
+        run.awaitTermination()
+        marks += [p["eventTime"]["watermark"] for p in run.queries[0].recentProgress if "watermark" in p["eventTime"]]
+        jobs.silence_alerts(read_replay(spark, f"{work}/log"), silence, AppendTable(f"{work}/q2"),
+                            f"{work}/c2", delay="1 day").awaitTermination()
+    wm = int(dt.datetime.strptime(marks[-1], "%Y-%m-%dT%H:%M:%S.%fZ")
+             .replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    readings = feed_readings(feed)
+    bucket = slices(F.col("ts_ms"), 3_600_000)
+    want_r = alerts.rising_alerts(readings, bucket, 120_000).where(F.col("alert_ms") <= wm)
+    want_s = alerts.silence_alerts(readings, bucket, 120_000).where(F.col("alert_ms") <= wm)
+    assert want_r.count() > 0 and want_s.count() > 0
+    assert diff(rising.read(spark).where(F.col("alert_ms") <= wm), want_r.toPandas()) == []
+    assert diff(silence.read(spark).where(F.col("alert_ms") <= wm), want_s.toPandas()) == []
