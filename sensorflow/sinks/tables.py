@@ -14,6 +14,7 @@ id. Both sinks here make that replay harmless:
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,19 +29,29 @@ def _local(path: str) -> str:
 
 
 class AppendTable:
-    """An append-only table written batch by batch."""
+    """An append-only table written batch by batch.
 
-    def __init__(self, path: str):
+    Rows of batch ``N`` of one query go to ``writer=<w>/batch_id=N``: a
+    replay of the batch overwrites its own folder, and queries with
+    different checkpoints (``writer`` tags) never overwrite each other.
+    """
+
+    def __init__(self, path: str, writer: str = "default"):
         self.path = path
+        self.writer = writer
+
+    def bound(self, checkpoint: str) -> "AppendTable":
+        """The same table, written by the query whose checkpoint is ``checkpoint``."""
+        return AppendTable(self.path, hashlib.sha1(checkpoint.encode()).hexdigest()[:12])
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        df.write.mode("overwrite").parquet(f"{self.path}/writer={self.writer}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if not os.path.isdir(_local(self.path)) or not any(
-                n.startswith("batch_id=") for n in os.listdir(_local(self.path))):
+        root = _local(self.path)
+        if not os.path.isdir(root) or not any(n.startswith("writer=") for n in os.listdir(root)):
             raise FileNotFoundError(self.path)
-        return spark.read.parquet(self.path).drop("batch_id")
+        return spark.read.parquet(self.path).drop("writer", "batch_id")
 
 
 class SnapshotTable:

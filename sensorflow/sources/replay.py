@@ -21,6 +21,7 @@ it with ``spark.readStream.format("topic_replay").option("path", log)``.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,6 +96,7 @@ class ReplayStreamReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.path = options["path"]
         self.max_offsets_per_task = int(options.get("maxOffsetsPerTask", "1000000"))
+        self.starting = json.loads(options["startingOffsets"]) if options.get("startingOffsets") else None
 
     def _bounds(self) -> dict[str, tuple[int, int]]:
         out = {}
@@ -105,7 +107,11 @@ class ReplayStreamReader(DataSourceStreamReader):
         return out
 
     def initialOffset(self) -> dict:
-        return {p: lo for p, (lo, _) in self._bounds().items()}
+        """Each partition's oldest stored offset, or the given starting offset when there is one."""
+        bounds = self._bounds()
+        if self.starting is not None:
+            return {p: int(self.starting.get(p, hi)) for p, (_, hi) in bounds.items()}
+        return {p: lo for p, (lo, _) in bounds.items()}
 
     def latestOffset(self) -> dict:
         return {p: hi for p, (_, hi) in self._bounds().items()}
@@ -162,8 +168,17 @@ def register_replay_source(spark: SparkSession) -> None:
     spark.dataSource.register(ReplaySource)
 
 
-def read_replay(spark: SparkSession, log_path: str, max_offsets_per_task: int = 1_000_000) -> DataFrame:
-    """The replay log as a streaming DataFrame with the topic's columns."""
+def read_replay(spark: SparkSession, log_path: str, max_offsets_per_task: int = 1_000_000,
+                starting_offsets: dict | None = None) -> DataFrame:
+    """The replay log as a streaming DataFrame with the topic's columns.
+
+    ``starting_offsets`` maps partition numbers to the first offset to read
+    (a partition left out starts at its end); by default every partition
+    starts at its oldest stored message.
+    """
     register_replay_source(spark)
-    return (spark.readStream.format(FORMAT).option("path", log_path)
-            .option("maxOffsetsPerTask", str(max_offsets_per_task)).load())
+    reader = (spark.readStream.format(FORMAT).option("path", log_path)
+              .option("maxOffsetsPerTask", str(max_offsets_per_task)))
+    if starting_offsets is not None:
+        reader = reader.option("startingOffsets", json.dumps({str(k): int(v) for k, v in starting_offsets.items()}))
+    return reader.load()

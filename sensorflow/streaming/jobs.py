@@ -47,6 +47,7 @@ def _use_rocksdb(spark: SparkSession) -> None:
 def replay_topic(messages: DataFrame, sink: AppendTable, checkpoint: str, available_now: bool = True,
                  trigger_interval: str = "10 seconds") -> StreamingQuery:
     """Copy topic messages, as delivered, into ``sink``; restarts resume from the checkpoint."""
+    sink = sink.bound(checkpoint)
     return _start(messages.writeStream.foreachBatch(lambda b, i: sink.write_batch(b, i)), checkpoint,
                   available_now, trigger_interval)
 
@@ -54,6 +55,7 @@ def replay_topic(messages: DataFrame, sink: AppendTable, checkpoint: str, availa
 def ingest_topic(messages: DataFrame, readings: AppendTable, quarantine: AppendTable, checkpoint: str,
                  available_now: bool = True, trigger_interval: str = "10 seconds") -> StreamingQuery:
     """Parse topic messages; append valid readings and quarantine the rest, per micro-batch."""
+    readings, quarantine = readings.bound(checkpoint), quarantine.bound(checkpoint)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_feed(batch).persist()
@@ -70,6 +72,7 @@ def route_by_threshold(messages: DataFrame, high: AppendTable, low: AppendTable,
                        checkpoint: str, threshold: float = 30.0, available_now: bool = True,
                        trigger_interval: str = "10 seconds") -> StreamingQuery:
     """Valid readings above ``threshold`` to one sink, the others to a second sink."""
+    high, low, quarantine = high.bound(checkpoint), low.bound(checkpoint), quarantine.bound(checkpoint)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_feed(batch).persist()
@@ -92,6 +95,7 @@ def reformat_to_topic(messages: DataFrame, publish: Callable[[DataFrame, int], N
     value``; for a topic it is ``df.select("value").write.format("kafka")``
     with :func:`sensorflow.sinks.stores.kafka_sink_options`.
     """
+    quarantine = quarantine.bound(checkpoint)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_feed(batch).persist()
@@ -160,6 +164,7 @@ class Queries:
 def quarantine_messages(messages: DataFrame, quarantine: AppendTable, checkpoint: str,
                         available_now: bool = True, trigger_interval: str = "10 seconds") -> StreamingQuery:
     """Append every message that is not a valid reading, raw, to ``quarantine``."""
+    quarantine = quarantine.bound(checkpoint)
     invalid = invalid_feed_messages(messages)
     return _start(invalid.writeStream.foreachBatch(lambda b, i: quarantine.write_batch(b, i)), checkpoint,
                   available_now, trigger_interval)
@@ -191,6 +196,7 @@ def ingest_files(lines: DataFrame, readings: AppendTable, quarantine: AppendTabl
 
     Blank lines are skipped; header and malformed lines are quarantined.
     """
+    readings, quarantine = readings.bound(checkpoint), quarantine.bound(checkpoint)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_file_lines(batch).persist()
@@ -234,6 +240,7 @@ def index_file_readings(lines: DataFrame, client_factory: Callable, checkpoint:
 def running_word_count(lines: DataFrame, output: AppendTable, checkpoint: str, available_now: bool = True,
                        trigger_interval: str = "1 minute") -> StreamingQuery:
     """Every token with its word's count so far, numbered across batches by a stateful processor."""
+    output = output.bound(checkpoint)
     _use_rocksdb(lines.sparkSession)
     counted = word_tokens(lines).groupBy("word").transformWithStateInPandas(
         RunningWordCount(), outputStructType=RUNNING_COUNT_OUTPUT, outputMode="Append", timeMode="None")
@@ -248,6 +255,7 @@ def minute_stats(messages: DataFrame, output: AppendTable, checkpoint: str, dela
     Rows for windows that had already closed are dropped by Spark and
     counted as ``numRowsDroppedByWatermark`` in the query progress.
     """
+    output = output.bound(checkpoint)
     readings = _valid_feed(messages).withColumn("event_time", F.timestamp_millis("ts_ms"))
     stats = windows.minute_stats(readings.withWatermark("event_time", delay), "1 minute")
     return _start(stats.writeStream.outputMode("append").foreachBatch(lambda b, i: output.write_batch(b, i)),
@@ -266,6 +274,7 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
 
 def _alert_stream(messages: DataFrame, processor, output_schema: str, sink: AppendTable, quarantine: AppendTable,
                   checkpoint: str, delay: str, available_now: bool, trigger_interval: str) -> Queries:
+    sink = sink.bound(checkpoint)
     _use_rocksdb(messages.sparkSession)
     readings = (_valid_feed(messages).withColumn("event_time", F.timestamp_millis("ts_ms"))
                 .withWatermark("event_time", delay))
@@ -301,3 +310,28 @@ def silence_alerts(messages: DataFrame, sink: AppendTable, quarantine: AppendTab
     from sensorflow.streaming.processors import SILENCE_OUTPUT, SilenceAlerts
     return _alert_stream(messages, SilenceAlerts(interval_ms, repeat), SILENCE_OUTPUT, sink, quarantine, checkpoint,
                          delay, available_now, trigger_interval)
+
+
+def consume_as_group(messages: DataFrame, group: str, sink: AppendTable, commits: AppendTable, checkpoint: str,
+                     available_now: bool = True, trigger_interval: str = "10 seconds") -> StreamingQuery:
+    """Deliver messages to ``sink`` and record the group's processed offsets in ``commits``.
+
+    After each micro-batch one commit row per partition, ``(group_id,
+    kafka_partition, committed_offset, commit_ts)``, says which offset the
+    group reads next; the rows have the shape of the consumer-offset log,
+    so :func:`sensorflow.operators.offsets.resume_positions` restarts the
+    group from them. Start the stream with those positions as its
+    starting offsets (``startingOffsets`` of the Kafka source, or
+    :func:`sensorflow.sources.replay.read_replay`).
+    """
+    sink, commits = sink.bound(checkpoint), commits.bound(checkpoint)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        sink.write_batch(batch, batch_id)
+        done = batch.groupBy("kafka_partition").agg((F.max("kafka_offset") + 1).alias("committed_offset"))
+        commits.write_batch(done.select(F.lit(group).alias("group_id"), "kafka_partition", "committed_offset",
+                                        F.current_timestamp().alias("commit_ts")), batch_id)
+        batch.unpersist()
+
+    return _start(messages.writeStream.foreachBatch(each), checkpoint, available_now, trigger_interval)

@@ -189,3 +189,40 @@ def test_alert_streams_equal_batch_rules_up_to_the_watermark(spark, data_root, w
     assert want_r.count() > 0 and want_s.count() > 0
     assert diff(rising.read(spark).where(F.col("alert_ms") <= wm), want_r.toPandas()) == []
     assert diff(silence.read(spark).where(F.col("alert_ms") <= wm), want_s.toPandas()) == []
+
+
+def test_group_consumer_commits_and_resumes(spark, data_root, work):
+    from sensorflow.operators.offsets import resume_positions
+
+    feed = _feed(spark, data_root)
+    log = f"{work}/log"
+    add_rest = _stage_in_two_parts(spark, feed, log)
+    out, commits = AppendTable(f"{work}/out"), AppendTable(f"{work}/commits")
+    jobs.consume_as_group(read_replay(spark, log), "g1", out, commits, f"{work}/c").awaitTermination()
+    add_rest()
+    start = {r["kafka_partition"]: r["start_offset"]
+             for r in resume_positions(feed, commits.read(spark), "g1").collect()}
+    jobs.consume_as_group(read_replay(spark, log, starting_offsets=start), "g1", out, commits,
+                          f"{work}/c-restarted").awaitTermination()
+    assert diff(out.read(spark), feed.toPandas()) == []
+
+
+def test_output_jobs_write_replaceable_tables(spark, data_root, work):
+    from sensorflow.plans import outputs
+
+    folder = os.path.join(data_root, "odd")
+    files = tables.read_table(spark, folder, tables.SENSOR_FILES)
+    bad = outputs.reading_transform_job(files, f"{work}/transform")
+    assert bad == outputs.reading_transform_job(files, f"{work}/transform") and bad > 0
+    tagged = spark.read.parquet(f"{work}/transform/tagged")
+    assert tagged.count() == spark.read.parquet(f"{work}/transform/union").count()
+    text = tables.read_table(spark, folder, tables.TEXT_LINES)
+    outputs.word_count_job(text, f"{work}/wc")
+    outputs.word_count_job(text, f"{work}/wc")
+    assert spark.read.parquet(f"{work}/wc").count() == text.select(
+        F.explode(F.split("line", " ")).alias("w")).where("w != ''").select(
+        F.regexp_replace("w", "\r$", "").alias("w")).where("w != ''").distinct().count()
+    feed = tables.read_table(spark, folder, tables.SENSOR_FEED)
+    n = outputs.processing_time_window_job(feed, f"{work}/pt", F.lit(0))
+    assert n == feed.count() - feed_readings(feed).count()
+    assert spark.read.parquet(f"{work}/pt/count_sum").count() > 0
