@@ -335,3 +335,101 @@ def consume_as_group(messages: DataFrame, group: str, sink: AppendTable, commits
         batch.unpersist()
 
     return _start(messages.writeStream.foreachBatch(each), checkpoint, available_now, trigger_interval)
+
+
+# A line with this key and a far-future time marks the end of a bounded
+# input: it moves the watermark past every open window, and its own window
+# is removed from the output. Spark applies a new watermark from the next
+# micro-batch on, so the marker is delivered in two successive batches (two
+# files, or two messages): the first raises the watermark, the second makes
+# every remaining window final.
+END_KEY = "~end~"
+END_MS = 253_402_300_799_000
+
+
+def end_of_input_line(feed: str) -> str:
+    """The end-of-input marker line for a socket feed (``ticks``, ``letters`` or ``probes``).
+
+    Append it in two successive micro-batches to flush every open window.
+    """
+    return {"ticks": f"{END_KEY}-{END_MS}", "letters": f"{END_KEY}_{END_MS}",
+            "probes": f"{END_KEY}_{END_MS}_0"}[feed]
+
+
+def _without_marker(sink: AppendTable, key: str):
+    """Batch writer that drops the end-of-input marker's own window.
+
+    The marker is removed here, after the aggregation: a filter in the
+    streaming plan would be pushed below the watermark and the marker would
+    never move it.
+    """
+    return lambda b, i: sink.write_batch(b.where(F.col(key) != END_KEY), i)
+
+
+def _event_windows(rows: DataFrame, key: str, size: str, delay: str, aggs, session_gap: str | None = None):
+    timed = rows.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", delay)
+    w = F.session_window("event_time", session_gap) if session_gap else F.window("event_time", size)
+    out = timed.groupBy(key, w.alias("_w")).agg(*aggs)
+    rest = [c for c in out.columns if c not in (key, "_w")]
+    return out.select(key, F.unix_millis("_w.start").alias("window_start"),
+                      F.unix_millis("_w.end").alias("window_end"), *rest)
+
+
+def letter_window_counts(lines: DataFrame, sink: AppendTable, quarantine: AppendTable, checkpoint: str,
+                         size: str = "5 seconds", delay: str = "1 second", available_now: bool = True,
+                         trigger_interval: str = "5 seconds") -> Queries:
+    """Events per letter and window; the source stamps each line and declares a watermark ``delay`` behind.
+
+    Each window is appended once, when the watermark passes its end.
+    """
+    from sensorflow.functions.parsing import with_letter_columns
+    sink = sink.bound(checkpoint)
+    letters = with_letter_columns(lines.where(F.col("feed") == "letters"))
+    counts = _event_windows(letters.where("valid"), "key", size, delay, [F.count(F.lit(1)).alias("events")])
+    main = _start(counts.writeStream.outputMode("append").foreachBatch(_without_marker(sink, "key")),
+                  checkpoint + "/windows", available_now, trigger_interval)
+    bad = letters.where(~F.col("valid")).select(*lines.columns)
+    side = _start(bad.writeStream.foreachBatch(lambda b, i: quarantine.bound(checkpoint).write_batch(b, i)),
+                  checkpoint + "/quarantine", available_now, trigger_interval)
+    return Queries(main, side)
+
+
+def tick_window_sums(lines: DataFrame, sink: AppendTable, quarantine: AppendTable, checkpoint: str,
+                     size: str = "5 seconds", delay: str = "60 seconds", available_now: bool = True,
+                     trigger_interval: str = "5 seconds") -> Queries:
+    """Per key and window, sum and count of tick times under a ``delay`` watermark; late rows dropped."""
+    from sensorflow.functions.parsing import with_tick_columns
+    sink = sink.bound(checkpoint)
+    ticks = with_tick_columns(lines.where(F.col("feed") == "ticks"))
+    sums = _event_windows(ticks.where("valid"), "key", size, delay,
+                          [F.sum("ts_ms").alias("ts_sum"), F.count(F.lit(1)).alias("rows")])
+    main = _start(sums.writeStream.outputMode("append").foreachBatch(_without_marker(sink, "key")),
+                  checkpoint + "/windows", available_now, trigger_interval)
+    bad = ticks.where(~F.col("valid") & (F.length("line") > 0)).select(*lines.columns)
+    side = _start(bad.writeStream.foreachBatch(lambda b, i: quarantine.bound(checkpoint).write_batch(b, i)),
+                  checkpoint + "/quarantine", available_now, trigger_interval)
+    return Queries(main, side)
+
+
+def probe_sessions(lines: DataFrame, sink: AppendTable, quarantine: AppendTable, checkpoint: str,
+                   gap: str = "500 milliseconds", delay: str = "10 seconds", available_now: bool = True,
+                   trigger_interval: str = "5 seconds") -> Queries:
+    """Per probe, event-time sessions: readings, first time + readings - 1, temperature sum.
+
+    ``delay`` should exceed the largest lateness so that no reading is dropped.
+    """
+    from sensorflow.functions.parsing import with_probe_columns
+    sink = sink.bound(checkpoint)
+    probes = with_probe_columns(lines.where(F.col("feed") == "probes"))
+    sessions = _event_windows(probes.where("valid"), "id", "", delay,
+                              [F.count(F.lit(1)).alias("readings"), F.min("ts_ms").alias("_first"),
+                               F.sum("temperature").alias("temperature_sum")], session_gap=gap)
+    sessions = sessions.select("id", F.col("window_start").alias("session_start"),
+                               F.col("window_end").alias("session_end"), "readings",
+                               (F.col("_first") + F.col("readings") - 1).alias("ts_value"), "temperature_sum")
+    main = _start(sessions.writeStream.outputMode("append").foreachBatch(_without_marker(sink, "id")),
+                  checkpoint + "/sessions", available_now, trigger_interval)
+    bad = probes.where(~F.col("valid")).select(*lines.columns)
+    side = _start(bad.writeStream.foreachBatch(lambda b, i: quarantine.bound(checkpoint).write_batch(b, i)),
+                  checkpoint + "/quarantine", available_now, trigger_interval)
+    return Queries(main, side)

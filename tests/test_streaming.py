@@ -1,5 +1,6 @@
 """Stream jobs give the batch results, across micro-batches and after a restart."""
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -226,3 +227,41 @@ def test_output_jobs_write_replaceable_tables(spark, data_root, work):
     n = outputs.processing_time_window_job(feed, f"{work}/pt", F.lit(0))
     assert n == feed.count() - feed_readings(feed).count()
     assert spark.read.parquet(f"{work}/pt/count_sum").count() > 0
+
+
+def _stage_socket_files(spark, socket, root, parts=4):
+    """Write socket lines as ``parts`` Parquet files in arrival order, then return an end-marker writer."""
+    bounds = socket.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    step = (bounds["hi"] - bounds["lo"]) // parts + 1
+    for i in range(parts):
+        chunk = socket.where((F.col("seq") >= bounds["lo"] + i * step) & (F.col("seq") < bounds["lo"] + (i + 1) * step))
+        chunk.coalesce(1).write.mode("overwrite").parquet(f"{root}/part-{i}")
+
+    def end(feed_name):
+        for i in range(2):
+            row = [(bounds["hi"] + 1 + i, feed_name, dt.datetime(2100, 1, 1), jobs.end_of_input_line(feed_name))]
+            (spark.createDataFrame(row, socket.schema).coalesce(1).write.mode("overwrite")
+             .parquet(f"{root}/end-{feed_name}-{i}"))
+
+    return end
+
+
+def test_socket_window_streams_equal_batch(spark, data_root, work):
+    from sensorflow.plans import socket as socket_plans
+
+    folder = os.path.join(data_root, "sf0.001")
+    socket = tables.read_table(spark, folder, tables.SOCKET_LINES, spread=False)
+    root = f"{work}/socket"
+    end = _stage_socket_files(spark, socket, root)
+    for feed_name in ("letters", "probes"):
+        end(feed_name)
+
+    def stream():
+        return (spark.readStream.schema(socket.schema).option("maxFilesPerTrigger", 1)
+                .option("recursiveFileLookup", True).parquet(root))
+
+    letters, probes = AppendTable(f"{work}/letters"), AppendTable(f"{work}/probes")
+    jobs.letter_window_counts(stream(), letters, AppendTable(f"{work}/q1"), f"{work}/c1").awaitTermination()
+    jobs.probe_sessions(stream(), probes, AppendTable(f"{work}/q2"), f"{work}/c2", delay="30 seconds").awaitTermination()
+    assert diff(letters.read(spark), socket_plans.letter_window_count(spark, folder).toPandas()) == []
+    assert diff(probes.read(spark), socket_plans.session_window(spark, folder).toPandas()) == []
