@@ -22,6 +22,18 @@ from sensorflow.functions.parsing import (
 from sensorflow.functions.text import strip_bom, strip_one_cr
 
 ARRIVAL_ORDER = ("arrival_ts", "kafka_partition", "kafka_offset")
+_DEFAULTS = {"id": "", "key": "", "ts_ms": 0, "timestamp": 0, "temperature": 0.0}
+
+
+def _present(name: str):
+    """A field of a valid row, declared non-null.
+
+    Valid rows always have their fields, so the default never applies. A
+    non-null column lets the optimizer skip inferring ``IS NOT NULL`` filters
+    for joins and windows on it; such inferred filters would be pushed into
+    the scan and repeat the parsing there.
+    """
+    return F.coalesce(F.col(name), F.lit(_DEFAULTS[name])).alias(name)
 READ_ORDER = ("path", "line_no", "line")
 FEED_COLUMNS = ("kafka_partition", "kafka_offset", "arrival_ts", "msg_key", "value")
 
@@ -42,8 +54,8 @@ def feed_readings(feed: DataFrame, value_col: str = "value") -> DataFrame:
     """
     parsed = parse_feed(feed, value_col).where(F.col("valid"))
     keep = [c for c in feed.columns if c != value_col]
-    return parsed.select(*keep, "id", "ts_ms",
-                         F.timestamp_millis("ts_ms").alias("event_time"), "temperature")
+    typed = parsed.select(*keep, _present("id"), _present("ts_ms"), _present("temperature"))
+    return typed.select(*keep, "id", "ts_ms", F.timestamp_millis("ts_ms").alias("event_time"), "temperature")
 
 
 def invalid_feed_messages(feed: DataFrame, value_col: str = "value") -> DataFrame:
@@ -76,6 +88,8 @@ def file_readings(files: DataFrame, distinct: bool = True) -> DataFrame:
     does not shuffle again. One file is a bounded unit of work.
     """
     parsed = parse_file_lines(files).where(F.col("valid")).drop("valid")
+    parsed = parsed.select(*files.columns, _present("id"), _present("timestamp"), _present("temperature"))
+    parsed = parsed.withColumn("ts_ms", F.col("timestamp") * F.lit(1000))
     if distinct:
         parsed = parsed.repartition("path").dropDuplicates(["path", "line_no", "line"])
     return parsed
@@ -90,19 +104,20 @@ def invalid_file_lines(files: DataFrame) -> DataFrame:
 def tick_lines(socket: DataFrame, feed_name: str = "ticks") -> DataFrame:
     """Valid ``KEY-millis`` lines of one socket feed: seq, arrival_ts, key, ts_ms."""
     lines = socket.where(F.col("feed") == feed_name)
-    return with_tick_columns(lines).where("valid").select("seq", "arrival_ts", "key", "ts_ms")
+    return with_tick_columns(lines).where("valid").select("seq", "arrival_ts", _present("key"), _present("ts_ms"))
 
 
 def letter_lines(socket: DataFrame, feed_name: str = "letters") -> DataFrame:
     """Valid ``LETTER_millis`` lines of one socket feed: seq, arrival_ts, key, ts_ms."""
     lines = socket.where(F.col("feed") == feed_name)
-    return with_letter_columns(lines).where("valid").select("seq", "arrival_ts", "key", "ts_ms")
+    return with_letter_columns(lines).where("valid").select("seq", "arrival_ts", _present("key"), _present("ts_ms"))
 
 
 def probe_lines(socket: DataFrame, feed_name: str = "probes") -> DataFrame:
     """Valid ``id_millis_temperature`` lines: seq, arrival_ts, id, ts_ms, temperature."""
     lines = socket.where(F.col("feed") == feed_name)
-    return with_probe_columns(lines).where("valid").select("seq", "arrival_ts", "id", "ts_ms", "temperature")
+    return with_probe_columns(lines).where("valid").select("seq", "arrival_ts", _present("id"), _present("ts_ms"),
+                                                            _present("temperature"))
 
 
 def invalid_socket_lines(socket: DataFrame, feed_name: str, with_columns=with_tick_columns) -> DataFrame:

@@ -11,7 +11,7 @@ sequence block). The work is then done in three steps:
 1. a local window over ``(key, bucket)``, which shuffles once on those
    columns, so one key is spread over as many tasks as it has buckets;
 2. a summary per ``(key, bucket)`` (a count, a minimum, the first or last
-   value), computed on the already clustered output of step 1;
+   value), a partial aggregation of the input with a small shuffle;
 3. a small window over the summaries, ordered by bucket, that gives each
    bucket what came before or after it; joined back on ``(key, bucket)``
    and combined with the local value.
@@ -153,8 +153,11 @@ def ordered_scan(df: DataFrame, keys, order, bucket: Column | str, scans: list[S
         local_cols.append(_local_expr(s.kind, v, w, rev).alias(f"_scan_l{i}"))
     local = staged.select("*", *local_cols)
 
+    # The summary is aggregated from the input, not from the window's output:
+    # it is a partial (map-side) aggregation with a small shuffle, where the
+    # window's output would have to be shuffled a second time in full.
     order_struct = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
-    summary = local.groupBy(*part).agg(*[
+    summary = staged.groupBy(*part).agg(*[
         _summary_expr(s.kind, F.col(values[i]) if i in values else None, order_struct).alias(f"_scan_s{i}")
         for i, s in enumerate(scans)])
     cw = Window.partitionBy(*keys).orderBy(bucket_name) if keys else Window.orderBy(bucket_name)
@@ -202,8 +205,12 @@ def slice_width(df: DataFrame, value: Column, rows_per_bucket: int | None = None
 
 
 def slices(value: Column, width: int) -> Column:
-    """Bucket column ``floor(value / width)``; never decreases as ``value`` grows."""
-    return F.floor(value / F.lit(width)).cast("long")
+    """Bucket column ``floor(value / width)``; never decreases as ``value`` grows.
+
+    Declared non-null (a null value falls into bucket 0), so joins on the
+    bucket do not make the optimizer infer and push down null checks.
+    """
+    return F.coalesce(F.floor(value / F.lit(width)).cast("long"), F.lit(0).cast("long"))
 
 
 def keyed_row_number(df: DataFrame, keys, order, bucket: Column, name: str = "row_no") -> DataFrame:
