@@ -92,3 +92,14 @@ def test_word_array(spark):
     df = spark.createDataFrame([(x,) for x in lines], "l string")
     got = [r[0] for r in df.select(word_array(F.col("l"))).collect()]
     assert got == [["x"], [], ["X", "x,"], ["a\tb", "c"], ["é", "e\u0301", "\u00a0x"]]
+
+
+def test_fail_mode_stops_at_an_invalid_message(spark, data_root):
+    import os
+
+    from sensorflow.plans import feed
+
+    tables_dir = os.path.join(data_root, "odd")
+    assert feed.parse_readings(spark, tables_dir).where("not valid").count() > 0
+    with pytest.raises(Exception, match="invalid reading"):
+        feed.parse_readings(spark, tables_dir, on_error="fail").count()
