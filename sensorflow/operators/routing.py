@@ -41,6 +41,11 @@ def filter_id_prefix(df: DataFrame, prefix: str = "sensor_1", id_col: str = "id"
     return df.where(F.col(id_col).startswith(prefix))
 
 
+def pair_with_one(df: DataFrame, value: str = "word", weight: str = "one") -> DataFrame:
+    """Pair each value with the weight 1, the input of a keyed sum."""
+    return df.select(value, F.lit(1).cast("long").alias(weight))
+
+
 def union_streams(first: DataFrame, *others: DataFrame) -> DataFrame:
     """Merge DataFrames of one schema; duplicates kept, no order implied."""
     out = first

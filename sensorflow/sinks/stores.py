@@ -109,6 +109,12 @@ def kafka_sink_options(bootstrap_servers: str, topic: str, checkpoint: str) -> d
     return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic, "checkpointLocation": checkpoint}
 
 
+def publish_topic(df: DataFrame, bootstrap_servers: str, topic: str, value: str = "value") -> None:
+    """Write the ``value`` column of a batch to a topic, without key (needs Spark's Kafka package)."""
+    (df.select(F.col(value).cast("string").alias("value")).write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
+
+
 def console_lines(df: DataFrame, text_col: str, label: str | None = None) -> DataFrame:
     """Rows as console lines, ``label> text`` when a label is given."""
     return df.select(labelled(F.col(text_col), label).alias("line"))

@@ -433,3 +433,17 @@ def probe_sessions(lines: DataFrame, sink: AppendTable, quarantine: AppendTable,
     side = _start(bad.writeStream.foreachBatch(lambda b, i: quarantine.bound(checkpoint).write_batch(b, i)),
                   checkpoint + "/quarantine", available_now, trigger_interval)
     return Queries(main, side)
+
+
+def arrival_order_fold(readings: DataFrame, kind: str, order, sink: AppendTable, checkpoint: str,
+                       size: int = 5, slide: int = 2, available_now: bool = True,
+                       trigger_interval: str = "10 seconds") -> StreamingQuery:
+    """Run one per-key arrival-order fold (see ``processors.ArrivalOrderFold``) as a stream."""
+    from sensorflow.streaming.processors import FOLD_OUTPUTS, ArrivalOrderFold
+    _use_rocksdb(readings.sparkSession)
+    sink = sink.bound(checkpoint)
+    folded = readings.groupBy("id").transformWithStateInPandas(
+        ArrivalOrderFold(kind, list(order), size, slide), outputStructType=FOLD_OUTPUTS[kind],
+        outputMode="Append", timeMode="None")
+    return _start(folded.writeStream.foreachBatch(lambda b, i: sink.write_batch(b, i)), checkpoint,
+                  available_now, trigger_interval)

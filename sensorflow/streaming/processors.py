@@ -194,3 +194,71 @@ class SilenceAlerts(_EventTimeAlerts):
         if not self.last.exists():
             return None
         return self.last.get()[2]
+
+
+FOLD_OUTPUTS = {
+    "running_min_by": "id string, path string, line_no long, min_timestamp long, min_temperature double",
+    "running_reduce": "id string, path string, line_no long, timestamp long, temperature double",
+    "count_window_min": "id string, group_no long, min_temperature double",
+    "count_window_sum": "id string, reading_no long, temperature_sum double, readings long",
+}
+
+
+class ArrivalOrderFold(StatefulProcessor):
+    """Per-key folds over rows in arrival order, one small state per key.
+
+    Rows of a key are sorted by the ``order`` columns within each
+    micro-batch; micro-batches follow each other in arrival order. Kinds:
+
+    * ``running_min_by``: the coldest record so far, earliest on ties;
+    * ``running_reduce``: minimum so far, own timestamp + 1 after the first row;
+    * ``count_window_min``: minimum of every complete group of ``size`` rows;
+    * ``count_window_sum``: at every ``slide``-th row, the sum of the last ``size``.
+
+    Rows need ``temperature`` and ``timestamp``; the running kinds also
+    ``path`` and ``line_no``.
+    """
+
+    def __init__(self, kind: str, order: list[str], size: int = 5, slide: int = 2):
+        self.kind = kind
+        self.order = list(order)
+        self.size = size
+        self.slide = slide
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("fold", StructType([
+            StructField("n", LongType()), StructField("t", DoubleType()), StructField("ts", LongType())]))
+        self.recent = handle.getListState("recent", StructType([StructField("t", DoubleType())]))
+
+    def handleInputRows(self, key, rows, timerValues):
+        batch = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="mergesort")
+        n, low, low_ts = self.state.get() if self.state.exists() else (0, None, None)
+        recent = [r[0] for r in self.recent.get()] if self.recent.exists() else []
+        out = []
+        for rec in batch.itertuples(index=False):
+            n += 1
+            t = rec.temperature
+            if self.kind == "running_min_by":
+                if low is None or t < low:
+                    low, low_ts = t, rec.timestamp
+                out.append((key[0], rec.path, rec.line_no, low_ts, low))
+            elif self.kind == "running_reduce":
+                low = t if low is None else min(low, t)
+                out.append((key[0], rec.path, rec.line_no, rec.timestamp + (1 if n > 1 else 0), low))
+            elif self.kind == "count_window_min":
+                low = t if low is None or (n - 1) % self.size == 0 else min(low, t)
+                if n % self.size == 0:
+                    out.append((key[0], n // self.size, low))
+            else:
+                recent = (recent + [t])[-self.size:]
+                if n % self.slide == 0:
+                    out.append((key[0], n, float(sum(recent)), len(recent)))
+        self.state.update((n, low, low_ts))
+        if self.kind == "count_window_sum":
+            self.recent.put([(x,) for x in recent])
+        if out:
+            cols = [c.split()[0] for c in FOLD_OUTPUTS[self.kind].split(", ")]
+            yield pd.DataFrame(out, columns=cols)
+
+    def close(self) -> None:
+        pass

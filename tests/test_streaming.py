@@ -265,3 +265,28 @@ def test_socket_window_streams_equal_batch(spark, data_root, work):
     jobs.probe_sessions(stream(), probes, AppendTable(f"{work}/q2"), f"{work}/c2", delay="30 seconds").awaitTermination()
     assert diff(letters.read(spark), socket_plans.letter_window_count(spark, folder).toPandas()) == []
     assert diff(probes.read(spark), socket_plans.session_window(spark, folder).toPandas()) == []
+
+
+def test_arrival_order_folds_equal_batch(spark, data_root, work):
+    from sensorflow.operators import windows
+    from sensorflow.operators.scan import keyed_row_number
+    from sensorflow.plans import files as file_plans
+
+    folder = os.path.join(data_root, "sf0.001")
+    lines = file_readings(tables.read_table(spark, folder, tables.SENSOR_FILES))
+    root = f"{work}/files"
+    lines.select("path", "line_no", "id", "timestamp", "temperature", "line").write.parquet(root)
+    source = spark.readStream.schema(spark.read.parquet(root).schema).parquet(root)
+    order = ["path", "line_no", "line"]
+    for kind, want in [("running_min_by", file_plans.running_min_by(spark, folder)),
+                       ("running_reduce", file_plans.running_reduce(spark, folder))]:
+        out = AppendTable(f"{work}/{kind}")
+        jobs.arrival_order_fold(source, kind, order, out, f"{work}/c-{kind}").awaitTermination()
+        got = out.read(spark).select(*want.columns)
+        assert diff(got, want.toPandas()) == []
+    numbered = keyed_row_number(lines, ["id"], order, F.col("path"))
+    for kind, size, want in [("count_window_min", 5, windows.count_window_min(numbered, 5)),
+                             ("count_window_sum", 10, windows.count_window_sliding_sum(numbered, 10, 2))]:
+        out = AppendTable(f"{work}/{kind}")
+        jobs.arrival_order_fold(source, kind, order, out, f"{work}/c-{kind}", size=size).awaitTermination()
+        assert diff(out.read(spark).select(*want.columns), want.toPandas()) == []
