@@ -447,3 +447,12 @@ def arrival_order_fold(readings: DataFrame, kind: str, order, sink: AppendTable,
         outputMode="Append", timeMode="None")
     return _start(folded.writeStream.foreachBatch(lambda b, i: sink.write_batch(b, i)), checkpoint,
                   available_now, trigger_interval)
+
+
+def rising_timer_program(messages: DataFrame, sink: AppendTable, quarantine: AppendTable, checkpoint: str,
+                         interval_ms: int = 120_000, delay: str = "1 hour", available_now: bool = True,
+                         trigger_interval: str = "10 seconds") -> Queries:
+    """The literal rising-temperature timer program as a stream (see ``RisingTimerProgram``)."""
+    from sensorflow.streaming.processors import TIMER_PROGRAM_OUTPUT, RisingTimerProgram
+    return _alert_stream(messages, RisingTimerProgram(interval_ms), TIMER_PROGRAM_OUTPUT, sink, quarantine,
+                         checkpoint, delay, available_now, trigger_interval)

@@ -262,3 +262,66 @@ class ArrivalOrderFold(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+TIMER_PROGRAM_OUTPUT = "id string, alert_ms long"
+
+
+class RisingTimerProgram(_EventTimeAlerts):
+    """The rising-temperature timer program, applied in event-time order.
+
+    Each rise above the last temperature (starting at 0.0) sets a timer at
+    ``time + interval`` and remembers it; a fall cancels only the remembered
+    timer and forgets it; any firing forgets it too. Timers fire once the
+    watermark has passed them and every reading up to them was applied.
+    """
+
+    columns = ["id", "alert_ms"]
+
+    def init_state(self, handle) -> None:
+        self.vars = handle.getValueState("vars", StructType([
+            StructField("last", DoubleType()), StructField("remembered", LongType())]))
+        self.pending = handle.getListState("pending", StructType([StructField("at", LongType())]))
+
+    def _pending(self) -> list[int]:
+        return sorted({p[0] for p in self.pending.get()}) if self.pending.exists() else []
+
+    def _vars(self):
+        return self.vars.get() if self.vars.exists() else (0.0, None)
+
+    def flush_until(self, key, limit_ms, out) -> None:
+        pending = self._pending()
+        fired = [t for t in pending if t < limit_ms]
+        if not fired:
+            return
+        out.extend((key[0], t) for t in fired)
+        rest = [t for t in pending if t >= limit_ms]
+        if rest:
+            self.pending.put([(t,) for t in rest])
+        else:
+            self.pending.clear()
+        last, _ = self._vars()
+        self.vars.update((last, None))
+
+    def apply_row(self, key, row, out) -> None:
+        ts, temp = row[0], row[4]
+        last, remembered = self._vars()
+        pending = self._pending()
+        if temp < last:
+            if remembered is not None and remembered in pending:
+                pending.remove(remembered)
+                if pending:
+                    self.pending.put([(t,) for t in pending])
+                else:
+                    self.pending.clear()
+            remembered = None
+        elif temp > last:
+            due = ts + self.interval_ms
+            if due not in pending:
+                self.pending.appendValue((due,))
+            remembered = due
+        self.vars.update((temp, remembered))
+
+    def next_due(self):
+        pending = self._pending()
+        return pending[0] if pending else None

@@ -172,6 +172,7 @@ def test_alert_streams_equal_batch_rules_up_to_the_watermark(spark, data_root, w
     segments = [marked.where(F.col("_f") < 0.33), marked.where((F.col("_f") >= 0.33) & (F.col("_f") < 0.66)),
                 marked.where(F.col("_f") >= 0.66)]
     rising, silence = AppendTable(f"{work}/rising"), AppendTable(f"{work}/silence")
+    timers = AppendTable(f"{work}/timers")
     marks = []
     for seg in segments:
         stage_topic_log(seg.drop("lo", "hi", "_f"), f"{work}/log")
@@ -181,6 +182,8 @@ def test_alert_streams_equal_batch_rules_up_to_the_watermark(spark, data_root, w
         marks += [p["eventTime"]["watermark"] for p in run.queries[0].recentProgress if "watermark" in p["eventTime"]]
         jobs.silence_alerts(read_replay(spark, f"{work}/log"), silence, AppendTable(f"{work}/q2"),
                             f"{work}/c2", delay="1 day").awaitTermination()
+        jobs.rising_timer_program(read_replay(spark, f"{work}/log"), timers, AppendTable(f"{work}/q3"),
+                                  f"{work}/c3", delay="1 day").awaitTermination()
     wm = int(dt.datetime.strptime(marks[-1], "%Y-%m-%dT%H:%M:%S.%fZ")
              .replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
     readings = feed_readings(feed)
@@ -190,6 +193,8 @@ def test_alert_streams_equal_batch_rules_up_to_the_watermark(spark, data_root, w
     assert want_r.count() > 0 and want_s.count() > 0
     assert diff(rising.read(spark).where(F.col("alert_ms") <= wm), want_r.toPandas()) == []
     assert diff(silence.read(spark).where(F.col("alert_ms") <= wm), want_s.toPandas()) == []
+    want_t = alerts.rising_timer_alerts(readings, 120_000, horizon=wm + 1)
+    assert diff(timers.read(spark).where(F.col("alert_ms") <= wm), want_t.toPandas()) == []
 
 
 def test_group_consumer_commits_and_resumes(spark, data_root, work):
