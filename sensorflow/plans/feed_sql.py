@@ -295,3 +295,18 @@ FROM sensor_store s FULL OUTER JOIN last l ON s.id = l.id
 STORED_TOPIC_SQL = """
 SELECT kafka_partition, kafka_offset, arrival_ts, msg_key, value FROM sensor_feed
 """
+
+# DuckDB renders doubles as the shortest round-trip decimal, like the jobs,
+# except that it switches to scientific notation below 1e-4 in magnitude.
+HASH_CONTENTS_SQL = FEED_PARSED_CTE + """
+SELECT id AS field, CAST(temperature AS VARCHAR) AS value FROM (
+  SELECT *, row_number() OVER (PARTITION BY id
+            ORDER BY arrival_ts DESC, kafka_partition DESC, kafka_offset DESC) AS rn
+  FROM readings) WHERE rn = 1
+"""
+
+REFORMAT_READINGS_SQL = FEED_PARSED_CTE + """
+SELECT kafka_partition, kafka_offset,
+       'SensorReading(' || id || ',' || CAST(ts_ms AS VARCHAR) || ',' || CAST(temperature AS VARCHAR) || ')' AS payload
+FROM readings
+"""

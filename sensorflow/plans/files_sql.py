@@ -77,3 +77,9 @@ SEARCH_DOCUMENT_KEYS_SQL = FILE_LINES_CTE + """
 SELECT path, line_no, arg_max(id, line) AS id, CAST(arg_max(timestamp, line) AS VARCHAR) AS ts
 FROM lines GROUP BY path, line_no
 """
+
+SEARCH_DOCUMENTS_SQL = FILE_LINES_CTE + """
+SELECT path, line_no, arg_max(id, line) AS id, CAST(arg_max(timestamp, line) AS VARCHAR) AS ts,
+       CAST(arg_max(temperature, line) AS VARCHAR) AS temp
+FROM lines GROUP BY path, line_no
+"""

@@ -35,6 +35,9 @@ PAIRS = {
     "consumer_lag": (feed.consumer_lag_by_partition, feed_sql.CONSUMER_LAG_BY_PARTITION_SQL),
     "resume": (feed.kafka_source_resume, feed_sql.KAFKA_SOURCE_RESUME_SQL),
     "feed_upsert": (feed.feed_store_after_upsert, feed_sql.FEED_UPSERT_STORE_SQL),
+    "hash_contents": (feed.hash_contents, feed_sql.HASH_CONTENTS_SQL),
+    "reformat": (feed.reformat_readings, feed_sql.REFORMAT_READINGS_SQL),
+    "search_documents": (files.search_documents, files_sql.SEARCH_DOCUMENTS_SQL),
     "file_readings": (files.file_readings_table, files_sql.FILE_READINGS_SQL),
     "prefix": (files.filter_id_prefix, files_sql.FILTER_ID_PREFIX_SQL),
     "running_min_by": (files.running_min_by, files_sql.RUNNING_MIN_BY_SQL),

@@ -1,4 +1,4 @@
-"""Watermark policies, late-data drops, alerts and upserts on the boundary fixtures."""
+"""Watermark policies, late-data drops, alerts and upserts on small boundary cases."""
 
 import datetime as dt
 
