@@ -180,6 +180,25 @@ def key_number_struct(text) -> Column:
                     F.when(valid, number).alias("number"))
 
 
+SAFE_KEY_NUMBER = ("(?s)^" + _WS + "*" + _ID + _WS + "*," + _WS
+                   + "*[+-]?(?:[0-9]{1,300}(?:\\.[0-9]*)?|\\.[0-9]+)" + _WS + "*(?:,.*)?\\z")
+GENERAL_KEY_NUMBER = ("(?s)^" + _WS + "*" + _ID + _WS + "*," + _WS
+                      + "*([+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?)" + _WS + "*(?:,.*)?\\z")
+
+
+def with_key_number_columns(df, text_col: str = "value"):
+    """Add ``valid``, ``key`` and ``number`` (see :func:`key_number_struct`), one pattern match per row."""
+    t = F.col(text_col)
+    exact = F.abs(F.regexp_extract(t, GENERAL_KEY_NUMBER, 1).try_cast("double")) < F.lit(_POS_INF)
+    valid = F.coalesce(F.when(t.rlike(SAFE_KEY_NUMBER), F.lit(True)).when(t.rlike(GENERAL_KEY_NUMBER), exact)
+                       .otherwise(F.lit(False)), F.lit(False))
+    staged = df.withColumn("valid", valid)
+    staged = staged.withColumn("_kv_parts", F.when(F.col("valid"), comma_fields(text_col)))
+    return staged.select(*[c for c in staged.columns if c != "_kv_parts"],
+                         trim_ascii(F.get(F.col("_kv_parts"), 0)).alias("key"),
+                         trim_ascii(F.get(F.col("_kv_parts"), 1)).try_cast("double").alias("number"))
+
+
 def key_millis_struct(text, delimiter: str = "-") -> Column:
     """``KEY<delimiter>millis`` lines: the key is the first field, the time the second.
 

@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.functions.parsing import classify_field, key_number_struct, to_finite_double, to_long, trim_ascii
-from sensorflow.functions.parsing import comma_fields
+from sensorflow.functions.parsing import (
+    classify_field, comma_fields, to_finite_double, to_long, trim_ascii, with_key_number_columns,
+)
 from sensorflow.functions.render import double_text, reading_text
 from sensorflow.operators import aggregates, alerts, offsets, routing, store, watermarks, windows
 from sensorflow.operators.readings import ARRIVAL_ORDER, feed_readings, invalid_feed_messages, parse_feed
@@ -54,10 +55,9 @@ def parse_readings(spark: SparkSession, tables_dir: str, on_error: str = "flag")
 
 def parse_key_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First two comma fields of each message as a key and a finite number."""
-    kv = key_number_struct("value")
-    return (common.feed(spark, tables_dir).withColumn("_kv", kv).where(F.col("_kv.valid"))
-            .select("kafka_partition", "kafka_offset", F.col("_kv.key").alias("key"),
-                    F.col("_kv.number").alias("number")))
+    parsed = with_key_number_columns(common.feed(spark, tables_dir), "value").where("valid")
+    return parsed.select("kafka_partition", "kafka_offset", F.coalesce("key", F.lit("")).alias("key"),
+                         F.coalesce("number", F.lit(0.0)).alias("number"))
 
 
 def quarantine_invalid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

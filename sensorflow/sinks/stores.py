@@ -10,7 +10,6 @@ are overwritten by key, and the SQL upsert is keyed by id.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
