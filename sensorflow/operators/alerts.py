@@ -39,31 +39,56 @@ def highest_time(readings: DataFrame, ts_col: str = "ts_ms") -> Column:
     return readings.select(F.max(ts_col)).scalar()
 
 
-def rising_alerts(readings: DataFrame, bucket: Column, interval_ms: int = DEFAULT_INTERVAL_MS,
-                  horizon: Column | None = None, order=EVENT_ORDER) -> DataFrame:
-    """``(id, alert_ms, interval_ms)`` for every rise not followed by a fall within the interval.
+def with_neighbours(readings: DataFrame, bucket: Column, order=EVENT_ORDER) -> DataFrame:
+    """Each reading with the id's previous temperature, next time and next falling time.
 
-    A rise is a temperature above the id's previous one, a fall one below;
-    equal readings change nothing and the first reading is no rise. A fall
-    at exactly ``t + interval`` still cancels. Rises sharing an alert time
-    give one row.
+    Two bucketed scans in ``order``; the rising and silence rules both start
+    from this, so computing several alert kinds shares the work.
     """
-    horizon = horizon if horizon is not None else highest_time(readings)
     staged = readings.select("id", "temperature", *order).withColumn("_alert_bucket", bucket)
-    with_prev = ordered_scan(staged, ["id"], order, "_alert_bucket",
-                             [Scan("_prev_t", "lag", F.col("temperature"))])
+    with_prev = ordered_scan(staged, ["id"], order, "_alert_bucket", [
+        Scan("_prev_t", "lag", F.col("temperature")), Scan("_next_ts", "lead", F.col("ts_ms"))])
     fall_ts = F.when(F.col("temperature") < F.col("_prev_t"), F.col("ts_ms"))
-    with_next = ordered_scan(with_prev, ["id"], order, "_alert_bucket",
-                             [Scan("_next_fall", "following_min", fall_ts)])
+    return ordered_scan(with_prev, ["id"], order, "_alert_bucket",
+                        [Scan("_next_fall", "following_min", fall_ts)])
+
+
+def rising_from(neighbours: DataFrame, horizon: Column, interval_ms: int = DEFAULT_INTERVAL_MS) -> DataFrame:
+    """Rising alerts from :func:`with_neighbours` output."""
     due = F.col("ts_ms") + F.lit(interval_ms)
     fires = ((F.col("temperature") > F.col("_prev_t"))
              & (F.col("_next_fall").isNull() | (F.col("_next_fall") > due))
              & (due < horizon))
-    return (with_next.where(fires)
+    return (neighbours.where(fires)
             .select("id", due.alias("alert_ms"), F.lit(interval_ms).cast("long").alias("interval_ms"))
             .dropDuplicates(["id", "alert_ms"]))
 
 
+def silence_from(neighbours: DataFrame, horizon: Column, interval_ms: int = DEFAULT_INTERVAL_MS,
+                 repeat: bool = True) -> DataFrame:
+    """Silence alerts from a DataFrame with each reading's next time ``_next_ts``."""
+    limit = F.least(F.coalesce(F.col("_next_ts"), horizon), horizon)
+    count = F.floor((limit - F.col("ts_ms") - F.lit(1)) / F.lit(interval_ms)).cast("long")
+    if not repeat:
+        count = F.least(count, F.lit(1).cast("long"))
+    due = neighbours.where(count >= 1).withColumn("_k", F.explode(F.sequence(F.lit(1).cast("long"), count)))
+    return due.select("id", (F.col("ts_ms") + F.col("_k") * F.lit(interval_ms)).alias("alert_ms"),
+                      F.col("ts_ms").alias("last_ts_ms"), F.col("temperature").alias("last_temperature"))
+
+
+def rising_alerts(readings: DataFrame, bucket: Column, interval_ms: int = DEFAULT_INTERVAL_MS,
+                  horizon: Column | None = None, order=EVENT_ORDER) -> DataFrame:
+    """``(id, alert_ms, interval_ms)`` for every rise not followed by a fall within the interval.
+
+    A rise is a temperature above the id's previous one, a fall one below;
+    equal readings change nothing and the first reading is no rise. A fall
+    at exactly ``t + interval`` still cancels. Rises sharing an alert time
+    give one row.
+    """
+    horizon = horizon if horizon is not None else highest_time(readings)
+    return rising_from(with_neighbours(readings, bucket, order), horizon, interval_ms)
+
+
 def _timer_fold(interval_ms: int, horizon: int):
     """Per-partition fold over rows sorted by (id, time, arrival)."""
 
@@ -151,13 +176,7 @@ def silence_alerts(readings: DataFrame, bucket: Column, interval_ms: int = DEFAU
     staged = readings.select("id", "temperature", *order).withColumn("_alert_bucket", bucket)
     with_next = ordered_scan(staged, ["id"], order, "_alert_bucket",
                              [Scan("_next_ts", "lead", F.col("ts_ms"))])
-    limit = F.least(F.coalesce(F.col("_next_ts"), horizon), horizon)
-    count = F.floor((limit - F.col("ts_ms") - F.lit(1)) / F.lit(interval_ms)).cast("long")
-    if not repeat:
-        count = F.least(count, F.lit(1).cast("long"))
-    due = with_next.where(count >= 1).withColumn("_k", F.explode(F.sequence(F.lit(1).cast("long"), count)))
-    return due.select("id", (F.col("ts_ms") + F.col("_k") * F.lit(interval_ms)).alias("alert_ms"),
-                      F.col("ts_ms").alias("last_ts_ms"), F.col("temperature").alias("last_temperature"))
+    return silence_from(with_next, horizon, interval_ms, repeat)
 
 
 def silence_gaps(readings: DataFrame, bucket: Column, interval_ms: int = DEFAULT_INTERVAL_MS) -> DataFrame:

@@ -237,14 +237,18 @@ def sensor_silence_gaps(spark: SparkSession, tables_dir: str, interval_ms: int =
 
 
 def alert_counts_daily(spark: SparkSession, tables_dir: str, interval_ms: int = INTERVAL_MS) -> DataFrame:
-    """Per sensor and UTC day of the alert: rising and silence alert counts."""
+    """Per sensor and UTC day of the alert: rising and silence alert counts.
+
+    Both alert kinds come from one pass of neighbour scans over the readings.
+    """
     raw = common.feed(spark, tables_dir)
     r = feed_readings(raw)
-    bucket = common.event_bucket(raw)
-    rising = alerts.rising_alerts(r, bucket, interval_ms).select("id", "alert_ms", F.lit(1).alias("_r"),
-                                                                  F.lit(0).alias("_s"))
-    silent = alerts.silence_alerts(r, bucket, interval_ms).select("id", "alert_ms", F.lit(0).alias("_r"),
-                                                                  F.lit(1).alias("_s"))
+    horizon = alerts.highest_time(r)
+    near = alerts.with_neighbours(r, common.event_bucket(raw))
+    rising = alerts.rising_from(near, horizon, interval_ms).select(
+        "id", "alert_ms", F.lit(1).alias("_r"), F.lit(0).alias("_s"))
+    silent = alerts.silence_from(near, horizon, interval_ms).select(
+        "id", "alert_ms", F.lit(0).alias("_r"), F.lit(1).alias("_s"))
     both = rising.unionByName(silent)
     return (both.groupBy("id", aggregates.utc_day("alert_ms").alias("day"))
             .agg(F.sum("_r").cast("long").alias("rising_alerts"), F.sum("_s").cast("long").alias("silence_alerts")))
