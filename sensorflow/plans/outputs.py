@@ -1,9 +1,10 @@
 """Jobs that write their results, and their side outputs, to tables.
 
 Each takes its input DataFrames and an output folder as arguments and
-writes one Parquet table per output with ``overwrite``, so a rerun replaces
-the previous results instead of adding to them. Inputs that do not parse are
-written to a ``quarantine`` table and their number is returned.
+writes one versioned table per output (:class:`VersionedTable`): a rerun
+adds a new version that replaces the previous results for readers, and
+nothing is deleted. Inputs that do not parse are written to a
+``quarantine`` table and their number is returned.
 """
 
 from __future__ import annotations
@@ -15,10 +16,16 @@ from sensorflow.operators import routing, windows
 from sensorflow.operators.readings import READ_ORDER, file_readings, parse_file_lines, parse_feed
 from sensorflow.operators.scan import Scan, keyed_row_number, ordered_scan
 from sensorflow.operators.words import word_count, word_tokens
+from sensorflow.sinks.tables import VersionedTable
 
 
 def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    VersionedTable(path).write(df)
+
+
+def read_output(spark, path: str) -> DataFrame:
+    """The latest version of one output written by these jobs."""
+    return VersionedTable(path).read(spark)
 
 
 def word_count_job(lines: DataFrame, out: str) -> None:
@@ -58,7 +65,7 @@ def reading_transform_job(files: DataFrame, out: str, threshold: float = 30.0, p
                           F.col("_min_t").alias("temperature")), f"{out}/running_reduce")
     _write(routing.filter_id_prefix(lines, prefix).select("path", "line_no", "id", "ts_ms", "temperature"),
            f"{out}/prefix")
-    return files.sparkSession.read.parquet(f"{out}/quarantine").count()
+    return read_output(files.sparkSession, f"{out}/quarantine").count()
 
 
 def processing_time_window_job(messages: DataFrame, out: str, bucket, stamp_arrival: bool = False) -> int:
@@ -82,4 +89,4 @@ def processing_time_window_job(messages: DataFrame, out: str, bucket, stamp_arri
     numbered = keyed_row_number(readings, ["id"], ["arrival_ts", "kafka_partition", "kafka_offset"], bucket)
     _write(windows.count_window_min(numbered, 5), f"{out}/count_min")
     _write(windows.count_window_sliding_sum(numbered, 10, 2), f"{out}/count_sum")
-    return messages.sparkSession.read.parquet(f"{out}/quarantine").count()
+    return read_output(messages.sparkSession, f"{out}/quarantine").count()

@@ -45,7 +45,15 @@ class AppendTable:
         return AppendTable(self.path, hashlib.sha1(checkpoint.encode()).hexdigest()[:12])
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/writer={self.writer}/batch_id={batch_id}")
+        """Write one micro-batch; a batch already written completely is left as it is.
+
+        Only an incomplete attempt of this very batch, made by this table's
+        writer, is replaced.
+        """
+        target = f"{self.path}/writer={self.writer}/batch_id={batch_id}"
+        if os.path.exists(os.path.join(_local(target), _DONE)):
+            return
+        df.write.mode("overwrite").parquet(target)
 
     def read(self, spark: SparkSession) -> DataFrame:
         root = _local(self.path)
@@ -54,6 +62,39 @@ class AppendTable:
         return spark.read.parquet(self.path).drop("writer", "batch_id")
 
 
+class VersionedTable:
+    """A table replaced as a whole by each run, without deleting earlier runs.
+
+    Run ``N`` writes ``version=N``; readers take the newest complete version,
+    so a rerun replaces the previous result and a failed run leaves the last
+    good one readable.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def _versions(self) -> list[int]:
+        root = _local(self.path)
+        if not os.path.isdir(root):
+            return []
+        return sorted(int(n[len("version="):]) for n in os.listdir(root)
+                      if n.startswith("version=") and os.path.exists(os.path.join(root, n, _DONE)))
+
+    def write(self, df: DataFrame) -> str:
+        root = _local(self.path)
+        taken = [int(n[len("version="):]) for n in os.listdir(root) if n.startswith("version=")] \
+            if os.path.isdir(root) else []
+        target = f"{self.path}/version={max(taken, default=-1) + 1}"
+        df.write.parquet(target)
+        return target
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        versions = self._versions()
+        if not versions:
+            raise FileNotFoundError(self.path)
+        return spark.read.parquet(f"{self.path}/version={versions[-1]}")
+
+
 class SnapshotTable:
     """A one-row-per-key table updated by set-based upserts, one version per batch."""
 

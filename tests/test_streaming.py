@@ -220,18 +220,18 @@ def test_output_jobs_write_replaceable_tables(spark, data_root, work):
     files = tables.read_table(spark, folder, tables.SENSOR_FILES)
     bad = outputs.reading_transform_job(files, f"{work}/transform")
     assert bad == outputs.reading_transform_job(files, f"{work}/transform") and bad > 0
-    tagged = spark.read.parquet(f"{work}/transform/tagged")
-    assert tagged.count() == spark.read.parquet(f"{work}/transform/union").count()
+    tagged = outputs.read_output(spark, f"{work}/transform/tagged")
+    assert tagged.count() == outputs.read_output(spark, f"{work}/transform/union").count()
     text = tables.read_table(spark, folder, tables.TEXT_LINES)
     outputs.word_count_job(text, f"{work}/wc")
     outputs.word_count_job(text, f"{work}/wc")
-    assert spark.read.parquet(f"{work}/wc").count() == text.select(
+    assert outputs.read_output(spark, f"{work}/wc").count() == text.select(
         F.explode(F.split("line", " ")).alias("w")).where("w != ''").select(
         F.regexp_replace("w", "\r$", "").alias("w")).where("w != ''").distinct().count()
     feed = tables.read_table(spark, folder, tables.SENSOR_FEED)
     n = outputs.processing_time_window_job(feed, f"{work}/pt", F.lit(0))
     assert n == feed.count() - feed_readings(feed).count()
-    assert spark.read.parquet(f"{work}/pt/count_sum").count() > 0
+    assert outputs.read_output(spark, f"{work}/pt/count_sum").count() > 0
 
 
 def _stage_socket_files(spark, socket, root, parts=4):
