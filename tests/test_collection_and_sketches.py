@@ -13,6 +13,7 @@ from sensorflow.sources.collection import from_collection
 
 
 def test_from_collection_keeps_list_order(spark):
+    # Four readings made up for the test.
     readings = [("sensor_1", 1547718199, 35.8), ("sensor_6", 1547718201, 15.4),
                 ("sensor_7", 1547718202, 6.7), ("sensor_10", 1547718205, 38.1)]
     df = from_collection(spark, readings)

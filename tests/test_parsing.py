@@ -16,6 +16,7 @@ def _one(spark, expr, value, dtype="string"):
     return spark.createDataFrame([(value,)], f"v {dtype}").select(expr(F.col("v")).alias("r")).first()["r"]
 
 
+# Reading lines below, valid and deliberately corrupted, are made up for the test.
 @pytest.mark.parametrize("line, expected", [
     ("a,1,20", ("a", 1, 20.0)),
     ("a,1,20,extra", ("a", 1, 20.0)),

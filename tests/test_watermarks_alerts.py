@@ -11,6 +11,7 @@ EPOCH = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
 
 def _ticks(spark, rows, arrivals=None):
+    """Tick lines made up for the test, already parsed."""
     data = [(i, k, ts, (arrivals or [0] * len(rows))[i]) for i, (k, ts) in enumerate(rows)]
     df = spark.createDataFrame(data, "seq long, key string, ts_ms long, arr_ms long")
     return df.withColumn("arrival_ts", F.timestamp_millis("arr_ms"))
@@ -39,6 +40,7 @@ def test_periodic_watermark_uses_previous_ticks_only(spark):
 
 
 def _readings(spark, pairs, rid="s"):
+    """Readings made up for the test: (time, temperature) pairs of one sensor."""
     rows = [(rid, ts, float(t), i) for i, (ts, t) in enumerate(pairs)]
     df = spark.createDataFrame(rows, "id string, ts_ms long, temperature double, kafka_offset long")
     return df.select("id", "ts_ms", "temperature", F.lit(EPOCH).alias("arrival_ts"),

@@ -7,6 +7,7 @@ from sensorflow.operators.scan import keyed_row_number, slices
 
 
 def _numbered(spark, values, width=3):
+    """Readings made up for the test, numbered in arrival order."""
     df = spark.createDataFrame([("a", i + 1, float(v)) for i, v in enumerate(values)],
                                "id string, seq long, temperature double")
     return keyed_row_number(df, ["id"], ["seq"], slices(F.col("seq"), width))
