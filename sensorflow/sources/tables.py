@@ -34,7 +34,12 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     return df.repartition(want) if df.rdd.getNumPartitions() < want else df
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """The stored table ``name`` under ``tables_dir``."""
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """The stored table ``name`` under ``tables_dir``.
+
+    ``spread=True`` applies :func:`spread_narrow_scan`, worth it when heavy
+    per-row work follows a scan of one small file; parsing alone is cheap
+    enough that the extra shuffle does not pay.
+    """
     df = spark.read.parquet(table_path(tables_dir, name))
     return spread_narrow_scan(df) if spread else df
