@@ -207,6 +207,17 @@ def late_data_cost_by_delay(spark: SparkSession, tables_dir: str,
     return watermarks.late_cost_by_delay(_with_prior_max(spark, tables_dir), delays_ms, 60_000)
 
 
+def late_readings_by_sensor(spark: SparkSession, tables_dir: str,
+                            delays_ms=(1000, 60_000, 3_600_000)) -> DataFrame:
+    """Per sensor and watermark delay: readings, late readings and readings a 1-minute window drops.
+
+    The watermark on arrival is the highest time of all earlier arrivals
+    minus the delay, as for the whole feed; the breakdown shows which
+    devices (slow uplinks, skewed clocks, buffered outages) cause the loss.
+    """
+    return watermarks.late_cost_by_delay(_with_prior_max(spark, tables_dir), delays_ms, 60_000, keys=("id",))
+
+
 def rising_alert_job(spark: SparkSession, tables_dir: str, interval_ms: int = INTERVAL_MS) -> DataFrame:
     """Per sensor, an alert ``interval_ms`` after a rise unless it falls by then."""
     raw = common.feed(spark, tables_dir)

@@ -310,3 +310,11 @@ SELECT kafka_partition, kafka_offset,
        'SensorReading(' || id || ',' || CAST(ts_ms AS VARCHAR) || ',' || CAST(temperature AS VARCHAR) || ')' AS payload
 FROM readings
 """
+
+LATE_READINGS_BY_SENSOR_SQL = FEED_PARSED_CTE + _PRIOR + """
+, d AS (SELECT unnest([1000, 60000, 3600000]) AS delay_ms)
+SELECT id, CAST(delay_ms AS BIGINT) AS delay_ms, count(*) AS readings,
+       sum(CASE WHEN prior_max - delay_ms >= ts_ms THEN 1 ELSE 0 END) AS late_readings,
+       sum(CASE WHEN prior_max - delay_ms >= ts_ms - (ts_ms % 60000) + 59999 THEN 1 ELSE 0 END) AS dropped_readings
+FROM pr, d GROUP BY id, delay_ms
+"""
