@@ -64,23 +64,30 @@ def _partition_files(root: str) -> dict[int, list[str]]:
     return out
 
 
-def _offset_bounds(files: list[str]) -> tuple[int, int] | None:
-    """Lowest offset and highest + 1 over the files, from footer statistics only."""
+def _file_bounds(path: str) -> tuple[int, int] | None:
+    """Lowest offset and highest + 1 in one file, from its footer statistics only."""
     import pyarrow.parquet as pq
 
+    meta = pq.ParquetFile(path).metadata
+    col = meta.schema.names.index("kafka_offset")
     lo, hi = None, None
-    for f in files:
-        meta = pq.ParquetFile(f).metadata
-        col = meta.schema.names.index("kafka_offset")
-        for g in range(meta.num_row_groups):
-            stats = meta.row_group(g).column(col).statistics
-            if stats is None or not stats.has_min_max:
-                continue
-            lo = stats.min if lo is None else min(lo, stats.min)
-            hi = stats.max if hi is None else max(hi, stats.max)
+    for g in range(meta.num_row_groups):
+        stats = meta.row_group(g).column(col).statistics
+        if stats is None or not stats.has_min_max:
+            return (-(1 << 63), (1 << 63) - 1)
+        lo = stats.min if lo is None else min(lo, stats.min)
+        hi = stats.max if hi is None else max(hi, stats.max)
     return None if lo is None else (int(lo), int(hi) + 1)
 
 
+def _offset_bounds(files: list[str]) -> tuple[int, int] | None:
+    """Lowest offset and highest + 1 over the files."""
+    bounds = [b for b in (_file_bounds(f) for f in files) if b]
+    if not bounds:
+        return None
+    return min(b[0] for b in bounds), max(b[1] for b in bounds)
+
+
 class OffsetRange(InputPartition):
     """Offsets ``[start, end)`` of one topic partition."""
 
@@ -117,14 +124,21 @@ class ReplayStreamReader(DataSourceStreamReader):
         return {p: hi for p, (_, hi) in self._bounds().items()}
 
     def partitions(self, start: dict, end: dict):
+        """One task per partition and range of at most ``maxOffsetsPerTask`` offsets.
+
+        Each task gets only the files whose footer statistics overlap its range.
+        """
         files = _partition_files(self.path)
         bounds = self._bounds()
         out = []
         for p, stop in sorted(end.items(), key=lambda kv: int(kv[0])):
             begin = start.get(p, bounds.get(p, (stop, stop))[0])
             step = self.max_offsets_per_task
+            ranged = [(f, _file_bounds(f)) for f in files.get(int(p), [])]
             for lo in range(begin, stop, step):
-                out.append(OffsetRange(int(p), lo, min(stop, lo + step), files.get(int(p), [])))
+                hi = min(stop, lo + step)
+                overlap = [f for f, b in ranged if b and b[0] < hi and b[1] > lo]
+                out.append(OffsetRange(int(p), lo, hi, overlap))
         return out
 
     def read(self, partition: OffsetRange):
