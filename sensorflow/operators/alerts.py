@@ -24,7 +24,7 @@ from __future__ import annotations
 import heapq
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.operators.readings import ARRIVAL_ORDER
@@ -42,15 +42,47 @@ def highest_time(readings: DataFrame, ts_col: str = "ts_ms") -> Column:
 def with_neighbours(readings: DataFrame, bucket: Column, order=EVENT_ORDER) -> DataFrame:
     """Each reading with the id's previous temperature, next time and next falling time.
 
-    Two bucketed scans in ``order``; the rising and silence rules both start
-    from this, so computing several alert kinds shares the work.
+    One bucketed pass (see :mod:`sensorflow.operators.scan`): inside each
+    ``(id, bucket)`` the previous temperature, the next time and the first
+    later fall come from window functions over one shuffle. Only a bucket's
+    first row cannot tell locally whether it is a fall; the summary table
+    knows, from the previous bucket's last temperature, and carries the
+    first fall of every later bucket back. The rising and silence rules both
+    start from this, so computing several alert kinds shares the work.
     """
-    staged = readings.select("id", "temperature", *order).withColumn("_alert_bucket", bucket)
-    with_prev = ordered_scan(staged, ["id"], order, "_alert_bucket", [
-        Scan("_prev_t", "lag", F.col("temperature")), Scan("_next_ts", "lead", F.col("ts_ms"))])
-    fall_ts = F.when(F.col("temperature") < F.col("_prev_t"), F.col("ts_ms"))
-    return ordered_scan(with_prev, ["id"], order, "_alert_bucket",
-                        [Scan("_next_fall", "following_min", fall_ts)])
+    o = [F.col(c) for c in order]
+    part = ["id", "_nb_bucket"]
+    staged = readings.select("id", "temperature", *order).withColumn("_nb_bucket", bucket)
+    w = Window.partitionBy(*part).orderBy(*o)
+    rev = Window.partitionBy(*part).orderBy(*[c.desc() for c in o])
+    local = (staged
+             .withColumn("_nb_rn", F.row_number().over(w))
+             .withColumn("_nb_prev", F.lag("temperature").over(w))
+             .withColumn("_nb_next", F.lead("ts_ms").over(w))
+             .withColumn("_nb_fall", F.when(F.col("temperature") < F.col("_nb_prev"), F.col("ts_ms")))
+             .withColumn("_nb_next_fall", F.min("_nb_fall").over(rev.rowsBetween(Window.unboundedPreceding, -1))))
+    first = F.struct(*o)
+    summary = staged.groupBy(*part).agg(
+        F.min_by("ts_ms", first).alias("_s_first_ts"), F.min_by("temperature", first).alias("_s_first_t"),
+        F.max_by("temperature", first).alias("_s_last_t"))
+    falls = local.where(F.col("_nb_rn") > 1).groupBy(*part).agg(F.min("_nb_fall").alias("_s_fall"))
+    cw = Window.partitionBy("id").orderBy("_nb_bucket")
+    cw_rev = Window.partitionBy("id").orderBy(F.col("_nb_bucket").desc())
+    prev_last = F.lag("_s_last_t").over(cw)
+    carry = (summary.join(falls, part, "left")
+             .withColumn("_c_prev_t", prev_last)
+             .withColumn("_c_next_first", F.lead("_s_first_ts").over(cw))
+             .withColumn("_c_bucket_fall", F.least(
+                 F.col("_s_fall"), F.when(F.col("_s_first_t") < F.col("_c_prev_t"), F.col("_s_first_ts"))))
+             .withColumn("_c_later_fall",
+                         F.min("_c_bucket_fall").over(cw_rev.rowsBetween(Window.unboundedPreceding, -1)))
+             .select(*part, "_c_prev_t", "_c_next_first", "_c_later_fall"))
+    joined = local.join(carry, part)
+    return joined.select(
+        "id", "temperature", *order,
+        F.when(F.col("_nb_rn") == 1, F.col("_c_prev_t")).otherwise(F.col("_nb_prev")).alias("_prev_t"),
+        F.coalesce(F.col("_nb_next"), F.col("_c_next_first")).alias("_next_ts"),
+        F.least(F.col("_nb_next_fall"), F.col("_c_later_fall")).alias("_next_fall"))
 
 
 def rising_from(neighbours: DataFrame, horizon: Column, interval_ms: int = DEFAULT_INTERVAL_MS) -> DataFrame:

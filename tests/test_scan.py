@@ -62,3 +62,27 @@ def test_slice_width_targets_rows_per_bucket(spark):
     width = slice_width(df, F.col("t"), 100)
     counts = df.groupBy(slices(F.col("t"), width).alias("b")).count().collect()
     assert 8 <= len(counts) <= 12 and max(r["count"] for r in counts) <= 120
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "hot"]), st.integers(0, 30), st.integers(0, 4)),
+                     min_size=1, max_size=50),
+       width=st.integers(1, 20))
+def test_alert_neighbours_match_brute_force(spark, rows, width):
+    import datetime as dt
+
+    from sensorflow.operators.alerts import with_neighbours
+
+    data = [(k, t, float(v), dt.datetime(2026, 1, 1), 0, seq) for seq, (k, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id string, ts_ms long, temperature double, arrival_ts timestamp, "
+                                     "kafka_partition int, kafka_offset long")
+    got = {r["kafka_offset"]: (r["_prev_t"], r["_next_ts"], r["_next_fall"])
+           for r in with_neighbours(df, slices(F.col("ts_ms"), width)).collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        items = sorted((t, seq, v) for seq, (kk, t, v) in enumerate(rows) if kk == k)
+        for i, (t, seq, v) in enumerate(items):
+            prev = float(items[i - 1][2]) if i else None
+            falls = [items[j][0] for j in range(max(i + 1, 1), len(items)) if items[j][2] < items[j - 1][2]]
+            want[seq] = (prev, items[i + 1][0] if i + 1 < len(items) else None, min(falls) if falls else None)
+    assert got == want
