@@ -5,17 +5,16 @@ they use Spark's ``window`` (one grouping column, partial aggregation, also
 valid in streams); on epoch-millisecond BIGINT columns the window starts
 are computed arithmetically and exploded, which is exact and needs no time
 zone. Count windows and sessions depend on the order of a key's rows and
-use the bucketed scans of :mod:`sensorflow.operators.scan`, so a hot key is
-spread over many tasks.
+are computed per ``(key, bucket)`` with a small carry between buckets (see
+:mod:`sensorflow.operators.scan`), so a hot key is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.operators.readings import ARRIVAL_ORDER
-from sensorflow.operators.scan import Scan, ordered_scan
 
 
 def time_window_agg(df: DataFrame, keys, time_col: str, size: str, slide: str | None, aggs) -> DataFrame:
@@ -125,15 +124,38 @@ def session_starts(df: DataFrame, gap_ms: int, bucket: Column, key: str = "id",
                    tiebreak=()) -> DataFrame:
     """Add ``session_start``: rows of a key at most ``gap_ms`` apart chain into one session.
 
-    Exactly ``gap_ms`` apart still joins. Two bucketed scans: the previous
-    time of the key, then the latest session-opening time so far.
+    Exactly ``gap_ms`` apart still joins. One bucketed pass: inside each
+    ``(key, bucket)`` a row opens a session when it is more than the gap
+    after the previous row, and its session starts at the latest opening so
+    far. Only a bucket's first row cannot tell locally; the summary table
+    decides it from the previous bucket's last time and carries the latest
+    opening of earlier buckets forward.
     """
-    order = [ts_col, *tiebreak]
-    staged = df.withColumn("_sess_bucket", bucket)
-    prev = ordered_scan(staged, [key], order, "_sess_bucket", [Scan("_prev_ts", "lag", F.col(ts_col))])
-    opens = F.when(F.col("_prev_ts").isNull() | (F.col(ts_col) - F.col("_prev_ts") > gap_ms), F.col(ts_col))
-    starts = ordered_scan(prev, [key], order, "_sess_bucket", [Scan("session_start", "running_max", opens)])
-    return starts.drop("_prev_ts", "_sess_bucket")
+    order = [F.col(ts_col), *[F.col(c) for c in tiebreak]]
+    part = [key, "_ss_bucket"]
+    ts = F.col(ts_col)
+    staged = df.withColumn("_ss_bucket", bucket)
+    w = Window.partitionBy(*part).orderBy(*order)
+    local = (staged
+             .withColumn("_ss_rn", F.row_number().over(w))
+             .withColumn("_ss_open", F.when((F.col("_ss_rn") > 1) & (ts - F.lag(ts_col).over(w) > gap_ms), ts))
+             .withColumn("_ss_local", F.max("_ss_open").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    summary = staged.groupBy(*part).agg(F.min(ts_col).alias("_s_first"), F.max(ts_col).alias("_s_last"))
+    opens = local.groupBy(*part).agg(F.max("_ss_open").alias("_s_open"))
+    cw = Window.partitionBy(key).orderBy("_ss_bucket")
+    prev_last = F.lag("_s_last").over(cw)
+    first_open = prev_last.isNull() | (F.col("_s_first") - prev_last > gap_ms)
+    carry = (summary.join(opens, part, "left")
+             .withColumn("_c_first_open", first_open)
+             .withColumn("_c_bucket_open", F.greatest("_s_open", F.when(F.col("_c_first_open"), F.col("_s_first"))))
+             .withColumn("_c_before", F.max("_c_bucket_open").over(cw.rowsBetween(Window.unboundedPreceding, -1)))
+             .select(*part, "_s_first", "_c_first_open", "_c_before"))
+    start = (F.when(F.col("_ss_local").isNotNull(), F.col("_ss_local"))
+             .when(F.col("_c_first_open"), F.col("_s_first"))
+             .otherwise(F.col("_c_before")))
+    joined = local.join(carry, part)
+    return joined.withColumn("session_start", start).drop(
+        "_ss_bucket", "_ss_rn", "_ss_open", "_ss_local", "_s_first", "_c_first_open", "_c_before")
 
 
 def sessions(df: DataFrame, gap_ms: int, bucket: Column, aggs, key: str = "id", ts_col: str = "ts_ms",

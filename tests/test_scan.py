@@ -86,3 +86,23 @@ def test_alert_neighbours_match_brute_force(spark, rows, width):
             falls = [items[j][0] for j in range(max(i + 1, 1), len(items)) if items[j][2] < items[j - 1][2]]
             want[seq] = (prev, items[i + 1][0] if i + 1 < len(items) else None, min(falls) if falls else None)
     assert got == want
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "hot"]), st.integers(0, 60)), min_size=1, max_size=50),
+       width=st.integers(1, 25), gap=st.integers(0, 6))
+def test_session_starts_match_brute_force(spark, rows, width, gap):
+    from sensorflow.operators.windows import session_starts
+
+    df = spark.createDataFrame([(k, t, seq) for seq, (k, t) in enumerate(rows)], "id string, ts_ms long, seq long")
+    got = {r["seq"]: r["session_start"]
+           for r in session_starts(df, gap, slices(F.col("ts_ms"), width), tiebreak=("seq",)).collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        items = sorted((t, seq) for seq, (kk, t) in enumerate(rows) if kk == k)
+        start = None
+        for i, (t, seq) in enumerate(items):
+            if i == 0 or t - items[i - 1][0] > gap:
+                start = t
+            want[seq] = start
+    assert got == want
