@@ -295,3 +295,65 @@ def test_arrival_order_folds_equal_batch(spark, data_root, work):
         out = AppendTable(f"{work}/{kind}")
         jobs.arrival_order_fold(source, kind, order, out, f"{work}/c-{kind}", size=size).awaitTermination()
         assert diff(out.read(spark).select(*want.columns), want.toPandas()) == []
+
+
+def test_search_index_stream_ids_are_stable_on_rerun(spark, data_root, work):
+    folder = os.path.join(data_root, "sf0.001")
+    files = tables.read_table(spark, folder, tables.SENSOR_FILES).dropDuplicates(["path", "line_no"])
+    root = f"{work}/landing"
+    _write_text_files(spark, files, root)
+    docs_dir = f"{work}/docs"
+    os.makedirs(docs_dir)
+
+    def factory():
+        class FileIndex:
+            """Stand-in for a search-index client, made up for the test: appends bulk actions to a file."""
+
+            def bulk(self, actions):
+                with open(os.path.join(docs_dir, f"{os.getpid()}-{id(self)}.jsonl"), "a") as fh:
+                    for a in actions:
+                        fh.write(json.dumps(a) + "\n")
+
+        return FileIndex()
+
+    for checkpoint in ("c1", "c2"):
+        jobs.index_file_readings(line_stream(spark, root, root=root), factory, f"{work}/{checkpoint}").awaitTermination()
+    actions = [json.loads(line) for f in os.listdir(docs_dir) for line in open(os.path.join(docs_dir, f))]
+    by_id = {}
+    for a in actions:
+        assert a["_index"] == "sensor" and a["_type"] == "_doc"
+        by_id.setdefault(a["_id"], []).append(a["_source"])
+    want = file_readings(tables.read_table(spark, folder, tables.SENSOR_FILES)).count()
+    assert len(by_id) == want and len(actions) == 2 * want
+    assert all(len(v) == 2 and v[0] == v[1] for v in by_id.values())
+
+
+def test_sql_upsert_sink_sends_one_keyed_statement_per_row(spark):
+    from sensorflow.sinks.stores import jdbc_upsert
+
+    calls_dir = tempfile.mkdtemp(prefix="sql-calls-")
+
+    def connect():
+        class Recording:
+            """Stand-in DB-API connection, made up for the test: records statements to a file."""
+
+            def cursor(self):
+                return self
+
+            def executemany(self, sql, rows):
+                with open(os.path.join(calls_dir, f"{os.getpid()}-{id(self)}.jsonl"), "a") as fh:
+                    fh.write(json.dumps({"sql": sql, "rows": rows}) + "\n")
+
+            def commit(self):
+                pass
+
+            def close(self):
+                pass
+
+        return Recording()
+
+    changes = spark.createDataFrame([("a", 4.0), ("b", 3.0)], "id string, temperature double")
+    jdbc_upsert(changes, connect, dialect="postgres")
+    calls = [json.loads(line) for f in os.listdir(calls_dir) for line in open(os.path.join(calls_dir, f))]
+    assert sorted(tuple(r) for c in calls for r in c["rows"]) == [("a", 4.0), ("b", 3.0)]
+    assert all("ON CONFLICT (id) DO UPDATE SET temperature = EXCLUDED.temperature" in c["sql"] for c in calls)
