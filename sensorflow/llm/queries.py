@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm import decontaminate, quality, secrets, simhash
+from sensorflow.llm import decontaminate, language, packing, quality, secrets, simhash, urls, wavelet
+from sensorflow.session import new_work_dir
 from sensorflow.sources.tables import read_table
 
 
@@ -43,3 +44,35 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("row.doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sequence and offset of each piece of each document, in sequences of 4096 tokens."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from two thirds of them; held_out marks the others."""
+    docs = read_table(spark, tables_dir, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    found = language.identify(docs, language.learn(docs.where(fold != 1)), columns=["doc_id"])
+    held_out = F.crc32(F.col("row.doc_id").cast("string").cast("binary")) % 3 == 1
+    return found.select("row.doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents to searchable shards and read each document back."""
+    path = f"{new_work_dir(spark, 'token-shards')}/ids"
+    wavelet.write_shards(read_table(spark, tables_dir, "documents"), path)
+    return wavelet.read_documents(spark, path)
+
+
+#: Action, host and path: a country domain is blocked or allowed but for some folders.
+URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "action string, host string, path string")
+    judged = urls.judge_urls(read_table(spark, tables_dir, "pages"), rules, columns=["page_id"])
+    return judged.select("row.page_id", "host", "path", "rule", "verdict")

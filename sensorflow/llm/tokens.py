@@ -47,7 +47,8 @@ class WordIds(dict):
         self._model = self._tokenizer.model
         self._marks = [t.content.lower() for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._letters = _byte_letters()
-        self.kind = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.size = self._tokenizer.get_vocab_size()
+        self.kind = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
 
     def _letters_only(self, word: str) -> bytes:
         """A lower-case word of letters is one piece, which needs the vocabulary's merges only."""
