@@ -8,11 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm import decontaminate, language, packing, quality, secrets, simhash, urls, wavelet
+from sensorflow.llm import decontaminate, language, packing, quality, secrets, simhash, substrings, urls, wavelet
 from sensorflow.session import new_work_dir
 from sensorflow.sources.tables import read_table
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of each document once passages that stand anywhere else are removed."""
+    left = substrings.remove_repeats(read_table(spark, tables_dir, "documents"), columns=["doc_id"])
+    return left.select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of each document and whether the quality rules keep it."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")

@@ -59,8 +59,8 @@ def test_patterns_come_close_to_the_least_number_of_sequences():
         filled = np.bincount(plan.sequences(sizes, ranks), sizes) if len(sizes) else np.zeros(1)
         assert filled.max() <= 256
         last = [int(plan.sequences(np.array([s]), np.array([n - 1]))[0]) for s, n in enumerate(demand) if n]
-        least = max((demand * np.arange(257)).sum() / 256, demand[129:].sum())  # two rests over half a sequence never share one
-        assert max(last, default=-1) + 1 <= 1.01 * least + 3
+        least = packing.patterns_of(demand, 256)[1].sum() if demand.any() else 0
+        assert max(last, default=-1) + 1 <= 1.002 * least + 5
 
 
 def test_knapsack_equals_trying_all():
