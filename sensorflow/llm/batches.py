@@ -28,6 +28,7 @@ def map_slices(frame: DataFrame, schema: T.StructType, work: Callable[[pa.Record
         for batch in batches:
             for start, end in slices(batch.column("text"), BATCH_BYTES):
                 yield pa.RecordBatch.from_arrays(work(batch.slice(start, end - start)), schema.names)
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     return frame.mapInArrow(each, schema)
 

@@ -19,7 +19,8 @@ from tokenizers import Tokenizer
 #: Appended to each document.
 END_ID = 2
 
-REMEMBERED_WORDS = 1_000_000
+#: About 250 bytes each; a worker keeps them between tasks.
+REMEMBERED_WORDS = 300_000
 _LONGEST_REMEMBERED = 48
 _PUNCTUATION = ".,;:!?%*#$&"
 
