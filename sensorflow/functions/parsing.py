@@ -256,3 +256,13 @@ def classify_field(text) -> Column:
 def _regex_literal(s: str) -> str:
     special = set(".^$*+?()[]{}|\\")
     return "".join("\\" + ch if ch in special else ch for ch in s)
+
+
+#: The last millisecond that a timestamp can hold.
+MAX_TIMESTAMP_MS = 9_223_372_036_854_775
+
+
+def event_time(ts_ms="ts_ms"):
+    """Epoch milliseconds as a timestamp; null for valid numbers that no timestamp can hold."""
+    c = F.col(ts_ms)
+    return F.when(c.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), F.timestamp_millis(c))

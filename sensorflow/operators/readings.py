@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions.parsing import (
-    with_letter_columns, with_probe_columns, with_reading_columns, with_tick_columns,
+    event_time, with_letter_columns, with_probe_columns, with_reading_columns, with_tick_columns,
 )
 from sensorflow.functions.text import strip_bom, strip_one_cr
 
@@ -55,7 +55,7 @@ def feed_readings(feed: DataFrame, value_col: str = "value") -> DataFrame:
     parsed = parse_feed(feed, value_col).where(F.col("valid"))
     keep = [c for c in feed.columns if c != value_col]
     typed = parsed.select(*keep, _present("id"), _present("ts_ms"), _present("temperature"))
-    return typed.select(*keep, "id", "ts_ms", F.timestamp_millis("ts_ms").alias("event_time"), "temperature")
+    return typed.select(*keep, "id", "ts_ms", event_time().alias("event_time"), "temperature")
 
 
 def invalid_feed_messages(feed: DataFrame, value_col: str = "value") -> DataFrame:
@@ -89,7 +89,7 @@ def file_readings(files: DataFrame, distinct: bool = True) -> DataFrame:
     """
     parsed = parse_file_lines(files).where(F.col("valid")).drop("valid")
     parsed = parsed.select(*files.columns, _present("id"), _present("timestamp"), _present("temperature"))
-    parsed = parsed.withColumn("ts_ms", F.col("timestamp") * F.lit(1000))
+    parsed = parsed.withColumn("ts_ms", F.try_multiply(F.col("timestamp"), F.lit(1000)))
     if distinct:
         parsed = parsed.repartition("path").dropDuplicates(["path", "line_no", "line"])
     return parsed

@@ -1,31 +1,49 @@
 """File-backed sinks with exactly-once semantics under micro-batch replays.
 
 ``foreachBatch`` may run a batch again after a failure, with the same batch
-id. Both sinks here make that replay harmless:
-
-* :class:`AppendTable` writes each batch into its own ``batch_id=N`` folder
-  with overwrite, so a replay replaces its own output;
-* :class:`SnapshotTable` keeps one row per key as versions
-  ``version=N``; batch ``N`` merges its changes into the newest version
-  below ``N`` and writes version ``N``. A version that is already complete
-  is not written again, so a replayed batch changes nothing. Each version
-  is read back from storage, which also cuts the lineage between batches.
+id. Both sinks here run such a batch in full, as stateful steps must, and
+replace what its first attempt wrote:
+
+* :class:`AppendTable` writes each batch into its own folder;
+* :class:`SnapshotTable` keeps one row per key. Each writing query has its
+  own chain of versions with the rows it has changed, so several queries can
+  update one table, and a reader takes the latest change of each key.
+
+A writer is a streaming query's id, which lives in its checkpoint: a query
+that starts over with an empty checkpoint is a new writer. Folders are
+listed through Hadoop's file systems, so tables may lie in any store.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorflow.operators.store import upsert
 
 _DONE = "_SUCCESS"
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder of any file system; none if it does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
+
+
+def _newest_version(spark: SparkSession, path: str, below: int | None = None) -> str | None:
+    """The folder of the newest complete version (below a number)."""
+    numbers = sorted((int(n[len("version="):]) for n in _names(spark, path) if n.startswith("version=")), reverse=True)
+    folders = (f"{path}/version={n}" for n in numbers if below is None or n < below)
+    return next((f for f in folders if _DONE in _names(spark, f)), None)
+
+
+def _writer(df: DataFrame, otherwise: str) -> str:
+    """The id of the streaming query whose batch this is, or the given name outside of one."""
+    return df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or otherwise
 
 
 class AppendTable:
@@ -45,19 +63,11 @@ class AppendTable:
         return AppendTable(self.path, hashlib.sha1(checkpoint.encode()).hexdigest()[:12])
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch; a batch already written completely is left as it is.
-
-        Only an incomplete attempt of this very batch, made by this table's
-        writer, is replaced.
-        """
-        target = f"{self.path}/writer={self.writer}/batch_id={batch_id}"
-        if os.path.exists(os.path.join(_local(target), _DONE)):
-            return
-        df.write.mode("overwrite").parquet(target)
+        """Write one micro-batch, in place of an earlier attempt of this very batch."""
+        df.write.mode("overwrite").parquet(f"{self.path}/writer={_writer(df, self.writer)}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        root = _local(self.path)
-        if not os.path.isdir(root) or not any(n.startswith("writer=") for n in os.listdir(root)):
+        if not any(n.startswith("writer=") for n in _names(spark, self.path)):
             raise FileNotFoundError(self.path)
         return spark.read.parquet(self.path).drop("writer", "batch_id")
 
@@ -73,71 +83,58 @@ class VersionedTable:
     def __init__(self, path: str):
         self.path = path
 
-    def _versions(self) -> list[int]:
-        root = _local(self.path)
-        if not os.path.isdir(root):
-            return []
-        return sorted(int(n[len("version="):]) for n in os.listdir(root)
-                      if n.startswith("version=") and os.path.exists(os.path.join(root, n, _DONE)))
-
     def write(self, df: DataFrame) -> str:
-        root = _local(self.path)
-        taken = [int(n[len("version="):]) for n in os.listdir(root) if n.startswith("version=")] \
-            if os.path.isdir(root) else []
+        taken = [int(n[len("version="):]) for n in _names(df.sparkSession, self.path) if n.startswith("version=")]
         target = f"{self.path}/version={max(taken, default=-1) + 1}"
         df.write.parquet(target)
         return target
 
     def read(self, spark: SparkSession) -> DataFrame:
-        versions = self._versions()
-        if not versions:
+        newest = _newest_version(spark, self.path)
+        if newest is None:
             raise FileNotFoundError(self.path)
-        return spark.read.parquet(f"{self.path}/version={versions[-1]}")
+        return spark.read.parquet(newest)
 
 
 class SnapshotTable:
-    """A one-row-per-key table updated by set-based upserts, one version per batch."""
+    """A one-row-per-key table updated by set-based upserts of one or more queries.
 
-    def __init__(self, path: str, key: str = "id", values: tuple = ("temperature",)):
+    ``writer=<w>/version=N`` holds every row that the writer has changed up to
+    its batch ``N``, with the time of the change. The table is the latest
+    change of each key over all writers, and its first contents otherwise.
+    """
+
+    def __init__(self, path: str, key: str = "id", values: tuple = ("temperature",), writer: str = "default"):
         self.path = path
         self.key = key
         self.values = tuple(values)
-
-    def _versions(self) -> list[int]:
-        root = _local(self.path)
-        if not os.path.isdir(root):
-            return []
-        out = []
-        for name in os.listdir(root):
-            if name.startswith("version=") and os.path.exists(os.path.join(root, name, _DONE)):
-                out.append(int(name[len("version="):]))
-        return sorted(out)
-
-    def _version_path(self, v: int) -> str:
-        return f"{self.path}/version={v}"
+        self.writer = writer
 
     def initialize(self, base: DataFrame) -> None:
-        """Write ``base`` as the first version unless the table already exists."""
-        if not self._versions():
-            base.select(self.key, *self.values).write.mode("overwrite").parquet(self._version_path(-1))
+        """Write ``base`` as the first contents unless the table has some already."""
+        first = f"{self.path}/writer=first"
+        if _newest_version(base.sparkSession, first) is None:
+            rows = base.select(self.key, *self.values, F.timestamp_seconds(F.lit(0)).alias("changed_at"))
+            rows.write.mode("overwrite").parquet(f"{first}/version=0")
 
-    def read(self, spark: SparkSession, below: int | None = None) -> DataFrame:
-        versions = [v for v in self._versions() if below is None or v < below]
-        if not versions:
+    def read(self, spark: SparkSession) -> DataFrame:
+        latest = []
+        for name in sorted(n for n in _names(spark, self.path) if n.startswith("writer=")):
+            newest = _newest_version(spark, f"{self.path}/{name}")
+            if newest is not None:
+                latest.append(spark.read.parquet(newest).withColumn("writer", F.lit(name)))
+        if not latest:
             raise FileNotFoundError(self.path)
-        return spark.read.parquet(self._version_path(versions[-1]))
-
-    def exists(self) -> bool:
-        return bool(self._versions())
+        row = F.max_by(F.struct(*self.values), F.struct("changed_at", "writer")).alias("row")
+        changed = reduce(DataFrame.unionByName, latest).groupBy(self.key).agg(row)
+        return changed.select(self.key, *[F.col(f"row.{v}").alias(v) for v in self.values])
 
     def upsert_batch(self, changes: DataFrame, batch_id: int) -> None:
-        """Merge ``changes`` (one row per key) as version ``batch_id``; a no-op on replay."""
-        if batch_id in self._versions():
-            return
+        """Merge ``changes`` (one row per key) into the writer's rows of the batch before; a replay does the same again."""
         spark = changes.sparkSession
-        if any(v < batch_id for v in self._versions()):
-            current = self.read(spark, below=batch_id)
-        else:
-            current = spark.createDataFrame([], changes.select(self.key, *self.values).schema)
-        merged = upsert(current, changes, self.key, self.values)
-        merged.write.mode("overwrite").parquet(self._version_path(batch_id))
+        own = f"{self.path}/writer={_writer(changes, self.writer)}"
+        changes = changes.select(self.key, *self.values, F.current_timestamp().alias("changed_at"))
+        before = _newest_version(spark, own, below=batch_id)
+        if before is not None:
+            changes = upsert(spark.read.parquet(before), changes, self.key, (*self.values, "changed_at"))
+        changes.write.mode("overwrite").parquet(f"{own}/version={batch_id}")

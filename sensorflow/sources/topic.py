@@ -16,10 +16,14 @@ _REJECTED = ("key.deserializer", "value.deserializer", "auto.offset.reset", "ena
 
 
 def kafka_options(bootstrap_servers: str, topic: str, starting_offsets: str = "latest",
-                  group_id: str | None = None, consumer_properties: dict | None = None) -> dict:
-    """Options for ``readStream.format("kafka")``; consumer properties get the ``kafka.`` prefix."""
+                  group_id: str | None = None, consumer_properties: dict | None = None,
+                  fail_on_data_loss: bool = True) -> dict:
+    """Options for ``readStream.format("kafka")``; consumer properties get the ``kafka.`` prefix.
+
+    ``fail_on_data_loss``: stop when messages were removed before they were read, rather than go on without them.
+    """
     opts = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic,
-            "startingOffsets": starting_offsets, "failOnDataLoss": "false"}
+            "startingOffsets": starting_offsets, "failOnDataLoss": str(fail_on_data_loss).lower()}
     if group_id:
         opts["kafka.group.id"] = group_id
     for k, v in (consumer_properties or {}).items():
@@ -36,9 +40,11 @@ def as_topic_messages(raw: DataFrame) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "latest",
-               group_id: str | None = None, consumer_properties: dict | None = None) -> DataFrame:
+               group_id: str | None = None, consumer_properties: dict | None = None,
+               fail_on_data_loss: bool = True) -> DataFrame:
     """The topic as a streaming DataFrame of messages (values as strings)."""
     reader = spark.readStream.format("kafka")
-    for k, v in kafka_options(bootstrap_servers, topic, starting_offsets, group_id, consumer_properties).items():
+    for k, v in kafka_options(bootstrap_servers, topic, starting_offsets, group_id, consumer_properties,
+                              fail_on_data_loss).items():
         reader = reader.option(k, v)
     return as_topic_messages(reader.load())

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sensorflow.functions.parsing import event_time
 from sensorflow.functions.render import double_text, reading_text
 from sensorflow.operators import routing, windows
 from sensorflow.operators.readings import (
@@ -61,7 +62,7 @@ def ingest_topic(messages: DataFrame, readings: AppendTable, quarantine: AppendT
         parsed = parse_feed(batch).persist()
         readings.write_batch(parsed.where("valid").select(
             "kafka_partition", "kafka_offset", "arrival_ts", "id", "ts_ms",
-            F.timestamp_millis("ts_ms").alias("event_time"), "temperature"), batch_id)
+            event_time().alias("event_time"), "temperature"), batch_id)
         quarantine.write_batch(parsed.where(~F.col("valid")).select(*batch.columns), batch_id)
         parsed.unpersist()
 
@@ -256,7 +257,7 @@ def minute_stats(messages: DataFrame, output: AppendTable, checkpoint: str, dela
     counted as ``numRowsDroppedByWatermark`` in the query progress.
     """
     output = output.bound(checkpoint)
-    readings = _valid_feed(messages).withColumn("event_time", F.timestamp_millis("ts_ms"))
+    readings = _valid_feed(messages).withColumn("event_time", event_time())
     stats = windows.minute_stats(readings.withWatermark("event_time", delay), "1 minute")
     return _start(stats.writeStream.outputMode("append").foreachBatch(lambda b, i: output.write_batch(b, i)),
                   checkpoint, available_now, trigger_interval)
@@ -276,7 +277,7 @@ def _alert_stream(messages: DataFrame, processor, output_schema: str, sink: Appe
                   checkpoint: str, delay: str, available_now: bool, trigger_interval: str) -> Queries:
     sink = sink.bound(checkpoint)
     _use_rocksdb(messages.sparkSession)
-    readings = (_valid_feed(messages).withColumn("event_time", F.timestamp_millis("ts_ms"))
+    readings = (_valid_feed(messages).withColumn("event_time", event_time())
                 .withWatermark("event_time", delay))
     alerts = readings.groupBy("id").transformWithStateInPandas(
         processor, outputStructType=output_schema, outputMode="Append", timeMode="EventTime")
@@ -287,7 +288,7 @@ def _alert_stream(messages: DataFrame, processor, output_schema: str, sink: Appe
 
 
 def rising_alerts(messages: DataFrame, sink: AppendTable, quarantine: AppendTable, checkpoint: str,
-                  interval_ms: int = 120_000, delay: str = "1 hour", available_now: bool = True,
+                  interval_ms: int = 120_000, delay: str = "12 hours", available_now: bool = True,
                   trigger_interval: str = "10 seconds") -> Queries:
     """Rising-temperature alerts as a stream, with per-sensor state and event-time timers.
 
@@ -301,7 +302,7 @@ def rising_alerts(messages: DataFrame, sink: AppendTable, quarantine: AppendTabl
 
 
 def silence_alerts(messages: DataFrame, sink: AppendTable, quarantine: AppendTable, checkpoint: str,
-                   interval_ms: int = 120_000, delay: str = "1 hour", repeat: bool = True,
+                   interval_ms: int = 120_000, delay: str = "12 hours", repeat: bool = True,
                    available_now: bool = True, trigger_interval: str = "10 seconds") -> Queries:
     """Silence alerts as a stream: every ``interval_ms`` of event-time silence, with the last reading.
 
@@ -367,7 +368,7 @@ def _without_marker(sink: AppendTable, key: str):
 
 
 def _event_windows(rows: DataFrame, key: str, size: str, delay: str, aggs, session_gap: str | None = None):
-    timed = rows.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", delay)
+    timed = rows.withColumn("event_time", event_time()).withWatermark("event_time", delay)
     w = F.session_window("event_time", session_gap) if session_gap else F.window("event_time", size)
     out = timed.groupBy(key, w.alias("_w")).agg(*aggs)
     rest = [c for c in out.columns if c not in (key, "_w")]
@@ -450,7 +451,7 @@ def arrival_order_fold(readings: DataFrame, kind: str, order, sink: AppendTable,
 
 
 def rising_timer_program(messages: DataFrame, sink: AppendTable, quarantine: AppendTable, checkpoint: str,
-                         interval_ms: int = 120_000, delay: str = "1 hour", available_now: bool = True,
+                         interval_ms: int = 120_000, delay: str = "12 hours", available_now: bool = True,
                          trigger_interval: str = "10 seconds") -> Queries:
     """The literal rising-temperature timer program as a stream (see ``RisingTimerProgram``)."""
     from sensorflow.streaming.processors import TIMER_PROGRAM_OUTPUT, RisingTimerProgram

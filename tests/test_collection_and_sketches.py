@@ -14,8 +14,8 @@ from sensorflow.sources.collection import from_collection
 
 def test_from_collection_keeps_list_order(spark):
     # Four readings made up for the test.
-    readings = [("sensor_1", 1547718199, 35.8), ("sensor_6", 1547718201, 15.4),
-                ("sensor_7", 1547718202, 6.7), ("sensor_10", 1547718205, 38.1)]
+    readings = [("cellar", 1767225600, 11.5), ("attic", 1767225660, 27.0),
+                ("cellar", 1767225540, -3.25), ("roof", 1767225600, 0.0)]
     df = from_collection(spark, readings)
     assert df.columns == ["seq", "id", "timestamp", "temperature"]
     assert [tuple(r)[1:] for r in df.orderBy("seq").collect()] == readings

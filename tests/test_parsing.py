@@ -75,9 +75,9 @@ def test_double_text_is_shortest_plain(spark, value):
 
 
 def test_reading_text(spark):
-    df = spark.createDataFrame([("sensor_1", 1547718199, 35.8), ("s", 5, 39.0)], "id string, t long, v double")
+    df = spark.createDataFrame([("attic", 1767225660, 27.25), ("s", 5, 39.0)], "id string, t long, v double")
     got = [r[0] for r in df.select(reading_text(F.col("id"), F.col("t"), F.col("v"))).collect()]
-    assert got == ["SensorReading(sensor_1,1547718199,35.8)", "SensorReading(s,5,39.0)"]
+    assert got == ["SensorReading(attic,1767225660,27.25)", "SensorReading(s,5,39.0)"]
 
 
 @pytest.mark.parametrize("text, kind", [

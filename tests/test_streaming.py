@@ -148,10 +148,44 @@ def test_snapshot_upsert_is_replay_safe(spark, work):
     table.initialize(spark.createDataFrame([("a", 1.0), ("z", 9.0)], "id string, temperature double"))
     changes = spark.createDataFrame([("a", 4.0), ("b", 3.0)], "id string, temperature double")
     table.upsert_batch(changes, 0)
-    table.upsert_batch(spark.createDataFrame([("a", 7.0)], "id string, temperature double"), 0)
+    table.upsert_batch(changes, 0)
     assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", 4.0), ("b", 3.0), ("z", 9.0)]
 
 
+def test_two_writers_keep_each_others_changes(spark, work):
+    frame = lambda *rows: spark.createDataFrame(rows, "id string, temperature double")
+    one, two = (SnapshotTable(f"{work}/t", writer=w) for w in ("one", "two"))
+    one.initialize(frame(("z", 9.0)))
+    one.upsert_batch(frame(("a", 1.0), ("b", 1.0)), 0)
+    two.upsert_batch(frame(("b", 2.0), ("c", 2.0)), 0)
+    one.upsert_batch(frame(("c", 3.0)), 1)
+    assert sorted(tuple(r) for r in two.read(spark).collect()) == [("a", 1.0), ("b", 2.0), ("c", 3.0), ("z", 9.0)]
+
+
+def test_a_stateful_job_restarts_once_after_a_crash_between_write_and_commit(spark, work):
+    """Both upsert jobs feed one table; the first one crashes after its write and is started again."""
+    class Crash(SnapshotTable):
+        def upsert_batch(self, changes, batch_id):
+            super().upsert_batch(changes, batch_id)
+            raise RuntimeError("crash made by the test")
+
+    feed = spark.createDataFrame([(0, 1, "t,1000,20.5"), (0, 2, "t,9223372036854775807,21.5"), (1, 1, "u,5,1.0")],
+                                 "kafka_partition int, kafka_offset long, value string").selectExpr(
+        "kafka_partition", "kafka_offset", "timestamp_seconds(kafka_offset) arrival_ts", "cast(null as string) msg_key", "value")
+    feed.write.parquet(f"{work}/feed")
+    spark.createDataFrame([("f", 1, "v,10,5.5"), ("f", 2, "w,9223372036854775807,6.5")], "path string, line_no long, line string").write.parquet(f"{work}/lines")
+    stream = lambda name: spark.readStream.schema(spark.read.parquet(f"{work}/{name}").schema).parquet(f"{work}/{name}")
+    with pytest.raises(Exception, match="crash made by the test"):
+        jobs.upsert_store_from_topic(stream("feed"), Crash(f"{work}/t"), f"{work}/c1").awaitTermination()
+    table = SnapshotTable(f"{work}/t")
+    jobs.upsert_store_from_topic(stream("feed"), table, f"{work}/c1").awaitTermination()
+    jobs.upsert_store_from_files(stream("lines"), table, f"{work}/c2").awaitTermination()
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [("t", 21.5), ("u", 1.0), ("v", 5.5), ("w", 6.5)]
+    readings, bad = AppendTable(f"{work}/r"), AppendTable(f"{work}/bad")
+    jobs.ingest_topic(stream("feed"), readings, bad, f"{work}/c3").awaitTermination()
+    assert [r.event_time is None for r in readings.read(spark).orderBy("kafka_partition", "kafka_offset").collect()] == [False, True, False]
+
+
 def test_read_order_is_used_for_file_upserts(spark, data_root):
     folder = os.path.join(data_root, "odd")
     lines = file_readings(tables.read_table(spark, folder, tables.SENSOR_FILES))
@@ -255,7 +289,7 @@ def test_socket_window_streams_equal_batch(spark, data_root, work):
     from sensorflow.plans import socket as socket_plans
 
     folder = os.path.join(data_root, "sf0.001")
-    socket = tables.read_table(spark, folder, tables.SOCKET_LINES, spread=False)
+    socket = tables.read_table(spark, folder, tables.SOCKET_LINES)
     root = f"{work}/socket"
     end = _stage_socket_files(spark, socket, root)
     for feed_name in ("letters", "probes"):
