@@ -72,27 +72,24 @@ def parse_file_lines(files: DataFrame) -> DataFrame:
     """Every file line with ``valid``, the cleaned ``line`` and, when valid, the fields.
 
     File timestamps are epoch seconds: ``timestamp`` keeps them as written
-    and ``ts_ms`` is the same instant in milliseconds.
+    and ``ts_ms`` is the same instant in milliseconds, null if that is too large.
     """
     cleaned = files.withColumn("line", clean_file_line("line"))
     parsed = with_reading_columns(cleaned, "line", ts_name="timestamp")
     return parsed.withColumn("ts_ms", F.try_multiply(F.col("timestamp"), F.lit(1000)))
 
 
-def file_readings(files: DataFrame, distinct: bool = True) -> DataFrame:
+def file_readings(files: DataFrame) -> DataFrame:
     """Valid readings of the reading files, one per distinct stored row.
 
-    A file loaded twice stores its rows twice; those copies count once.
-    Rows are hash-partitioned by ``path`` before the de-duplication, so a
-    later operator keyed by ``(id, path)`` finds them already clustered and
-    does not shuffle again. One file is a bounded unit of work.
+    A file loaded twice stores its rows twice; those copies count once. They
+    are removed as plain texts, before parsing, so a filter on parsed fields
+    still reaches the stored rows before they are shuffled.
     """
-    parsed = parse_file_lines(files).where(F.col("valid")).drop("valid")
+    lines = files.withColumn("line", clean_file_line("line")).dropDuplicates(["path", "line_no", "line"])
+    parsed = with_reading_columns(lines, "line", ts_name="timestamp").where(F.col("valid"))
     parsed = parsed.select(*files.columns, _present("id"), _present("timestamp"), _present("temperature"))
-    parsed = parsed.withColumn("ts_ms", F.try_multiply(F.col("timestamp"), F.lit(1000)))
-    if distinct:
-        parsed = parsed.repartition("path").dropDuplicates(["path", "line_no", "line"])
-    return parsed
+    return parsed.withColumn("ts_ms", F.try_multiply(F.col("timestamp"), F.lit(1000)))
 
 
 def invalid_file_lines(files: DataFrame) -> DataFrame:

@@ -16,8 +16,10 @@ sequence block). The work is then done in three steps:
    bucket what came before or after it; joined back on ``(key, bucket)``
    and combined with the local value.
 
-The summary table has one row per non-empty ``(key, bucket)`` and is much
-smaller than the input. Adaptive execution decides at run time whether to
+Only keys that hold a large share of all rows need more than one bucket:
+:func:`hot_key_slices` and :func:`hot_key_buckets` measure which those are and
+leave every other key whole. The summary table then has one row per key and a
+few more per hot key. Adaptive execution decides at run time whether to
 broadcast it for the join back, based on its measured size; otherwise the
 join is a sort-merge join whose large side is already partitioned by the
 join keys and is not shuffled again.
@@ -31,7 +33,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 KINDS = ("row_number", "prior_max", "running_max", "prior_min", "running_min",
@@ -213,6 +215,42 @@ def slices(value: Column, width: int) -> Column:
     return F.coalesce(F.floor(value / F.lit(width)).cast("long"), F.lit(0).cast("long"))
 
 
+def _hot_keys(df: DataFrame, key: str, rows_per_bucket: int | None, *more: Column) -> tuple[list, int, int, Row]:
+    """Keys with more rows than a task should hold, that number, rows of the largest key, and further aggregates.
+
+    One aggregate pass with a frequent-items sketch. By default a task should hold a quarter of one
+    core's rows, so there are at most four such keys per core, however large the input.
+    """
+    most = 4 * df.sparkSession.sparkContext.defaultParallelism
+    top = F.expr(f"approx_top_k(`{key}`, {most}, {max(1024, 8 * most)})")
+    row = df.agg(F.count(F.lit(1)).alias("n"), top.alias("top"), *more).first()
+    limit = rows_per_bucket or max(MIN_ROWS_PER_BUCKET, row["n"] // most)
+    hot = [x["item"] for x in row["top"] if x["count"] > limit]
+    return hot, limit, max((x["count"] for x in row["top"]), default=0), row
+
+
+def hot_key_slices(df: DataFrame, key: str, value: Column, rows_per_bucket: int | None = None) -> Column:
+    """Bucket column for a scan per ``key`` in the order of ``value``, a whole number.
+
+    A key that holds a large share of the rows is cut into equal slices of ``value``, of at most about
+    a million rows; each other key is one bucket. The sketch may miss or add a key near the limit,
+    which changes how the work is split and never the result.
+    """
+    hot, limit, largest, row = _hot_keys(df, key, rows_per_bucket,
+                                         F.percentile_approx(value, [0.001, 0.999], 1000).alias("q"))
+    if not hot:
+        return F.lit(0).cast("long")
+    lo, hi = (int(x) for x in row["q"])
+    width = math.ceil((hi - lo + 1) / math.ceil(largest / min(limit, MAX_ROWS_PER_BUCKET)))
+    return F.when(F.col(key).isin(hot), slices(value, width)).otherwise(F.lit(0).cast("long"))
+
+
+def hot_key_buckets(df: DataFrame, key: str, part: Column, rows_per_bucket: int | None = None) -> Column:
+    """Bucket column that divides the keys holding a large share of the rows by ``part``, a text, and no others."""
+    hot = _hot_keys(df, key, rows_per_bucket)[0]
+    return F.when(F.col(key).isin(hot), part).otherwise(F.lit("")) if hot else F.lit("")
+
+
 def keyed_row_number(df: DataFrame, keys, order, bucket: Column, name: str = "row_no") -> DataFrame:
     """1-based position of each row in its key's order."""
     return ordered_scan(df, keys, order, bucket, [Scan(name, "row_number")])

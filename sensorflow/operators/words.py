@@ -2,8 +2,8 @@
 
 Totals are one hash aggregation with map-side combining, so a very common
 word costs one partial row per task. Running counts need each word's
-occurrences in file order; they use the bucketed row number with the file
-path as bucket, so a common word is numbered file by file in parallel.
+occurrences in file order; a word with a large share of all tokens is numbered
+file by file in parallel.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.functions.text import tokens
-from sensorflow.operators.scan import keyed_row_number
+from sensorflow.operators.scan import hot_key_buckets, keyed_row_number
 
 TOKEN_ORDER = ("path", "line_no", "pos")
 
@@ -27,9 +27,10 @@ def word_count(toks: DataFrame) -> DataFrame:
     return toks.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def running_word_count(toks: DataFrame, bucket: str = "path") -> DataFrame:
+def running_word_count(toks: DataFrame) -> DataFrame:
     """Each token with ``running_count``: occurrences of that word so far in file order."""
-    numbered = keyed_row_number(toks, ["word"], list(TOKEN_ORDER), F.col(bucket), name="running_count")
+    bucket = hot_key_buckets(toks, "word", F.col("path"))
+    numbered = keyed_row_number(toks, ["word"], list(TOKEN_ORDER), bucket, name="running_count")
     return numbered.select("path", "line_no", "pos", "word", F.col("running_count").cast("long"))
 
 

@@ -6,14 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators.readings import feed_readings, file_readings
-from sensorflow.operators.scan import slice_width, slices
+from sensorflow.operators.scan import hot_key_slices, slice_width, slices
 from sensorflow.sources import tables
 
-# Rows of all keys per scan bucket (also caps one hot key's rows per task);
-# None sizes buckets from the row count and the cluster's parallelism.
-ROWS_PER_BUCKET = None
-
-
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_table(spark, tables_dir, tables.SENSOR_FEED)
 
@@ -48,22 +43,17 @@ def file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_readings(files(spark, tables_dir))
 
 
-def arrival_micros_width(raw_feed: DataFrame, rows_per_bucket: int | None = ROWS_PER_BUCKET) -> int:
-    """Arrival-time slice width in microseconds, sized from the stored arrival column only."""
-    return slice_width(raw_feed, F.unix_micros("arrival_ts"), rows_per_bucket)
-
+def arrival_slices(raw_feed: DataFrame) -> Column:
+    """Bucket for a scan of the whole feed in arrival order: equal slices of arrival time."""
+    arrival = F.unix_micros(F.col("arrival_ts"))
+    return slices(arrival, slice_width(raw_feed, arrival))
 
-def arrival_bucket(raw_feed: DataFrame, rows_per_bucket: int | None = ROWS_PER_BUCKET) -> Column:
-    """Scan bucket for arrival order: equal slices of arrival time."""
-    return slices(F.unix_micros(F.col("arrival_ts")), arrival_micros_width(raw_feed, rows_per_bucket))
 
+def arrival_bucket(readings: DataFrame) -> Column:
+    """Bucket for a scan per sensor in arrival order: slices of arrival time for hot sensors."""
+    return hot_key_slices(readings, "id", F.unix_micros(F.col("arrival_ts")))
 
-def event_bucket(raw_feed: DataFrame, rows_per_bucket: int | None = ROWS_PER_BUCKET) -> Column:
-    """Scan bucket for event-time order: slices of ``ts_ms`` as wide as the arrival slices.
 
-    Event and arrival times cover the same span, so the width measured on
-    the cheap stored arrival column serves both; stray event times only
-    land in their own slices.
-    """
-    width_ms = max(1, arrival_micros_width(raw_feed, rows_per_bucket) // 1000)
-    return slices(F.col("ts_ms"), width_ms)
+def event_bucket(readings: DataFrame) -> Column:
+    """Bucket for a scan per sensor in event-time order: slices of ``ts_ms`` for hot sensors."""
+    return hot_key_slices(readings, "id", F.col("ts_ms"))

@@ -152,8 +152,8 @@ def processing_time_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _numbered_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = common.feed(spark, tables_dir)
-    return keyed_row_number(feed_readings(raw), ["id"], list(ARRIVAL_ORDER), common.arrival_bucket(raw))
+    readings = common.readings(spark, tables_dir)
+    return keyed_row_number(readings, ["id"], list(ARRIVAL_ORDER), common.arrival_bucket(readings))
 
 
 def count_window_tumbling_min(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,8 +168,8 @@ def count_window_sliding_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = INTERVAL_MS) -> DataFrame:
     """Per sensor, event-time sessions split by silences longer than ``gap_ms``."""
-    raw = common.feed(spark, tables_dir)
-    out = windows.sessions(feed_readings(raw), gap_ms, common.event_bucket(raw),
+    readings = common.readings(spark, tables_dir)
+    out = windows.sessions(readings, gap_ms, common.event_bucket(readings),
                            [F.count(F.lit(1)).alias("readings"), F.min("temperature").alias("min_temperature"),
                             F.max("temperature").alias("max_temperature")],
                            tiebreak=ARRIVAL_ORDER)
@@ -183,7 +183,7 @@ def feed_sliding_hourly_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _with_prior_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = common.feed(spark, tables_dir)
-    return watermarks.with_prior_max(feed_readings(raw), list(ARRIVAL_ORDER), common.arrival_bucket(raw),
+    return watermarks.with_prior_max(feed_readings(raw), list(ARRIVAL_ORDER), common.arrival_slices(raw),
                                      {"prior_max": F.col("ts_ms")})
 
 
@@ -220,8 +220,8 @@ def late_readings_by_sensor(spark: SparkSession, tables_dir: str,
 
 def rising_alert_job(spark: SparkSession, tables_dir: str, interval_ms: int = INTERVAL_MS) -> DataFrame:
     """Per sensor, an alert ``interval_ms`` after a rise unless it falls by then."""
-    raw = common.feed(spark, tables_dir)
-    return alerts.rising_alerts(feed_readings(raw), common.event_bucket(raw), interval_ms)
+    readings = common.readings(spark, tables_dir)
+    return alerts.rising_alerts(readings, common.event_bucket(readings), interval_ms)
 
 
 def alert_rising_timers(spark: SparkSession, tables_dir: str, interval_ms: int = INTERVAL_MS) -> DataFrame:
@@ -231,20 +231,20 @@ def alert_rising_timers(spark: SparkSession, tables_dir: str, interval_ms: int =
 
 def silence_alert_job(spark: SparkSession, tables_dir: str, interval_ms: int = INTERVAL_MS) -> DataFrame:
     """Per sensor, alerts every ``interval_ms`` of event-time silence, with the last reading."""
-    raw = common.feed(spark, tables_dir)
-    return alerts.silence_alerts(feed_readings(raw), common.event_bucket(raw), interval_ms)
+    readings = common.readings(spark, tables_dir)
+    return alerts.silence_alerts(readings, common.event_bucket(readings), interval_ms)
 
 
 def silence_alert_once(spark: SparkSession, tables_dir: str, interval_ms: int = INTERVAL_MS) -> DataFrame:
     """Per sensor, one alert per silence longer than ``interval_ms``."""
-    raw = common.feed(spark, tables_dir)
-    return alerts.silence_alerts(feed_readings(raw), common.event_bucket(raw), interval_ms, repeat=False)
+    readings = common.readings(spark, tables_dir)
+    return alerts.silence_alerts(readings, common.event_bucket(readings), interval_ms, repeat=False)
 
 
 def sensor_silence_gaps(spark: SparkSession, tables_dir: str, interval_ms: int = INTERVAL_MS) -> DataFrame:
     """Per sensor, every gap between consecutive distinct times longer than ``interval_ms``."""
-    raw = common.feed(spark, tables_dir)
-    return alerts.silence_gaps(feed_readings(raw), common.event_bucket(raw), interval_ms)
+    readings = common.readings(spark, tables_dir)
+    return alerts.silence_gaps(readings, common.event_bucket(readings), interval_ms)
 
 
 def alert_counts_daily(spark: SparkSession, tables_dir: str, interval_ms: int = INTERVAL_MS) -> DataFrame:
@@ -252,10 +252,9 @@ def alert_counts_daily(spark: SparkSession, tables_dir: str, interval_ms: int =
 
     Both alert kinds come from one pass of neighbour scans over the readings.
     """
-    raw = common.feed(spark, tables_dir)
-    r = feed_readings(raw)
+    r = common.readings(spark, tables_dir)
     horizon = alerts.highest_time(r)
-    near = alerts.with_neighbours(r, common.event_bucket(raw))
+    near = alerts.with_neighbours(r, common.event_bucket(r))
     rising = alerts.rising_from(near, horizon, interval_ms).select(
         "id", "alert_ms", F.lit(1).alias("_r"), F.lit(0).alias("_s"))
     silent = alerts.silence_from(near, horizon, interval_ms).select(

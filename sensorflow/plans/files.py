@@ -3,8 +3,8 @@
 File lines lose one trailing carriage return and a leading byte-order mark;
 timestamps are epoch seconds (``ts_ms`` is 1000 times that). A file loaded
 twice stores its rows twice and they count once. Read order is
-``(path, line_no, line)``; order-dependent jobs scan per sensor with the
-file path as bucket, so a hot sensor is worked on file by file in parallel.
+``(path, line_no, line)``; order-dependent jobs scan per sensor, and a sensor
+with a large share of all lines is worked on file by file in parallel.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sensorflow.functions.render import double_text
 from sensorflow.operators import routing, store
 from sensorflow.operators.readings import READ_ORDER, feed_readings
-from sensorflow.operators.scan import Scan, ordered_scan
+from sensorflow.operators.scan import Scan, hot_key_buckets, ordered_scan
 from sensorflow.plans import common
 
 
@@ -37,7 +37,8 @@ def running_min_by(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per line, the coldest record so far of its sensor in read order; earliest wins ties."""
     lines = _clean_lines(spark, tables_dir)
     coldest = F.struct(F.col("temperature"), *[F.col(c) for c in READ_ORDER], F.col("timestamp"))
-    scanned = ordered_scan(lines, ["id"], list(READ_ORDER), "path", [Scan("_min", "running_min", coldest)])
+    scanned = ordered_scan(lines, ["id"], list(READ_ORDER), hot_key_buckets(lines, "id", F.col("path")),
+                           [Scan("_min", "running_min", coldest)])
     return scanned.select("path", "line_no", "id", F.col("_min.timestamp").alias("min_timestamp"),
                           F.col("_min.temperature").alias("min_temperature"))
 
@@ -45,7 +46,7 @@ def running_min_by(spark: SparkSession, tables_dir: str) -> DataFrame:
 def running_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per line, the running reduce of its sensor: minimum so far and own timestamp + 1 after the first."""
     lines = _clean_lines(spark, tables_dir)
-    scanned = ordered_scan(lines, ["id"], list(READ_ORDER), "path", [
+    scanned = ordered_scan(lines, ["id"], list(READ_ORDER), hot_key_buckets(lines, "id", F.col("path")), [
         Scan("_min_t", "running_min", F.col("temperature")), Scan("_n", "row_number")])
     ts = F.col("timestamp") + F.when(F.col("_n") > 1, F.lit(1)).otherwise(F.lit(0))
     return scanned.select("path", "line_no", "id", ts.cast("long").alias("timestamp"),

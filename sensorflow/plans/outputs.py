@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators import routing, windows
 from sensorflow.operators.readings import READ_ORDER, file_readings, parse_file_lines, parse_feed
-from sensorflow.operators.scan import Scan, keyed_row_number, ordered_scan
+from sensorflow.operators.scan import Scan, hot_key_buckets, keyed_row_number, ordered_scan
 from sensorflow.operators.words import word_count, word_tokens
 from sensorflow.sinks.tables import VersionedTable
 
@@ -55,7 +55,7 @@ def reading_transform_job(files: DataFrame, out: str, threshold: float = 30.0, p
     _write(low, f"{out}/low")
     _write(routing.connect_co_map(high, low), f"{out}/union")
     coldest = F.struct(F.col("temperature"), *[F.col(c) for c in READ_ORDER], F.col("timestamp"))
-    scanned = ordered_scan(lines, ["id"], list(READ_ORDER), "path", [
+    scanned = ordered_scan(lines, ["id"], list(READ_ORDER), hot_key_buckets(lines, "id", F.col("path")), [
         Scan("_min", "running_min", coldest), Scan("_min_t", "running_min", F.col("temperature")),
         Scan("_n", "row_number")])
     _write(scanned.select("path", "line_no", "id", F.col("_min.timestamp").alias("min_timestamp"),

@@ -4,7 +4,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sensorflow.operators.scan import Scan, keyed_row_number, ordered_scan, slice_width, slices
+from sensorflow.operators.scan import (
+    Scan, hot_key_buckets, hot_key_slices, keyed_row_number, ordered_scan, slice_width, slices,
+)
 
 ROWS = st.lists(st.tuples(st.sampled_from(["a", "b", "hot"]), st.integers(0, 40), st.integers(-5, 5)),
                 min_size=1, max_size=60)
@@ -106,3 +108,18 @@ def test_session_starts_match_brute_force(spark, rows, width, gap):
                 start = t
             want[seq] = start
     assert got == want
+
+
+def test_only_hot_keys_are_sliced(spark):
+    rows = [("hot", i, f"f{i // 50}") for i in range(500)] + [(f"k{i % 40}", i, f"f{i // 50}") for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, t long, path string")
+    for bucket, least in ((hot_key_slices(df, "k", F.col("t"), 100), 5), (hot_key_buckets(df, "k", F.col("path"), 100), 10)):
+        buckets = {r["k"]: r["n"] for r in df.groupBy("k").agg(F.countDistinct(bucket).alias("n")).collect()}
+        assert buckets.pop("hot") >= least and set(buckets.values()) == {1}
+        numbered = keyed_row_number(df, ["k"], ["t"], bucket).where("k = 'hot'").collect()
+        assert all(r["row_no"] == r["t"] + 1 for r in numbered)
+
+
+def test_hot_keys_of_an_empty_table(spark):
+    df = spark.createDataFrame([], "k string, t long")
+    assert keyed_row_number(df, ["k"], ["t"], hot_key_slices(df, "k", F.col("t"))).count() == 0
