@@ -11,10 +11,10 @@ have not fired yet.
   the previous and the next falling reading, computed with bucketed scans.
 * :func:`rising_timer_alerts` - the rule as a timer program: each rise sets a
   timer, a fall cancels only the newest remembered timer, any firing forgets
-  it. That is a true sequential fold; it runs per partition over rows
-  sorted by id and time, streaming through Arrow batches with a small
-  per-id state (last temperature, pending timers), so no id is ever held
-  in memory whole.
+  it. That is a true sequential fold, but a pause longer than the interval
+  lets every timer fire, so each id is folded from pause to pause, on its own
+  task if need be. Rows stream through Arrow batches with a small state (last
+  temperature, pending timers).
 * :func:`silence_alerts` - after a reading at ``t`` with next time ``n``,
   alerts at ``t + k * interval`` while before ``n`` and the horizon.
 """
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators.readings import ARRIVAL_ORDER
 from sensorflow.operators.scan import Scan, ordered_scan
+from sensorflow.operators.windows import session_starts
 
 DEFAULT_INTERVAL_MS = 120_000
 EVENT_ORDER = ("ts_ms", *ARRIVAL_ORDER)
@@ -121,8 +122,11 @@ def rising_alerts(readings: DataFrame, bucket: Column, interval_ms: int = DEFAUL
     return rising_from(with_neighbours(readings, bucket, order), horizon, interval_ms)
 
 
+_FOLDED = ("id", "session_start", "previous_value", "ts_ms", "temperature")
+
+
 def _timer_fold(interval_ms: int, horizon: int):
-    """Per-partition fold over rows sorted by (id, time, arrival)."""
+    """Per-partition fold over rows sorted by (id, stretch, time, arrival); a stretch lies between two pauses."""
 
     def run(batches):
         cur = None
@@ -140,16 +144,16 @@ def _timer_fold(interval_ms: int, horizon: int):
                 if t in pending:
                     pending.discard(t)
                     if t < horizon:
-                        out_ids.append(cur)
+                        out_ids.append(cur[0])
                         out_ms.append(t)
                         remembered = None
 
         for pdf in batches:
-            for rid, ts, temp in zip(pdf["id"].tolist(), pdf["ts_ms"].tolist(), pdf["temperature"].tolist()):
-                if rid != cur:
+            for *key, before, ts, temp in zip(*[pdf[c].tolist() for c in _FOLDED], strict=True):
+                if key != cur:
                     if cur is not None:
                         fire_before(horizon)
-                    cur, last, remembered = rid, 0.0, None
+                    cur, last, remembered = key, before, None
                     pending.clear()
                     heap.clear()
                 fire_before(ts)
@@ -175,22 +179,24 @@ def _timer_fold(interval_ms: int, horizon: int):
     return run
 
 
-def rising_timer_alerts(readings: DataFrame, interval_ms: int = DEFAULT_INTERVAL_MS,
-                        horizon: int | None = None, order=EVENT_ORDER,
-                        partitions: int | None = None) -> DataFrame:
+def rising_timer_alerts(readings: DataFrame, interval_ms: int = DEFAULT_INTERVAL_MS, horizon: int | None = None,
+                        order=EVENT_ORDER, bucket: Column | None = None) -> DataFrame:
     """``(id, alert_ms)`` for every timer firing of the timer program (see module doc).
 
     State starts at temperature 0.0 with no remembered timer, so a first
     reading above zero is a rise. ``horizon`` defaults to the highest time,
-    fetched as one scalar.
+    fetched as one scalar. An id that never pauses for longer than the
+    interval is folded by one task, in constant memory. ``bucket`` splits the
+    search for pauses, as in the other alert rules.
     """
     if horizon is None:
         horizon = readings.agg(F.max("ts_ms")).first()[0]
     if horizon is None:
         horizon = 0
-    cols = readings.select("id", "ts_ms", "temperature", *[c for c in order if c != "ts_ms"])
-    clustered = cols.repartition(partitions, "id") if partitions else cols.repartition("id")
-    ordered = clustered.sortWithinPartitions("id", *order)
+    stretches = session_starts(readings.select("id", "temperature", *order), interval_ms, F.lit(0) if bucket is None else bucket,
+                               tiebreak=[c for c in order if c != "ts_ms"], previous="temperature")
+    ordered = (stretches.withColumn("previous_value", F.coalesce("previous_value", F.lit(0.0)))
+               .repartition("id", "session_start").sortWithinPartitions("id", "session_start", *order).select(*_FOLDED))
     return ordered.mapInPandas(_timer_fold(int(interval_ms), int(horizon)), "id string, alert_ms long")
 
 

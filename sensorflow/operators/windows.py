@@ -121,9 +121,11 @@ def count_window_sliding_sum(numbered: DataFrame, size: int = 10, slide: int = 2
 
 
 def session_starts(df: DataFrame, gap_ms: int, bucket: Column, key: str = "id", ts_col: str = "ts_ms",
-                   tiebreak=()) -> DataFrame:
+                   tiebreak=(), previous: str | None = None) -> DataFrame:
     """Add ``session_start``: rows of a key at most ``gap_ms`` apart chain into one session.
 
+    With ``previous``, also add ``previous_value``: that column's value in the key's row before, null if none.
+
     Exactly ``gap_ms`` apart still joins. One bucketed pass: inside each
     ``(key, bucket)`` a row opens a session when it is more than the gap
     after the previous row, and its session starts at the latest opening so
@@ -135,12 +137,15 @@ def session_starts(df: DataFrame, gap_ms: int, bucket: Column, key: str = "id",
     part = [key, "_ss_bucket"]
     ts = F.col(ts_col)
     staged = df.withColumn("_ss_bucket", bucket)
+    value = F.lit(None) if previous is None else F.col(previous)
     w = Window.partitionBy(*part).orderBy(*order)
     local = (staged
              .withColumn("_ss_rn", F.row_number().over(w))
+             .withColumn("_ss_previous", F.lag(value).over(w))
              .withColumn("_ss_open", F.when((F.col("_ss_rn") > 1) & (ts - F.lag(ts_col).over(w) > gap_ms), ts))
              .withColumn("_ss_local", F.max("_ss_open").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    summary = staged.groupBy(*part).agg(F.min(ts_col).alias("_s_first"), F.max(ts_col).alias("_s_last"))
+    summary = staged.groupBy(*part).agg(F.min(ts_col).alias("_s_first"), F.max(ts_col).alias("_s_last"),
+                                        F.max_by(value, F.struct(*order)).alias("_s_value"))
     opens = local.groupBy(*part).agg(F.max("_ss_open").alias("_s_open"))
     cw = Window.partitionBy(key).orderBy("_ss_bucket")
     prev_last = F.lag("_s_last").over(cw)
@@ -149,13 +154,14 @@ def session_starts(df: DataFrame, gap_ms: int, bucket: Column, key: str = "id",
              .withColumn("_c_first_open", first_open)
              .withColumn("_c_bucket_open", F.greatest("_s_open", F.when(F.col("_c_first_open"), F.col("_s_first"))))
              .withColumn("_c_before", F.max("_c_bucket_open").over(cw.rowsBetween(Window.unboundedPreceding, -1)))
-             .select(*part, "_s_first", "_c_first_open", "_c_before"))
+             .withColumn("_c_value", F.lag("_s_value").over(cw))
+             .select(*part, "_s_first", "_c_first_open", "_c_before", "_c_value"))
     start = (F.when(F.col("_ss_local").isNotNull(), F.col("_ss_local"))
              .when(F.col("_c_first_open"), F.col("_s_first"))
              .otherwise(F.col("_c_before")))
     joined = local.join(carry, part)
-    return joined.withColumn("session_start", start).drop(
-        "_ss_bucket", "_ss_rn", "_ss_open", "_ss_local", "_s_first", "_c_first_open", "_c_before")
+    before = F.when(F.col("_ss_rn") == 1, F.col("_c_value")).otherwise(F.col("_ss_previous")).alias("previous_value")
+    return joined.select(*df.columns, start.alias("session_start"), *([] if previous is None else [before]))
 
 
 def sessions(df: DataFrame, gap_ms: int, bucket: Column, aggs, key: str = "id", ts_col: str = "ts_ms",

@@ -226,7 +226,8 @@ def rising_alert_job(spark: SparkSession, tables_dir: str, interval_ms: int = IN
 
 def alert_rising_timers(spark: SparkSession, tables_dir: str, interval_ms: int = INTERVAL_MS) -> DataFrame:
     """The rising-temperature timer program as written (see :func:`alerts.rising_timer_alerts`)."""
-    return alerts.rising_timer_alerts(common.readings(spark, tables_dir), interval_ms)
+    readings = common.readings(spark, tables_dir)
+    return alerts.rising_timer_alerts(readings, interval_ms, bucket=common.event_bucket(readings))
 
 
 def silence_alert_job(spark: SparkSession, tables_dir: str, interval_ms: int = INTERVAL_MS) -> DataFrame:

@@ -1,6 +1,7 @@
 """Watermark policies, late-data drops, alerts and upserts on small boundary cases."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -64,6 +65,37 @@ def test_rising_alerts_intent_and_timer_program(spark):
         assert sorted(r["alert_ms"] for r in got.collect()) == timers
 
 
+def test_timer_program_across_a_pause(spark):
+    # 20 is a rise from 10 although a pause lies between them; 5 is a fall, so nothing is due after it.
+    df = _readings(spark, [(0, 10), (500, 20), (1000, 5), (1050, 6), (1150, 4), (1300, 4)])
+    for width in (70, 5000):
+        got = alerts.rising_timer_alerts(df, 100, horizon=2000, bucket=slices(F.col("ts_ms"), width))
+        assert sorted(r["alert_ms"] for r in got.collect()) == [100, 600]
+
+
+def test_timer_program_equals_a_single_fold(spark):
+    rng = random.Random(3)
+    pairs, at = [], 0
+    for _ in range(300):
+        at += rng.choice([0, 10, 40, 100, 101, 250])
+        pairs.append((at, rng.randint(-3, 3)))
+    last, remembered, timers, fired = 0, None, set(), []
+    for ts, value in [*pairs, (at, None)]:
+        for due in sorted(t for t in timers if t < ts):
+            timers.remove(due)
+            fired.append(due)
+            remembered = None
+        if value is not None and value < last:
+            timers.discard(remembered)
+            remembered = None
+        elif value is not None and value > last:
+            remembered = ts + 100
+            timers.add(remembered)
+        last = value
+    got = alerts.rising_timer_alerts(_readings(spark, pairs), 100, bucket=slices(F.col("ts_ms"), 700))
+    assert sorted(r["alert_ms"] for r in got.collect()) == fired
+
+
 def test_silence_alerts_repeat_and_once(spark):
     df = _readings(spark, [(0, 1), (100, 1), (350, 1)])
     h = F.lit(600).cast("long")
