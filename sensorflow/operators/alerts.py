@@ -22,6 +22,7 @@ have not fired yet.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -224,3 +225,48 @@ def silence_gaps(readings: DataFrame, bucket: Column, interval_ms: int = DEFAULT
     return (with_next.where(F.col("_next") - F.col("ts_ms") > interval_ms)
             .select("id", F.col("ts_ms").alias("gap_start_ms"), F.col("_next").alias("gap_end_ms"),
                     (F.col("_next") - F.col("ts_ms")).alias("gap_ms")))
+
+
+def rising_episodes(readings: DataFrame, bucket: Column, interval_ms: int = DEFAULT_INTERVAL_MS, order=EVENT_ORDER) -> DataFrame:
+    """Per id, each stretch without a fall that lasts at least the interval and ends warmer than it began.
+
+    Equal temperatures and silences do not end a stretch. Returns ``start_ms``, ``end_ms``, the temperatures
+    of the first and last reading, and the number of readings.
+    """
+    at, temperature = F.struct(*order), F.col("temperature")
+    staged = readings.select("id", "temperature", *order).withColumn("_bucket", bucket)
+    before = ordered_scan(staged, ["id"], order, "_bucket", [Scan("_before", "lag", temperature)])
+    begins = F.when(F.col("_before").isNull() | (temperature < F.col("_before")), at)
+    pieces = ordered_scan(before, ["id"], order, "_bucket", [Scan("_begin", "running_max", begins)])
+    found = pieces.groupBy("id", "_begin").agg(
+        F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"),
+        F.min_by("temperature", at).alias("start_temperature"), F.max_by("temperature", at).alias("end_temperature"),
+        F.count(F.lit(1)).alias("readings"))
+    lasts = F.coalesce(F.try_subtract("end_ms", "start_ms") >= interval_ms, F.lit(True))  # null: too long for a number
+    return found.where(lasts & (F.col("end_temperature") > F.col("start_temperature"))).drop("_begin")
+
+
+def delivery_gaps(readings: DataFrame, slices_by: Callable[[DataFrame, Column], Column],
+                  interval_ms: int = DEFAULT_INTERVAL_MS) -> DataFrame:
+    """Per id, each pause in arrivals longer than the interval, and the readings taken in it that came late.
+
+    A reading is late when it arrived more than the interval after its time. ``slices_by(frame, time)`` gives
+    the bucket column for scans per id in the order of a time. No id's readings are joined with its gaps: both
+    are put in one order, where each reading finds the latest gap that began before it.
+    """
+    timed = readings.select("id", F.unix_micros("arrival_ts").alias("at"), F.try_multiply("ts_ms", F.lit(1000)).alias("taken"))
+    arrivals = timed.select("id", "at").distinct()
+    following = ordered_scan(arrivals, ["id"], ["at"], slices_by(arrivals, F.col("at")), [Scan("until", "lead", F.col("at"))])
+    gaps = following.where(F.col("until") - F.col("at") > interval_ms * 1000)
+    late = timed.where(F.col("taken") < F.col("at") - interval_ms * 1000)
+    events = gaps.select("id", "at", "until").unionByName(
+        late.select("id", F.col("taken").alias("at"), F.lit(None).cast("long").alias("until")))
+    is_gap = F.col("until").isNotNull()
+    # A gap comes before the readings taken at its very start.
+    order = [F.col("at"), F.col("until").isNull()]
+    latest = ordered_scan(events, ["id"], order, slices_by(events, F.col("at")),
+                          [Scan("gap", "running_max", F.when(is_gap, F.struct("at", "until")))])
+    return (latest.where(F.col("gap").isNotNull()).groupBy("id", "gap")
+            .agg(F.count_if(~is_gap & (F.col("at") < F.col("gap.until"))).alias("delayed_readings"))
+            .select("id", F.timestamp_micros("gap.at").alias("gap_start"), F.timestamp_micros("gap.until").alias("gap_end"),
+                    "delayed_readings"))

@@ -47,6 +47,22 @@ def consumer_lag(feed: DataFrame, commits: DataFrame) -> DataFrame:
                          F.when(ok, F.col("end_offset") - F.col("committed_offset")).alias("lag"))
 
 
+def restart_losses(feed: DataFrame, commits: DataFrame) -> DataFrame:
+    """Each consumer group and partition where a restart would skip every stored message, and why.
+
+    A group whose latest commit is missing or outside the stored range restarts at the partition's end.
+    ``removed_offsets`` counts the offsets after its commit that are no longer stored.
+    """
+    stored = feed.groupBy("kafka_partition").agg(F.count(F.lit(1)).alias("skipped_messages"))
+    lag = consumer_lag(feed, commits).where(F.col("lag").isNull())
+    commit, earliest = F.col("committed_offset"), F.col("earliest_offset")
+    reason = F.when(commit.isNull(), "never committed").when(commit < earliest, "removed").otherwise("beyond end")
+    removed = F.when(commit < earliest, earliest - commit).otherwise(F.lit(0)).cast("long")
+    return lag.join(stored, "kafka_partition").select(
+        "group_id", "kafka_partition", reason.alias("reason"), "committed_offset", removed.alias("removed_offsets"),
+        "skipped_messages")
+
+
 def resume_positions(feed: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """Per partition, the offset a restarted consumer ``group`` starts from.
 

@@ -121,3 +121,11 @@ def invalid_socket_lines(socket: DataFrame, feed_name: str, with_columns=with_ti
     """Lines of one socket feed that the parser ``with_columns`` rejects, as stored."""
     lines = socket.where(F.col("feed") == feed_name)
     return with_columns(lines).where(~F.col("valid")).select(*socket.columns)
+
+
+def account_for_lines(files: DataFrame) -> DataFrame:
+    """Each distinct stored file row with ``copies`` and its ``fate``: ``blank``, ``valid`` or ``rejected``."""
+    rows = files.groupBy("path", "line_no", "line").agg(F.count(F.lit(1)).alias("copies"))
+    parsed = with_reading_columns(rows.withColumn("_line", clean_file_line("line")), "_line", ts_name="timestamp")
+    fate = F.when(F.col("valid"), "valid").when(F.col("_line").rlike(r"^[ \t\n\x0B\f\r]*\z"), "blank").otherwise("rejected")
+    return parsed.select("path", "line_no", "line", "copies", fate.alias("fate"))

@@ -20,7 +20,7 @@ from sensorflow.functions.parsing import (
 from sensorflow.functions.render import double_text, reading_text
 from sensorflow.operators import aggregates, alerts, offsets, routing, store, watermarks, windows
 from sensorflow.operators.readings import ARRIVAL_ORDER, feed_readings, invalid_feed_messages, parse_feed
-from sensorflow.operators.scan import keyed_row_number
+from sensorflow.operators.scan import hot_key_slices, keyed_row_number
 from sensorflow.plans import common
 
 INTERVAL_MS = 120_000
@@ -248,6 +248,26 @@ def sensor_silence_gaps(spark: SparkSession, tables_dir: str, interval_ms: int =
     return alerts.silence_gaps(readings, common.event_bucket(readings), interval_ms)
 
 
+def rising_episodes(spark: SparkSession, tables_dir: str, interval_ms: int = INTERVAL_MS) -> DataFrame:
+    """Per sensor, every stretch of at least ``interval_ms`` in which the temperature rose and never fell."""
+    readings = common.readings(spark, tables_dir)
+    return alerts.rising_episodes(readings, common.event_bucket(readings), interval_ms)
+
+
+def delivery_outages(spark: SparkSession, tables_dir: str, interval_ms: int = INTERVAL_MS) -> DataFrame:
+    """Per sensor, pauses in arrivals and the readings taken during them that came later.
+
+    A pause with late readings was an outage of delivery; one without was a silent sensor.
+    """
+    by_time = lambda frame, time: hot_key_slices(frame, "id", time)
+    return alerts.delivery_gaps(common.readings(spark, tables_dir), by_time, interval_ms)
+
+
+def restart_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partitions where a restarted consumer group would silently skip all stored messages, and why."""
+    return offsets.restart_losses(common.feed(spark, tables_dir), common.commits(spark, tables_dir))
+
+
 def alert_counts_daily(spark: SparkSession, tables_dir: str, interval_ms: int = INTERVAL_MS) -> DataFrame:
     """Per sensor and UTC day of the alert: rising and silence alert counts.
 

@@ -16,7 +16,8 @@ from sensorflow.functions.render import double_text
 from sensorflow.operators import routing, store
 from sensorflow.operators.readings import READ_ORDER, feed_readings
 from sensorflow.operators.scan import Scan, hot_key_buckets, ordered_scan
-from sensorflow.plans import common
+from sensorflow.plans import common, outputs
+from sensorflow.session import new_work_dir
 
 
 def _clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,3 +91,8 @@ def union_feed_and_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = file_readings_table(spark, tables_dir).select(
         F.lit("file").alias("source"), "id", "ts_ms", "temperature")
     return routing.union_streams(topic, lines)
+
+
+def load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reading file, how many lines were repeated, blank, valid or rejected; rejected ones are set aside."""
+    return outputs.files_load_report(common.files(spark, tables_dir), new_work_dir(spark, "load-report"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.operators import routing, windows
-from sensorflow.operators.readings import READ_ORDER, file_readings, parse_file_lines, parse_feed
+from sensorflow.operators.readings import READ_ORDER, account_for_lines, file_readings, parse_file_lines, parse_feed
 from sensorflow.operators.scan import Scan, hot_key_buckets, keyed_row_number, ordered_scan
 from sensorflow.operators.words import word_count, word_tokens
 from sensorflow.sinks.tables import VersionedTable
@@ -90,3 +90,15 @@ def processing_time_window_job(messages: DataFrame, out: str, bucket, stamp_arri
     _write(windows.count_window_min(numbered, 5), f"{out}/count_min")
     _write(windows.count_window_sliding_sum(numbered, 10, 2), f"{out}/count_sum")
     return read_output(messages.sparkSession, f"{out}/quarantine").count()
+
+
+def files_load_report(files: DataFrame, out: str) -> DataFrame:
+    """Account for every line of the reading files, and write the rejected ones unchanged to ``out/quarantine``.
+
+    Per file: all rows, further copies of a row, and the distinct rows that are blank, valid or rejected.
+    """
+    lines = account_for_lines(files)
+    _write(lines.where("fate = 'rejected'").select("path", "line_no", "line"), f"{out}/quarantine")
+    return lines.groupBy("path").agg(
+        F.sum("copies").alias("total_rows"), F.sum(F.col("copies") - 1).alias("repeated_rows"),
+        *[F.count_if(F.col("fate") == fate).alias(f"{fate}_lines") for fate in ("blank", "valid", "rejected")])

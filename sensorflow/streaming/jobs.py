@@ -23,7 +23,7 @@ from sensorflow.functions.parsing import event_time
 from sensorflow.functions.render import double_text, reading_text
 from sensorflow.operators import routing, windows
 from sensorflow.operators.readings import (
-    ARRIVAL_ORDER, READ_ORDER, invalid_feed_messages, parse_feed, parse_file_lines,
+    ARRIVAL_ORDER, READ_ORDER, invalid_feed_messages, invalid_file_lines, parse_feed, parse_file_lines,
 )
 from sensorflow.operators.words import word_tokens
 from sensorflow.sinks.stores import document_id, index_documents, write_hash
@@ -191,6 +191,14 @@ def hash_store(messages: DataFrame, client_factory: Callable, quarantine: Append
     return Queries(main, side)
 
 
+def quarantine_lines(lines: DataFrame, quarantine: AppendTable, checkpoint: str, available_now: bool = True,
+                     trigger_interval: str = "1 minute") -> StreamingQuery:
+    """Append every file line that is not a valid reading to ``quarantine``: headers, blank and bad lines."""
+    quarantine = quarantine.bound(checkpoint)
+    return _start(invalid_file_lines(lines).writeStream.foreachBatch(lambda b, i: quarantine.write_batch(b, i)), checkpoint,
+                  available_now, trigger_interval)
+
+
 def ingest_files(lines: DataFrame, readings: AppendTable, quarantine: AppendTable, checkpoint: str,
                  available_now: bool = True, trigger_interval: str = "1 minute") -> StreamingQuery:
     """Parse streamed file lines (``path, line_no, line``); append valid readings, quarantine bad lines.
@@ -210,23 +218,27 @@ def ingest_files(lines: DataFrame, readings: AppendTable, quarantine: AppendTabl
     return _start(lines.writeStream.foreachBatch(each), checkpoint, available_now, trigger_interval)
 
 
-def upsert_store_from_files(lines: DataFrame, table: SnapshotTable, checkpoint: str, available_now: bool = True,
-                            trigger_interval: str = "1 minute") -> StreamingQuery:
-    """Upsert the last reading per id in read order into the ``sensor`` table, once per batch."""
+def upsert_store_from_files(lines: DataFrame, table: SnapshotTable, quarantine: AppendTable, checkpoint: str,
+                            available_now: bool = True, trigger_interval: str = "1 minute") -> Queries:
+    """Upsert the last reading per id in read order into the ``sensor`` table, once per batch.
+
+    A second query quarantines the lines that are no readings.
+    """
     valid = parse_file_lines(lines).where("valid")
     latest = _latest_per_id(valid, READ_ORDER, ("temperature",))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         table.upsert_batch(batch, batch_id)
 
-    return _start(latest.writeStream.outputMode("update").foreachBatch(each), checkpoint, available_now,
+    main = _start(latest.writeStream.outputMode("update").foreachBatch(each), checkpoint + "/table", available_now,
                   trigger_interval)
+    return Queries(main, quarantine_lines(lines, quarantine, checkpoint + "/quarantine", available_now, trigger_interval))
 
 
-def index_file_readings(lines: DataFrame, client_factory: Callable, checkpoint: str, index: str = "sensor",
-                        doc_type: str = "_doc", available_now: bool = True,
-                        trigger_interval: str = "1 minute") -> StreamingQuery:
-    """One document per valid file line (``id``, ``ts``, ``temp`` as text), id from path and line."""
+def index_file_readings(lines: DataFrame, client_factory: Callable, quarantine: AppendTable, checkpoint: str,
+                        index: str = "sensor", doc_type: str = "_doc", available_now: bool = True,
+                        trigger_interval: str = "1 minute") -> Queries:
+    """One document per valid file line (``id``, ``ts``, ``temp`` as text), id from path and line; others are quarantined."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
         valid = parse_file_lines(batch).where("valid")
@@ -235,7 +247,8 @@ def index_file_readings(lines: DataFrame, client_factory: Callable, checkpoint:
                             double_text("temperature").alias("temp"))
         index_documents(docs, client_factory, index, doc_type)
 
-    return _start(lines.writeStream.foreachBatch(each), checkpoint, available_now, trigger_interval)
+    main = _start(lines.writeStream.foreachBatch(each), checkpoint + "/index", available_now, trigger_interval)
+    return Queries(main, quarantine_lines(lines, quarantine, checkpoint + "/quarantine", available_now, trigger_interval))
 
 
 def running_word_count(lines: DataFrame, output: AppendTable, checkpoint: str, available_now: bool = True,

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import diff
-from sensorflow.operators.readings import ARRIVAL_ORDER, READ_ORDER, feed_readings, file_readings
+from sensorflow.operators.readings import ARRIVAL_ORDER, READ_ORDER, feed_readings, file_readings, parse_file_lines
 from sensorflow.operators.store import last_values, upsert
 from sensorflow.operators.words import running_word_count, word_tokens
 from sensorflow.sinks.tables import AppendTable, SnapshotTable
@@ -179,7 +179,7 @@ def test_a_stateful_job_restarts_once_after_a_crash_between_write_and_commit(spa
         jobs.upsert_store_from_topic(stream("feed"), Crash(f"{work}/t"), f"{work}/c1").awaitTermination()
     table = SnapshotTable(f"{work}/t")
     jobs.upsert_store_from_topic(stream("feed"), table, f"{work}/c1").awaitTermination()
-    jobs.upsert_store_from_files(stream("lines"), table, f"{work}/c2").awaitTermination()
+    jobs.upsert_store_from_files(stream("lines"), table, AppendTable(f"{work}/bad-lines"), f"{work}/c2").awaitTermination()
     assert sorted(tuple(r) for r in table.read(spark).collect()) == [("t", 21.5), ("u", 1.0), ("v", 5.5), ("w", 6.5)]
     readings, bad = AppendTable(f"{work}/r"), AppendTable(f"{work}/bad")
     jobs.ingest_topic(stream("feed"), readings, bad, f"{work}/c3").awaitTermination()
@@ -351,8 +351,11 @@ def test_search_index_stream_ids_are_stable_on_rerun(spark, data_root, work):
         return FileIndex()
 
     for checkpoint in ("c1", "c2"):
-        jobs.index_file_readings(line_stream(spark, root, root=root), factory, f"{work}/{checkpoint}").awaitTermination()
+        jobs.index_file_readings(line_stream(spark, root, root=root), factory, AppendTable(f"{work}/bad"),
+                                 f"{work}/{checkpoint}").awaitTermination()
     actions = [json.loads(line) for f in os.listdir(docs_dir) for line in open(os.path.join(docs_dir, f))]
+    bad = AppendTable(f"{work}/bad").read(spark)
+    assert bad.count() == 2 * parse_file_lines(files).where("not valid").count() > 0  # two runs
     by_id = {}
     for a in actions:
         assert a["_index"] == "sensor" and a["_type"] == "_doc"
