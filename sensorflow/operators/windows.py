@@ -57,6 +57,21 @@ def minute_stats(readings: DataFrame, size: str = "1 minute", time_col: str = "e
         F.max("temperature").alias("max_temperature"), F.avg("temperature").alias("avg_temperature")])
 
 
+def hourly_as_published(readings: DataFrame, delay_ms: int = 600_000) -> DataFrame:
+    """Per id and hour of ``ts_ms``, count and mean temperature as first published and as corrected by late arrivals.
+
+    An hour is published ``delay_ms`` after its end, from what had arrived
+    before that moment: 0 readings and a null mean if nothing had.
+    """
+    hour = 3_600_000
+    start = F.col("ts_ms") - F.pmod("ts_ms", F.lit(hour))
+    in_time = F.unix_millis("arrival_ts") - F.lit(hour + delay_ms) < F.col("hour_start")
+    early = F.when(in_time, F.col("temperature"))
+    return (readings.withColumn("hour_start", start).groupBy("id", "hour_start")
+            .agg(F.count(early).alias("published_readings"), F.avg(early).alias("published_avg"),
+                 F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("avg_temperature")))
+
+
 def ms_window_starts(ts: Column, size_ms: int, slide_ms: int | None = None) -> Column:
     """Array of the starts of every ``[s, s + size)`` window holding ``ts``; ``s`` a multiple of slide."""
     slide_ms = slide_ms or size_ms
@@ -102,22 +117,21 @@ def count_window_min(numbered: DataFrame, size: int = 5, key: str = "id", n_col:
 
 
 def count_window_sliding_sum(numbered: DataFrame, size: int = 10, slide: int = 2, key: str = "id",
-                             n_col: str = "row_no", value: str = "temperature") -> DataFrame:
+                             n_col: str = "row_no", value: str = "temperature", block: int = 10_000) -> DataFrame:
     """At every ``slide``-th row of a key, the sum of its last ``size`` rows (fewer at the start).
 
-    Each row is sent to the (at most ``ceil(size / slide)``) emitting rows
-    whose range covers it, then summed per ``(key, reading_no)``; a result is
-    kept only if its emitting row exists. Exact, and no key is held whole.
+    A key's rows are cut into blocks of ``block`` successive rows, so no key is
+    held whole. The last ``size - 1`` rows of a block also go to the next
+    one, whose first sums need them.
     """
     n = F.col(n_col)
-    first_target = F.ceil(n / F.lit(slide)).cast("long") * F.lit(slide)
-    targets = F.sequence(first_target, n + F.lit(size - 1), F.lit(slide).cast("long"))
-    spread = numbered.select(key, n.alias("_n"), F.col(value).alias("_v"),
-                             F.explode(targets).alias("reading_no"))
-    return (spread.groupBy(key, "reading_no")
-            .agg(F.sum("_v").alias("temperature_sum"), F.count(F.lit(1)).alias("readings"),
-                 F.max("_n").alias("_top"))
-            .where(F.col("_top") == F.col("reading_no")).drop("_top"))
+    own, last_use = (F.floor((n + ahead) / F.lit(block)).cast("long") for ahead in (-1, size - 2))
+    spread = numbered.select(key, n.alias("reading_no"), F.col(value).alias("_v"), own.alias("_own"),
+                             F.explode(F.sequence(own, last_use)).alias("_block"))
+    w = Window.partitionBy(key, "_block").orderBy("reading_no").rowsBetween(1 - size, 0)
+    sums = spread.select(key, "reading_no", F.sum("_v").over(w).alias("temperature_sum"),
+                         F.count(F.lit(1)).over(w).alias("readings"), (F.col("_own") == F.col("_block")).alias("_here"))
+    return sums.where(F.col("_here") & (F.col("reading_no") % slide == 0)).drop("_here")
 
 
 def session_starts(df: DataFrame, gap_ms: int, bucket: Column, key: str = "id", ts_col: str = "ts_ms",

@@ -181,6 +181,11 @@ def feed_sliding_hourly_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.sliding_avg(common.readings(spark, tables_dir), "1 hour", "15 minutes")
 
 
+def hourly_averages_published(spark: SparkSession, tables_dir: str, delay_ms: int = 600_000) -> DataFrame:
+    """Per sensor and hour, the mean temperature as published soon after the hour and as corrected later."""
+    return windows.hourly_as_published(common.readings(spark, tables_dir), delay_ms)
+
+
 def _with_prior_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = common.feed(spark, tables_dir)
     return watermarks.with_prior_max(feed_readings(raw), list(ARRIVAL_ORDER), common.arrival_slices(raw),

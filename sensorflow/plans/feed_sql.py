@@ -216,6 +216,31 @@ SELECT id, make_timestamp(s * 1000) AS window_start, make_timestamp((s + 3600000
 FROM w GROUP BY id, s
 """
 
+HOURLY_AVERAGES_PUBLISHED_SQL = FEED_PARSED_CTE + """
+, h AS (
+  SELECT id, temperature, ts_ms - (ts_ms % 3600000) AS hour_start,
+         arrival_us < (ts_ms - (ts_ms % 3600000) + 4200000) * 1000 AS early
+  FROM readings)
+SELECT id, hour_start, count(*) FILTER (early) AS published_readings, avg(temperature) FILTER (early) AS published_avg,
+       count(*) AS readings, avg(temperature) AS avg_temperature
+FROM h GROUP BY id, hour_start
+"""
+
+# A live stream that gets each hour of arrivals as one batch: a batch is filtered by the watermark of two batches before.
+MINUTE_STATS_BY_HOUR_SQL = FEED_PARSED_CTE + """
+, r AS (SELECT id, ts_ms, temperature, arrival_us // 3600000000 AS hour, ts_ms - (ts_ms % 60000) AS s FROM readings)
+, b AS (SELECT DISTINCT epoch_us(arrival_ts) // 3600000000 AS hour FROM sensor_feed)
+, m AS (SELECT hour, max(ts_ms) AS highest FROM r GROUP BY hour)
+, w AS (SELECT hour, greatest(0, coalesce(max(highest) OVER (ORDER BY hour), 0) - 600000) AS mark FROM b LEFT JOIN m USING (hour))
+, late AS (SELECT hour, coalesce(lag(mark, 2) OVER (ORDER BY hour), 0) AS mark FROM w)
+SELECT id, make_timestamp(s * 1000) AS window_start, make_timestamp((s + 60000) * 1000) AS window_end,
+       count(*) AS readings, min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+       avg(temperature) AS avg_temperature
+FROM r JOIN late USING (hour)
+WHERE s + 60000 > late.mark AND s + 60000 <= (SELECT max(mark) FROM w)
+GROUP BY id, s
+"""
+
 _PRIOR = """
 , pr AS (
   SELECT *, max(ts_ms) OVER (ORDER BY arrival_ts, kafka_partition, kafka_offset

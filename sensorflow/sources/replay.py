@@ -1,15 +1,17 @@
 """A restartable stream source that replays a stored topic log, partition by partition.
 
 The log is a Parquet folder written by :func:`stage_topic_log`: one
-sub-folder per topic partition (``kafka_partition=N``), rows sorted by
-offset. The stream reader behaves like a topic consumer:
+sub-folder per topic partition (``kafka_partition=N``) with files of
+successive offsets. It may lie in any file system that pyarrow opens. The
+stream reader behaves like a topic consumer:
 
 * offsets are ``{partition: next offset}``; the initial offset is each
   partition's lowest stored offset, so a new query reads from the oldest
   message;
 * ``latestOffset`` reads only Parquet footers (row-group statistics of
-  ``kafka_offset``), never data, so it finds messages appended to the log
-  since the last micro-batch;
+  ``kafka_offset``), each once, and finds messages appended to the log
+  since the last micro-batch. ``endingOffsets`` keeps later messages for
+  another run;
 * every micro-batch becomes one task per partition (more for large ranges),
   and each task reads its offset range with pyarrow on an executor;
 * the checkpoint stores the offsets, so a restarted query resumes exactly
@@ -21,9 +23,10 @@ it with ``spark.readStream.format("topic_replay").option("path", log)``.
 
 from __future__ import annotations
 
+import functools
 import json
-import os
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
@@ -40,35 +43,39 @@ _PREFIX = "kafka_partition="
 
 
 def stage_topic_log(messages: DataFrame, path: str, mode: str = "append") -> None:
-    """Write topic messages as a replay log: a folder per partition, offsets ascending."""
+    """Write topic messages as a replay log: a folder per partition, each file a range of offsets."""
+    order = ("kafka_partition", "kafka_offset")
     (messages.select(*[f.name for f in TOPIC_SCHEMA.fields])
-     .repartition("kafka_partition").sortWithinPartitions("kafka_offset")
+     .repartitionByRange(*order).sortWithinPartitions(*order)
      .write.mode(mode).partitionBy("kafka_partition").parquet(path))
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _opened(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path in it."""
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    return fs.FileSystem.from_uri(path)
 
 
 def _partition_files(root: str) -> dict[int, list[str]]:
+    """Complete files of each topic partition, as URIs or paths like ``root``."""
+    store, folder = _opened(root)
     out: dict[int, list[str]] = {}
-    root = _local(root)
-    if not os.path.isdir(root):
-        return out
-    for name in os.listdir(root):
-        if name.startswith(_PREFIX):
-            folder = os.path.join(root, name)
-            files = [os.path.join(folder, f) for f in os.listdir(folder)
-                     if f.endswith(".parquet") and not f.startswith((".", "_"))]
-            out[int(name[len(_PREFIX):])] = sorted(files)
-    return out
+    for info in store.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True)):
+        inside = info.path[len(folder):].strip("/").split("/")
+        if len(inside) == 2 and inside[0].startswith(_PREFIX) and inside[1].endswith(".parquet") and inside[1][0] not in "._":
+            out.setdefault(int(inside[0][len(_PREFIX):]), []).append("/".join([root.rstrip("/"), *inside]))
+    return {p: sorted(files) for p, files in out.items()}
 
 
+@functools.lru_cache(maxsize=1 << 20)
 def _file_bounds(path: str) -> tuple[int, int] | None:
-    """Lowest offset and highest + 1 in one file, from its footer statistics only."""
+    """Lowest offset and highest + 1 in one file, from its footer statistics only. Files never change."""
     import pyarrow.parquet as pq
 
-    meta = pq.ParquetFile(path).metadata
+    store, name = _opened(path)
+    with store.open_input_file(name) as file:
+        meta = pq.ParquetFile(file).metadata
     col = meta.schema.names.index("kafka_offset")
     lo, hi = None, None
     for g in range(meta.num_row_groups):
@@ -104,6 +111,7 @@ class ReplayStreamReader(DataSourceStreamReader):
         self.path = options["path"]
         self.max_offsets_per_task = int(options.get("maxOffsetsPerTask", "1000000"))
         self.starting = json.loads(options["startingOffsets"]) if options.get("startingOffsets") else None
+        self.ending = json.loads(options.get("endingOffsets") or "{}")
 
     def _bounds(self) -> dict[str, tuple[int, int]]:
         out = {}
@@ -121,7 +129,8 @@ class ReplayStreamReader(DataSourceStreamReader):
         return {p: lo for p, (lo, _) in bounds.items()}
 
     def latestOffset(self) -> dict:
-        return {p: hi for p, (_, hi) in self._bounds().items()}
+        """The end of each partition, or the given ending offset if that comes first."""
+        return {p: max(lo, min(hi, int(self.ending.get(p, hi)))) for p, (lo, hi) in self._bounds().items()}
 
     def partitions(self, start: dict, end: dict):
         """One task per partition and range of at most ``maxOffsetsPerTask`` offsets.
@@ -147,7 +156,9 @@ class ReplayStreamReader(DataSourceStreamReader):
         import pyarrow.parquet as pq
 
         for f in partition.files:
-            table = pq.read_table(f, columns=["kafka_offset", "arrival_ts", "msg_key", "value"],
+            store, name = _opened(f)
+            table = pq.read_table(name, filesystem=store, partitioning=None,
+                                  columns=["kafka_offset", "arrival_ts", "msg_key", "value"],
                                   filters=[("kafka_offset", ">=", partition.start),
                                            ("kafka_offset", "<", partition.end)])
             if table.num_rows == 0:
@@ -183,16 +194,18 @@ def register_replay_source(spark: SparkSession) -> None:
 
 
 def read_replay(spark: SparkSession, log_path: str, max_offsets_per_task: int = 1_000_000,
-                starting_offsets: dict | None = None) -> DataFrame:
+                starting_offsets: dict | None = None, ending_offsets: dict | None = None) -> DataFrame:
     """The replay log as a streaming DataFrame with the topic's columns.
 
     ``starting_offsets`` maps partition numbers to the first offset to read
     (a partition left out starts at its end); by default every partition
-    starts at its oldest stored message.
+    starts at its oldest stored message. ``ending_offsets`` maps partition
+    numbers to the first offset to leave for a later run.
     """
     register_replay_source(spark)
     reader = (spark.readStream.format(FORMAT).option("path", log_path)
               .option("maxOffsetsPerTask", str(max_offsets_per_task)))
-    if starting_offsets is not None:
-        reader = reader.option("startingOffsets", json.dumps({str(k): int(v) for k, v in starting_offsets.items()}))
+    for name, offsets in (("startingOffsets", starting_offsets), ("endingOffsets", ending_offsets)):
+        if offsets is not None:
+            reader = reader.option(name, json.dumps({str(k): int(v) for k, v in offsets.items()}))
     return reader.load()

@@ -13,11 +13,12 @@ count is the number of rejected inputs.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from sensorflow.functions.parsing import event_time
 from sensorflow.functions.render import double_text, reading_text
@@ -266,8 +267,8 @@ def minute_stats(messages: DataFrame, output: AppendTable, checkpoint: str, dela
                  available_now: bool = True, trigger_interval: str = "10 seconds") -> StreamingQuery:
     """Per sensor 1-minute statistics, each window appended once after the watermark passes it.
 
-    Rows for windows that had already closed are dropped by Spark and
-    counted as ``numRowsDroppedByWatermark`` in the query progress.
+    Rows for windows that had already closed are dropped by Spark;
+    :class:`DroppedRows` counts them.
     """
     output = output.bound(checkpoint)
     readings = _valid_feed(messages).withColumn("event_time", event_time())
@@ -276,14 +277,27 @@ def minute_stats(messages: DataFrame, output: AppendTable, checkpoint: str, dela
                   checkpoint, available_now, trigger_interval)
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as too late, over its recent progress."""
-    total = 0
-    for p in query.recentProgress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
-            total += (op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict)
-                      else op.numRowsDroppedByWatermark)
-    return total
+class DroppedRows(StreamingQueryListener):
+    """Counts the rows that each query's stateful steps dropped as too late, from the time it is added.
+
+    Add it with ``spark.streams.addListener``. ``rows`` maps query ids to
+    counts. Rows of one window that a task had combined before count once.
+    """
+
+    def __init__(self) -> None:
+        self.rows: Counter[str] = Counter()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.rows[str(event.progress.id)] += sum(s.numRowsDroppedByWatermark for s in event.progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
 
 
 def _alert_stream(messages: DataFrame, processor, output_schema: str, sink: AppendTable, quarantine: AppendTable,

@@ -53,8 +53,10 @@ class _EventTimeAlerts(StatefulProcessor):
     arrival)`` order, so the result does not depend on how micro-batches
     were cut. One event-time timer per sensor, at the earliest pending
     time (a buffered row or a due alert), makes progress even when the
-    sensor sends nothing more. Input rows need ``ts_ms``, ``temperature``,
-    ``arrival_ts``, ``kafka_partition`` and ``kafka_offset``.
+    sensor sends nothing more. Until that time new rows are only appended.
+    A sensor's state is loaded once, folded in memory and stored once.
+    Input rows need ``ts_ms``, ``temperature``, ``arrival_ts``,
+    ``kafka_partition`` and ``kafka_offset``.
     """
 
     def __init__(self, interval_ms: int):
@@ -69,7 +71,11 @@ class _EventTimeAlerts(StatefulProcessor):
     def init_state(self, handle) -> None:
         raise NotImplementedError
 
-    def apply_row(self, key, row, out) -> None:
+    def load(self) -> None:
+        """Read the sensor's state into memory, where the next three methods work."""
+        raise NotImplementedError
+
+    def apply_row(self, ts_ms: int, temperature: float) -> None:
         raise NotImplementedError
 
     def flush_until(self, key, limit_ms: int, out) -> None:
@@ -79,50 +85,72 @@ class _EventTimeAlerts(StatefulProcessor):
     def next_due(self) -> int | None:
         raise NotImplementedError
 
-    def _advance(self, key, watermark: int):
+    def store(self) -> None:
+        raise NotImplementedError
+
+    def _set_timer(self, before: int | None, at: int | None) -> None:
+        if before == at:
+            return
+        if before is not None:
+            self.handle.deleteTimer(before)
+        if at is None:
+            self.timer.clear()
+        else:
+            self.handle.registerTimer(at)
+            self.timer.update((at,))
+
+    def _advance(self, key, watermark: int, timer: int | None, new=()):
         out = []
-        rows = sorted(self.buffer.get()) if self.buffer.exists() else []
-        ready = [r for r in rows if r[0] <= watermark]
-        waiting = [r for r in rows if r[0] > watermark]
-        for r in ready:
-            self.flush_until(key, r[0], out)
-            self.apply_row(key, r, out)
+        rows = sorted([*new, *(self.buffer.get() if self.buffer.exists() else ())])
+        self.load()
+        for ts_ms, *_, temperature in rows:
+            if ts_ms > watermark:
+                break
+            self.flush_until(key, ts_ms, out)
+            self.apply_row(ts_ms, temperature)
         self.flush_until(key, watermark + 1, out)
+        self.store()
+        waiting = [r for r in rows if r[0] > watermark]
         if waiting:
             self.buffer.put(waiting)
         else:
             self.buffer.clear()
-        candidates = [t for t in [waiting[0][0] if waiting else None, self.next_due()] if t is not None]
-        if self.timer.exists():
-            self.handle.deleteTimer(self.timer.get()[0])
-            self.timer.clear()
-        if candidates:
-            at = min(candidates)
-            self.handle.registerTimer(at)
-            self.timer.update((at,))
-        return out
+        self._set_timer(timer, min((t for t in (waiting[0][0] if waiting else None, self.next_due()) if t is not None), default=None))
+        if out:
+            yield pd.DataFrame(out, columns=self.columns)
 
     def handleInputRows(self, key, rows, timerValues):
         batch = pd.concat(list(rows), ignore_index=True)
         arrival_us = batch["arrival_ts"].astype("int64") // 1000
-        self.buffer.appendList(list(zip(batch["ts_ms"].astype("int64").tolist(), arrival_us.tolist(),
-                                        batch["kafka_partition"].astype("int64").tolist(),
-                                        batch["kafka_offset"].astype("int64").tolist(),
-                                        batch["temperature"].astype("float64").tolist())))
-        out = self._advance(key, timerValues.getCurrentWatermarkInMs())
-        if out:
-            yield pd.DataFrame(out, columns=self.columns)
+        new = list(zip(batch["ts_ms"].astype("int64").tolist(), arrival_us.tolist(),
+                       batch["kafka_partition"].astype("int64").tolist(), batch["kafka_offset"].astype("int64").tolist(),
+                       batch["temperature"].astype("float64").tolist()))
+        timer = self.timer.get()[0] if self.timer.exists() else None
+        first = min(r[0] for r in new)
+        earliest = first if timer is None else min(first, timer)
+        watermark = timerValues.getCurrentWatermarkInMs()
+        if earliest > watermark:
+            self.buffer.appendList(new)
+            self._set_timer(timer, earliest)
+        else:
+            yield from self._advance(key, watermark, timer, new)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         self.timer.clear()
-        out = self._advance(key, timerValues.getCurrentWatermarkInMs())
-        if out:
-            yield pd.DataFrame(out, columns=self.columns)
+        yield from self._advance(key, timerValues.getCurrentWatermarkInMs(), None)
 
     def close(self) -> None:
         pass
 
 
+def _put(state, values) -> None:
+    """Replace a list state of single numbers."""
+    if values:
+        state.put([(v,) for v in sorted(values)])
+    else:
+        state.clear()
+
+
 class RisingAlerts(_EventTimeAlerts):
     """Alert ``interval`` after a rise unless the sensor falls by then (a fall at the deadline counts)."""
 
@@ -132,35 +160,30 @@ class RisingAlerts(_EventTimeAlerts):
         self.last = handle.getValueState("last", StructType([StructField("t", DoubleType())]))
         self.due = handle.getListState("due", StructType([StructField("at", LongType())]))
 
-    def _due(self) -> list[int]:
-        return sorted({d[0] for d in self.due.get()}) if self.due.exists() else []
+    def load(self) -> None:
+        self.temperature = self.last.get()[0] if self.last.exists() else None
+        self.alerts = {d[0] for d in self.due.get()} if self.due.exists() else set()
+
+    def store(self) -> None:
+        if self.temperature is not None:
+            self.last.update((self.temperature,))
+        _put(self.due, self.alerts)
 
     def flush_until(self, key, limit_ms, out) -> None:
-        due = self._due()
-        fired = [d for d in due if d < limit_ms]
-        if fired:
-            out.extend((key[0], d, self.interval_ms) for d in fired)
-            rest = [d for d in due if d >= limit_ms]
-            if rest:
-                self.due.put([(d,) for d in rest])
-            else:
-                self.due.clear()
-
-    def apply_row(self, key, row, out) -> None:
-        ts, temp = row[0], row[4]
-        if self.last.exists():
-            prev = self.last.get()[0]
-            if temp > prev:
-                due = self._due()
-                if ts + self.interval_ms not in due:
-                    self.due.appendValue((ts + self.interval_ms,))
-            elif temp < prev:
-                self.due.clear()
-        self.last.update((temp,))
+        fired = {d for d in self.alerts if d < limit_ms}
+        out.extend((key[0], d, self.interval_ms) for d in sorted(fired))
+        self.alerts -= fired
+
+    def apply_row(self, ts_ms, temperature) -> None:
+        if self.temperature is not None:
+            if temperature > self.temperature:
+                self.alerts.add(ts_ms + self.interval_ms)
+            elif temperature < self.temperature:
+                self.alerts.clear()
+        self.temperature = temperature
 
     def next_due(self):
-        due = self._due()
-        return due[0] if due else None
+        return min(self.alerts, default=None)
 
 
 class SilenceAlerts(_EventTimeAlerts):
@@ -176,24 +199,25 @@ class SilenceAlerts(_EventTimeAlerts):
         self.last = handle.getValueState("last", StructType([
             StructField("ts", LongType()), StructField("t", DoubleType()), StructField("next", LongType())]))
 
+    def load(self) -> None:
+        self.reading = self.last.get() if self.last.exists() else (None, None, None)
+
+    def store(self) -> None:
+        if self.reading[0] is not None:
+            self.last.update(tuple(self.reading))
+
     def flush_until(self, key, limit_ms, out) -> None:
-        if not self.last.exists():
-            return
-        ts, temp, nxt = self.last.get()
-        if nxt is None:
-            return
-        while nxt is not None and nxt < limit_ms:
-            out.append((key[0], nxt, ts, temp))
-            nxt = nxt + self.interval_ms if self.repeat else None
-        self.last.update((ts, temp, nxt))
+        ts, temp, due = self.reading
+        while due is not None and due < limit_ms:
+            out.append((key[0], due, ts, temp))
+            due = due + self.interval_ms if self.repeat else None
+        self.reading = (ts, temp, due)
 
-    def apply_row(self, key, row, out) -> None:
-        self.last.update((row[0], row[4], row[0] + self.interval_ms))
+    def apply_row(self, ts_ms, temperature) -> None:
+        self.reading = (ts_ms, temperature, ts_ms + self.interval_ms)
 
     def next_due(self):
-        if not self.last.exists():
-            return None
-        return self.last.get()[2]
+        return self.reading[2]
 
 
 FOLD_OUTPUTS = {
@@ -283,45 +307,29 @@ class RisingTimerProgram(_EventTimeAlerts):
             StructField("last", DoubleType()), StructField("remembered", LongType())]))
         self.pending = handle.getListState("pending", StructType([StructField("at", LongType())]))
 
-    def _pending(self) -> list[int]:
-        return sorted({p[0] for p in self.pending.get()}) if self.pending.exists() else []
+    def load(self) -> None:
+        self.temperature, self.remembered = self.vars.get() if self.vars.exists() else (0.0, None)
+        self.timers = {p[0] for p in self.pending.get()} if self.pending.exists() else set()
 
-    def _vars(self):
-        return self.vars.get() if self.vars.exists() else (0.0, None)
+    def store(self) -> None:
+        self.vars.update((self.temperature, self.remembered))
+        _put(self.pending, self.timers)
 
     def flush_until(self, key, limit_ms, out) -> None:
-        pending = self._pending()
-        fired = [t for t in pending if t < limit_ms]
-        if not fired:
-            return
-        out.extend((key[0], t) for t in fired)
-        rest = [t for t in pending if t >= limit_ms]
-        if rest:
-            self.pending.put([(t,) for t in rest])
-        else:
-            self.pending.clear()
-        last, _ = self._vars()
-        self.vars.update((last, None))
-
-    def apply_row(self, key, row, out) -> None:
-        ts, temp = row[0], row[4]
-        last, remembered = self._vars()
-        pending = self._pending()
-        if temp < last:
-            if remembered is not None and remembered in pending:
-                pending.remove(remembered)
-                if pending:
-                    self.pending.put([(t,) for t in pending])
-                else:
-                    self.pending.clear()
-            remembered = None
-        elif temp > last:
-            due = ts + self.interval_ms
-            if due not in pending:
-                self.pending.appendValue((due,))
-            remembered = due
-        self.vars.update((temp, remembered))
+        fired = {t for t in self.timers if t < limit_ms}
+        if fired:
+            out.extend((key[0], t) for t in sorted(fired))
+            self.timers -= fired
+            self.remembered = None
+
+    def apply_row(self, ts_ms, temperature) -> None:
+        if temperature < self.temperature:
+            self.timers.discard(self.remembered)
+            self.remembered = None
+        elif temperature > self.temperature:
+            self.remembered = ts_ms + self.interval_ms
+            self.timers.add(self.remembered)
+        self.temperature = temperature
 
     def next_due(self):
-        pending = self._pending()
-        return pending[0] if pending else None
+        return min(self.timers, default=None)

@@ -29,6 +29,7 @@ PAIRS = {
     "gaps": (feed.sensor_silence_gaps, feed_sql.SENSOR_SILENCE_GAPS_SQL),
     "alert_counts": (feed.alert_counts_daily, feed_sql.ALERT_COUNTS_DAILY_SQL),
     "hourly_avg": (feed.feed_sliding_hourly_avg, feed_sql.FEED_SLIDING_HOURLY_AVG_SQL),
+    "hourly_published": (feed.hourly_averages_published, feed_sql.HOURLY_AVERAGES_PUBLISHED_SQL),
     "minute_stats": (feed.feed_minute_stats, feed_sql.FEED_MINUTE_STATS_SQL),
     "late_cost": (feed.late_data_cost_by_delay, feed_sql.LATE_DATA_COST_BY_DELAY_SQL),
     "late_by_sensor": (feed.late_readings_by_sensor, feed_sql.LATE_READINGS_BY_SENSOR_SQL),

@@ -57,6 +57,53 @@ def test_replay_source_restart_delivers_every_message_once(spark, data_root, wor
     assert diff(out.read(spark), feed.toPandas()) == []
 
 
+def test_replay_stops_with_messages_pending_and_resumes(spark, data_root, work):
+    feed = _feed(spark, data_root)
+    log, out = f"file://{work}/log", AppendTable(f"{work}/out")
+    stage_topic_log(feed, log)
+    partitions = [r[0] for r in feed.select("kafka_partition").distinct().collect()]
+    low = feed.agg(F.min("kafka_offset")).first()[0]
+    for end in (low, low + 20, low + 70):
+        jobs.replay_topic(read_replay(spark, log, ending_offsets=dict.fromkeys(partitions, end)), out, f"{work}/c").awaitTermination()
+    assert diff(out.read(spark), feed.where(F.col("kafka_offset") < low + 70).toPandas()) == []
+    jobs.replay_topic(read_replay(spark, log), out, f"{work}/c").awaitTermination()
+    assert diff(out.read(spark), feed.toPandas()) == []
+
+
+def test_minute_stats_emit_closed_windows_once_and_count_late_rows(spark, work):
+    minute = 60_000
+    batches = [[(30_000, 1.0), (40_000, 3.0), (20 * minute, 5.0)],
+               [(50_000, 7.0)],  # the watermark of the batch before does not drop it yet
+               [(55_000, 9.0), (40 * minute, 2.0)]]  # its first reading is late: the watermark is at ten minutes
+    late = jobs.DroppedRows()
+    spark.streams.addListener(late)
+    usual = spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled")
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    try:
+        stage_topic_log(_messages(spark, [], 0), f"{work}/log")
+        query = jobs.minute_stats(read_replay(spark, f"{work}/log"), AppendTable(f"{work}/out"), f"{work}/c",
+                                  available_now=False, trigger_interval="0 seconds")
+        for n, batch in enumerate(batches):
+            stage_topic_log(_messages(spark, batch, 10 * n), f"{work}/log")
+            query.processAllAvailable()
+        query.stop()
+    finally:
+        spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", usual)
+    stage_topic_log(_messages(spark, [(40 * minute, 4.0)], 90), f"{work}/log")
+    jobs.minute_stats(read_replay(spark, f"{work}/log"), AppendTable(f"{work}/out"), f"{work}/c").awaitTermination()
+    spark.streams.removeListener(late)
+    got = AppendTable(f"{work}/out").read(spark).orderBy("window_start").collect()
+    assert [(r["window_start"].minute, r["readings"], r["min_temperature"], r["max_temperature"]) for r in got] == \
+        [(0, 3, 1.0, 7.0), (20, 1, 5.0, 5.0)]
+    assert sum(late.rows.values()) == 1
+
+
+def _messages(spark, readings, offset):
+    """Topic messages of one sensor, made up for the test."""
+    rows = [(0, offset + i, None, "s", f"s,{ts},{temperature}") for i, (ts, temperature) in enumerate(readings)]
+    return spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, arrival_ts timestamp, msg_key string, value string")
+
+
 def test_ingest_and_upsert_streams_equal_batch(spark, data_root, work):
     feed = _feed(spark, data_root)
     log = f"{work}/log"

@@ -24,6 +24,23 @@ def test_count_window_sliding_sum(spark):
     assert [r["readings"] for r in got] == [2, 4, 6, 8, 10, 10]
 
 
+def test_count_window_sliding_sum_over_block_ends(spark):
+    numbered = _numbered(spark, range(1, 31))
+    for block in (4, 10, 12):
+        got = windows.count_window_sliding_sum(numbered, 10, 3, block=block).collect()
+        assert sorted((r["reading_no"], r["temperature_sum"], r["readings"]) for r in got) == \
+            [(n, sum(range(max(1, n - 9), n + 1)), min(n, 10)) for n in range(3, 31, 3)]
+
+
+def test_hours_are_published_and_corrected(spark):
+    hour, delay = 3_600_000, 600_000
+    rows = [("a", 0, 10, 1.0), ("a", hour - 1, hour + delay - 1, 3.0), ("a", 5, hour + delay, 8.0),  # the last one is late
+            ("a", hour, 2 * hour + delay, 7.0)]
+    df = spark.createDataFrame(rows, "id string, ts_ms long, ms long, temperature double")
+    got = windows.hourly_as_published(df.withColumn("arrival_ts", F.timestamp_millis("ms")), delay).orderBy("hour_start")
+    assert [tuple(r) for r in got.collect()] == [("a", 0, 2, 2.0, 3, 4.0), ("a", hour, 0, None, 1, 7.0)]
+
+
 def test_processing_time_windows_are_half_open(spark):
     df = spark.createDataFrame([("a", 1, 4999, 1.0), ("a", 2, 5000, 2.0)],
                                "id string, kafka_offset long, ms long, temperature double")
