@@ -8,6 +8,8 @@ what is found. Equal fingerprints are one node from the start, so copies cost no
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -20,6 +22,9 @@ from sensorflow.llm.words import UNSPACED, words_of
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
+
+#: Fingerprints with one value of a segment that are all compared with each other.
+CROWDED = 1000
 _SEED = 42
 
 
@@ -55,11 +60,18 @@ def fingerprints(docs: DataFrame, text: str = "text", columns: list[str] | None
     return map_texts(docs, text, columns, "fingerprint long", lambda texts: _fingerprints(texts, shingle_words))
 
 
-def close_pairs(nodes: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
+def _bits(chosen: Iterable[int]) -> int:
+    """A long with these bits set."""
+    return int(np.uint64(sum(1 << i for i in chosen)).astype(np.int64))
+
+
+def close_pairs(nodes: DataFrame, distance: int = MAX_DISTANCE, crowded: int = CROWDED) -> DataFrame:
     """Pairs (a, b) of distinct fingerprints, a < b, that differ in at most `distance` bits.
 
     nodes: one column `fingerprint` without repeats. Segments number distance // 2 + 1, so one of
-    them differs in at most one bit; a pair may come once for each such segment.
+    them differs in at most one bit; a pair may come more than once. Where over `crowded`
+    fingerprints share a segment's value, only those are compared that also agree in one of
+    distance + 1 parts of their other bits, as all close ones do.
     """
     segments = distance // 2 + 1
     edges = [64 * i // segments for i in range(segments + 1)]
@@ -70,9 +82,21 @@ def close_pairs(nodes: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
             for part, low, high in zip(parts, edges, edges[1:])]
     probes = (nodes.select(F.col("fingerprint").alias("a"), F.posexplode(F.array(*near)).alias("segment", "values"))
               .select("a", "segment", F.explode("values").alias("value")))
-    return (probes.join(table, ["segment", "value"])
-            .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance))
-            .select("a", "b"))
+    keys = ["segment", "value"]
+    full = stored(table.groupBy(*keys).count().where(F.col("count") > crowded).select(*keys), "crowded-values")
+    if full.isEmpty():
+        met = probes.join(table, keys).select("a", "b")
+    else:
+        others = F.array(*[F.array(*[F.lit(_bits(i for i in range(64) if not low <= i < high and i % (distance + 1) == part))
+                                     for part in range(distance + 1)]) for low, high in zip(edges, edges[1:])])
+
+        def divided(rows: DataFrame, name: str) -> DataFrame:
+            return (rows.join(full, keys).select(name, *keys, F.posexplode(F.get(others, F.col("segment"))).alias("part", "mask"))
+                    .select(name, *keys, "part", F.col(name).bitwiseAND(F.col("mask")).alias("bits")))
+
+        met = (probes.join(table.join(full, keys, "left_anti"), keys).select("a", "b")
+               .union(divided(probes, "a").join(divided(table, "b"), [*keys, "part", "bits"]).select("a", "b")))
+    return met.where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance))
 
 
 def _grouped(printed: DataFrame, distance: int) -> DataFrame:

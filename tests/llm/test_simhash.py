@@ -63,6 +63,16 @@ def test_pairs_are_found_at_every_distance(spark):
         assert got == {(a, b) for a in nodes for b in nodes if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= distance}
 
 
+def test_pairs_in_crowded_buckets_are_all_found(spark):
+    rng = random.Random(5)
+    nodes = {5 << 32 | sum(1 << b for b in rng.sample(range(32), 3)) for _ in range(150)}  # one upper half
+    nodes |= {n ^ 1 << 40 for n in [*nodes][:40]} | {rng.getrandbits(63) for _ in range(50)}
+    frame = spark.createDataFrame([(n,) for n in nodes], "fingerprint long")
+    for distance in (2, 3, 4):
+        got = {(r.a, r.b) for r in simhash.close_pairs(frame, distance, crowded=20).collect()}
+        assert got == {(a, b) for a in nodes for b in nodes if a < b and (a ^ b).bit_count() <= distance}
+
+
 def test_components_of_paths_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(200, 200), (None, 5), (300, None), (161, 160), (160, 161)]
     got = {r.node: r.root for r in components(spark.createDataFrame(edges, "x long, y long")).collect()}
