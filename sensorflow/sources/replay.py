@@ -1,9 +1,10 @@
 """A restartable stream source that replays a stored topic log, partition by partition.
 
-The log is a Parquet folder written by :func:`stage_topic_log`: one
-sub-folder per topic partition (``kafka_partition=N``) with files of
-successive offsets. It may lie in any file system that pyarrow opens. The
-stream reader behaves like a topic consumer:
+The log is written by :func:`stage_topic_log`. Each call adds a folder with
+a sub-folder per topic partition (``kafka_partition=N``) and Parquet files of
+successive offsets; readers see it once it is complete. The log may lie in
+any file system that pyarrow opens. The stream reader behaves like a topic
+consumer:
 
 * offsets are ``{partition: next offset}``; the initial offset is each
   partition's lowest stored offset, so a new query reads from the oldest
@@ -25,6 +26,7 @@ from __future__ import annotations
 
 import functools
 import json
+import uuid
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -42,12 +44,12 @@ TOPIC_SCHEMA = StructType([
 _PREFIX = "kafka_partition="
 
 
-def stage_topic_log(messages: DataFrame, path: str, mode: str = "append") -> None:
-    """Write topic messages as a replay log: a folder per partition, each file a range of offsets."""
+def stage_topic_log(messages: DataFrame, path: str) -> None:
+    """Add topic messages to a replay log, all at once: a folder per partition, each file a range of offsets."""
     order = ("kafka_partition", "kafka_offset")
     (messages.select(*[f.name for f in TOPIC_SCHEMA.fields])
      .repartitionByRange(*order).sortWithinPartitions(*order)
-     .write.mode(mode).partitionBy("kafka_partition").parquet(path))
+     .write.partitionBy("kafka_partition").parquet(f"{path}/added-{uuid.uuid4().hex}"))
 
 
 def _opened(path: str) -> tuple[fs.FileSystem, str]:
@@ -58,13 +60,15 @@ def _opened(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def _partition_files(root: str) -> dict[int, list[str]]:
-    """Complete files of each topic partition, as URIs or paths like ``root``."""
+    """Files of each topic partition in completely written folders, as URIs or paths like ``root``."""
     store, folder = _opened(root)
+    found = store.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True))
+    inside = [info.path[len(folder):].strip("/").split("/") for info in found]
+    complete = {parts[0] for parts in inside if parts[1:] == ["_SUCCESS"]}
     out: dict[int, list[str]] = {}
-    for info in store.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True)):
-        inside = info.path[len(folder):].strip("/").split("/")
-        if len(inside) == 2 and inside[0].startswith(_PREFIX) and inside[1].endswith(".parquet") and inside[1][0] not in "._":
-            out.setdefault(int(inside[0][len(_PREFIX):]), []).append("/".join([root.rstrip("/"), *inside]))
+    for parts in inside:
+        if len(parts) == 3 and parts[0] in complete and parts[1].startswith(_PREFIX) and parts[2].endswith(".parquet") and parts[2][0] not in "._":
+            out.setdefault(int(parts[1][len(_PREFIX):]), []).append("/".join([root.rstrip("/"), *parts]))
     return {p: sorted(files) for p, files in out.items()}
 
 
