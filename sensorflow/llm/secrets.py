@@ -2,8 +2,9 @@
 
 Candidates for the second kind are long runs of the characters that keys are written in. A
 window slides over each; its Shannon entropy is kept up to date by adding the character that
-enters and removing the one that leaves. Words are far less random than keys, but how random a
-key can look depends on the characters it uses, so each character class has its own threshold.
+enters and removing the one that leaves. Long words and names reach the entropy of keys, but are
+made of common pairs of letters, so a window's pairs must be rare too. How random a key can look
+depends on the characters it uses, so each character class has its own thresholds.
 Strings that an allow-list matches, such as UUIDs, are passed over.
 """
 
@@ -26,18 +27,27 @@ KINDS = ("assign", "access", "hex", "entropy")
 ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""")
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = re.compile(rb"[0-9a-f]+")
-HEX_LETTERS = re.compile(rb"[a-f]{12}")
 MIN_ASSIGNED, MIN_ACCESS, MIN_HEX = 6, 20, 24
 
 WINDOW = 20
 
-#: Character class, what its windows consist of, and bits per character from which they count as random.
-#: 20 random characters of these classes have 3.4, 3.9 and 4.1 bits on average.
-CLASSES = (("hex", re.compile(rb"[0-9a-fA-F]+"), 3.1), ("one case", re.compile(rb"[0-9a-z+/_=-]+|[0-9A-Z+/_=-]+"), 3.6),
-           ("any", re.compile(rb"[0-9A-Za-z+/_=-]+"), 3.8))
-
-#: A random window has at least so many digits; file names and joined words seldom do.
-MIN_DIGITS = 3
+#: Character class, what its windows consist of, and the bits per character and bits of rare pairs from which they count as random.
+#: Words have as many bits per character, but common pairs. Of 20 random letters of one case about 1 in 50 lie below, of other
+#: characters fewer than 1 in 100; 1 in 500 words of 20 letters or more, mostly joined ones, lies above.
+CLASSES = (("hex", re.compile(rb"[0-9a-fA-F]+"), 2.7, 66), ("one case", re.compile(rb"[0-9a-z+/_=-]+|[0-9A-Z+/_=-]+"), 3.1, 91),
+           ("any", re.compile(rb"[0-9A-Za-z+/_=-]+"), 3.3, 94))
+
+#: How rare each letter is after another, in bits from 1 to 9: a row for each first letter, a digit for each second one.
+#: Counted in the messages of common programs in 16 languages.
+LETTER_PAIRS = """
+    65548756575343859343667866 36892898369377399467398959 39683992474699289564599986 38862878387686379557578977
+    66546657575443768234767676 38873489288588289465599979 37972855387574479455388958 29972998377577399674478969
+    56444658775452468434858786 28962889496465479756478997 28783976395586379554487969 37852777387467379855479868
+    24882989398657349867599989 38533637386775389843569958 75557657675443659344455887 28673877497487359365489978
+    59998999699899898887195999 37652857386655387554567966 48583885395677458842578955 39782894397687379454487958
+    45654658465443659333777877 28882999398786389667699968 29873984298795389559698948 46473697297769539872698657
+    25564766565545449643576967 27762976386664469875576946
+""".split()
 
 ALLOWED = (
     rb"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",  # UUID
@@ -50,28 +60,50 @@ _SPANS_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()),
 
 _CANDIDATE = np.zeros(256, bool)
 _CANDIDATE[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")] = True
+_LEAST_RARE = min(rare for *_, rare in CLASSES)
 _PLOGP = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 1)]
 
 
+def _pair_rarity() -> np.ndarray:
+    """How rare each byte is after another, in bits, in words, names and numbers."""
+    rarity = np.full((256, 256), 3, np.int64)
+    digits, upper, lower = slice(0x30, 0x3A), slice(0x41, 0x5B), slice(0x61, 0x7B)
+    letters = np.array([[int(x) for x in row] for row in LETTER_PAIRS])
+    for case in (upper, lower):
+        rarity[case, upper] = rarity[case, lower] = letters
+        rarity[case, digits] = rarity[digits, case] = 7
+    rarity[lower, upper] += 2
+    for kind in (digits, upper, lower):  # alphabets and counts
+        np.fill_diagonal(rarity[kind, kind][:, 1:], 1)
+    return rarity
+
+
+_RARITY = _pair_rarity()
+
+
 def random_parts(text: bytes) -> list[tuple[int, int]]:
-    """Where `text` has windows above their class's threshold; touching windows are one part."""
+    """Where `text` has windows above their class's thresholds; touching windows are one part."""
     if len(text) < WINDOW:
         return []
+    codes = np.frombuffer(text, np.uint8)
+    before = np.concatenate([[0], np.cumsum(_RARITY[codes[:-1], codes[1:]])])
+    rare = (before[WINDOW - 1 :] - before[: len(text) - WINDOW + 1]).tolist()
+    if max(rare) < _LEAST_RARE:
+        return []
     counts = Counter(text[:WINDOW])
     total = sum(_PLOGP[c] for c in counts.values())
-    digits = sum(0x30 <= c <= 0x39 for c in text[:WINDOW])
     parts: list[tuple[int, int]] = []
-    for end in range(WINDOW, len(text) + 1):
-        if end > WINDOW:
-            for c, step in ((text[end - WINDOW - 1], -1), (text[end - 1], 1)):
+    for start, rarity in enumerate(rare):
+        end = start + WINDOW
+        if start:
+            for c, step in ((text[start - 1], -1), (text[end - 1], 1)):
                 total += _PLOGP[counts[c] + step] - _PLOGP[counts[c]]
                 counts[c] += step
-                digits += step * (0x30 <= c <= 0x39)
         bits = math.log2(WINDOW) - total / WINDOW
-        if digits >= MIN_DIGITS and bits >= CLASSES[0][2]:
-            window = text[end - WINDOW : end]
-            if bits >= next(least for _, kind, least in CLASSES if kind.fullmatch(window)):
-                start = end - WINDOW
+        if rarity >= _LEAST_RARE and bits >= CLASSES[0][2]:
+            window = text[start:end]
+            least = next(x for _, kind, *x in CLASSES if kind.fullmatch(window))
+            if bits >= least[0] and rarity >= least[1]:
                 if parts and start <= parts[-1][1]:
                     start = parts.pop()[0]
                 parts.append((start, end))
@@ -86,8 +118,6 @@ def _spans(data: np.ndarray, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     random = []
     for a, b in zip(start[long].tolist(), end[long].tolist(), strict=True):
         text = data[a:b].tobytes()
-        if text.isalpha() and not ACCESS.search(text) and not HEX_LETTERS.search(text):
-            continue  # a long word
         found += [(a + m.start(), a + m.end(), 1) for m in ACCESS.finditer(text) if m.end() - m.start() >= MIN_ACCESS]
         found += [(a + m.start(), a + m.end(), 2) for m in HEX.finditer(text) if m.end() - m.start() >= MIN_HEX]
         if not allowed.fullmatch(text):
