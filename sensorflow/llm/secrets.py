@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -110,25 +111,26 @@ def random_parts(text: bytes) -> list[tuple[int, int]]:
     return parts
 
 
-def _spans(data: np.ndarray, allowed: re.Pattern) -> list[tuple[int, int, int]]:
-    """(start, end, number of the kind) in bytes, in order."""
-    found = [(m.start(), m.end(), 0) for m in ASSIGN.finditer(LOWER[data].tobytes()) if m.end(2) - m.start(2) >= MIN_ASSIGNED]
+def _long_runs(data: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Start and text of each run of key characters that a window fits in."""
     start, end = runs(data, _CANDIDATE)
     long = end - start >= WINDOW
-    random = []
     for a, b in zip(start[long].tolist(), end[long].tolist(), strict=True):
-        text = data[a:b].tobytes()
+        yield a, data[a:b].tobytes()
+
+
+def _spans(data: np.ndarray, allowed: re.Pattern) -> list[tuple[int, int, int]]:
+    """(start, end, number of the kind) in bytes, in order."""
+    found = [(m.start(), m.end(), 0) for m in ASSIGN.finditer(LOWER[data].tobytes()) if m.end(2) - m.start(2) >= MIN_ASSIGNED]
+    for a, text in _long_runs(data):
         found += [(a + m.start(), a + m.end(), 1) for m in ACCESS.finditer(text) if m.end() - m.start() >= MIN_ACCESS]
         found += [(a + m.start(), a + m.end(), 2) for m in HEX.finditer(text) if m.end() - m.start() >= MIN_HEX]
+    left = data.copy()  # what a pattern has found is not reported twice, but its neighbours are looked at
+    for a, b, _ in found:
+        left[a:b] = 0x20
+    for a, text in _long_runs(left):
         if not allowed.fullmatch(text):
-            random += [(a + x, a + y, 3) for x, y in random_parts(text)]
-    taken = sorted(found)
-    starts = [x[0] for x in taken]
-    highest = np.maximum.accumulate([x[1] for x in taken]) if taken else []
-    for a, b, kind in random:  # a random string that a pattern has found already is not reported twice
-        before = int(np.searchsorted(starts, b))
-        if not before or highest[before - 1] <= a:
-            found.append((a, b, kind))
+            found += [(a + x, a + y, 3) for x, y in random_parts(text)]
     return sorted(found, key=lambda x: (x[0], x[2]))
 
 
