@@ -4,7 +4,8 @@ Candidates for the second kind are long runs of the characters that keys are wri
 window slides over each; its Shannon entropy is kept up to date by adding the character that
 enters and removing the one that leaves. Long words and names reach the entropy of keys, but are
 made of common pairs of letters, so a window's pairs must be rare too. How random a key can look
-depends on the characters it uses, so each character class has its own thresholds.
+depends on the characters it uses, so each character class has its own thresholds. What is found
+reaches from one separator to another, so that no end of a key is left.
 Strings that an allow-list matches, such as UUIDs, are passed over.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -50,6 +52,17 @@ LETTER_PAIRS = """
     25564766565545449643576967 27762976386664469875576946
 """.split()
 
+#: A string that can hold a key: = only pads the end of one, and else stands between a name and its value.
+STRING = re.compile(rb"[0-9A-Za-z+/_-]{%d,}(?:={1,2}\Z)?" % WINDOW)
+
+#: A key can have the other separators inside, or be joined to words by them.
+PIECE = re.compile(rb"[0-9A-Za-z]+")
+
+#: A piece of this form is a word or number if its pairs have fewer bits on average. Shorter ones can as well belong to a key,
+#: and longer ones have windows of their own.
+WORD = re.compile(rb"[0-9]{4,19}|[A-Z]{4,19}|[A-Za-z][a-z]{3,18}")
+WORD_RARITY = 5
+
 ALLOWED = (
     rb"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",  # UUID
     rb"[0-9=_/+-]+",  # numbers, dates and rules
@@ -111,6 +124,33 @@ def random_parts(text: bytes) -> list[tuple[int, int]]:
     return parts
 
 
+def _is_word(piece: bytes) -> bool:
+    codes = np.frombuffer(piece, np.uint8)
+    return bool(WORD.fullmatch(piece)) and _RARITY[codes[:-1], codes[1:]].sum() < WORD_RARITY * (len(piece) - 1)
+
+
+def random_keys(text: bytes) -> list[tuple[int, int]]:
+    """Where `text` has whole keys: the pieces between separators that random parts touch, but for words at the ends."""
+    keys: list[tuple[int, int]] = []
+    for string in STRING.finditer(text):
+        parts = random_parts(string[0])
+        pieces = [m.span() for m in PIECE.finditer(string[0])] if parts else []
+        ends = [end for _, end in pieces]
+        for start, end in parts:
+            first, last = bisect_right(ends, start), min(bisect_left(ends, end), len(pieces) - 1)
+            while first < last and _is_word(string[0][slice(*pieces[first])]):
+                first += 1
+            while first < last and _is_word(string[0][slice(*pieces[last])]):
+                last -= 1
+            # One sign joins a word to the key; further signs belong to the key.
+            start = string.start() + (pieces[first - 1][1] + 1 if first else 0)
+            end = string.start() + (pieces[last + 1][0] - 1 if last < len(pieces) - 1 else len(string[0]))
+            if keys and start <= keys[-1][1]:
+                start = min(start, keys.pop()[0])
+            keys.append((start, end))
+    return keys
+
+
 def _long_runs(data: np.ndarray) -> Iterator[tuple[int, bytes]]:
     """Start and text of each run of key characters that a window fits in."""
     start, end = runs(data, _CANDIDATE)
@@ -130,7 +170,7 @@ def _spans(data: np.ndarray, allowed: re.Pattern) -> list[tuple[int, int, int]]:
         left[a:b] = 0x20
     for a, text in _long_runs(left):
         if not allowed.fullmatch(text):
-            found += [(a + x, a + y, 3) for x, y in random_parts(text)]
+            found += [(a + x, a + y, 3) for x, y in random_keys(text)]
     return sorted(found, key=lambda x: (x[0], x[2]))
 
 
