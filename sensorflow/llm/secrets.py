@@ -63,10 +63,11 @@ PIECE = re.compile(rb"[0-9A-Za-z]+")
 WORD = re.compile(rb"[0-9]{4,19}|[A-Z]{4,19}|[A-Za-z][a-z]{3,18}")
 WORD_RARITY = 5
 
+#: Strings to pass over, each from one separator to another; names before or after them do not count.
 ALLOWED = (
     rb"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",  # UUID
-    rb"[0-9=_/+-]+",  # numbers, dates and rules
-    rb".*(?i:example|sample|placeholder|xxxx).*",
+    rb"[0-9A-Za-z+/]{30}EXAMPLEKEY",  # secret keys in AWS manuals
+    rb"[0-9A-Za-z]*(?i:example|sample|placeholder|xxxx)[0-9A-Za-z]*",
 )
 
 SPANS = "spans array<struct<kind: string, start: long, end: long>>"
@@ -169,8 +170,7 @@ def _spans(data: np.ndarray, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     for a, b, _ in found:
         left[a:b] = 0x20
     for a, text in _long_runs(left):
-        if not allowed.fullmatch(text):
-            found += [(a + x, a + y, 3) for x, y in random_keys(text)]
+        found += [(a + x, a + y, 3) for x, y in random_keys(allowed.sub(lambda m: b" " * len(m[0]), text))]
     return sorted(found, key=lambda x: (x[0], x[2]))
 
 
@@ -188,7 +188,8 @@ def _located(texts: pa.Array, allowed: re.Pattern) -> list[list[tuple[str, int,
 
 
 def _pattern(allowed: tuple[bytes, ...]) -> re.Pattern:
-    return re.compile(b"|".join(b"(?:%s)" % x for x in allowed) or rb"(?!)", re.DOTALL)
+    strings = b"|".join(b"(?:%s)" % x for x in allowed) or rb"(?!)"
+    return re.compile(rb"(?<![0-9A-Za-z])(?:%s)(?![0-9A-Za-z])" % strings, re.DOTALL)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", columns: list[str] | None = None,
@@ -196,7 +197,7 @@ def find_secrets(docs: DataFrame, text: str = "text", columns: list[str] | None
     """Returns `row` (a struct of the named columns, default all) and `spans`: kind, start and end in characters.
 
     Spans are ordered by start, then kind as in KINDS. Patterns are matched from the left without
-    overlap within a kind. A null text has no spans. allowed: patterns of whole strings to pass over.
+    overlap within a kind. A null text has no spans. allowed: patterns of strings to pass over, as in ALLOWED.
     """
     pattern = _pattern(allowed)
     return map_texts(docs, text, columns, SPANS, lambda texts: [pa.array(_located(texts, pattern), _SPANS_TYPE)])
