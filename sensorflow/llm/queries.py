@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm import decontaminate, language, packing, quality, secrets, simhash, substrings, urls, wavelet
+from sensorflow.llm import alignment, decontaminate, language, packing, quality, secrets, simhash, substrings, urls, wavelet
 from sensorflow.session import new_work_dir
 from sensorflow.sources.tables import read_table
 
@@ -82,3 +82,10 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "action string, host string, path string")
     judged = urls.judge_urls(read_table(spark, tables_dir, "pages"), rules, columns=["page_id"])
     return judged.select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in each document."""
+    found = alignment.align(read_table(spark, tables_dir, "documents"), columns=["doc_id"])
+    groups = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return found.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", groups.alias("groups_sha256"))
