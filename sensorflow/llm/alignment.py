@@ -13,7 +13,8 @@ from __future__ import annotations
 import base64
 import functools
 import os
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,28 +29,16 @@ from sensorflow.llm.batches import rows_of, stored
 from sensorflow.llm.words import slices
 
 #: Text in one block of documents; a longer text is a block of its own.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 22
 
-#: Words whose tokens a Python worker remembers between texts, and the longest of them.
-REMEMBERED_WORDS = 300_000
-_LONGEST_REMEMBERED = 48
+#: Ids are below 2**16; a pair of them is one number.
+ID_BITS = 16
 
 _SPACE = "▁"
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-
-class _Remembered(dict):
-    """Maps a word to its ids as 32-bit integers."""
-
-    def __init__(self, encode: Callable[[str], list[int]]):
-        super().__init__()
-        self._encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self._encode(word), "<u4").tobytes()
-        if len(word) <= _LONGEST_REMEMBERED and len(self) < REMEMBERED_WORDS:
-            self[word] = ids
-        return ids
+#: Texts in which tokens may cross from one word to the next, or which begin or end with a space.
+_CROSSING = re.compile(rf"^ | (?:$| |(?<=\s )\s)|{_SPACE}")
 
 
 class Vocabularies:
@@ -62,32 +51,51 @@ class Vocabularies:
         pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
         self.a = Tokens([token for token, _ in sorted(ranks.items(), key=lambda x: x[1])])
         self.b = Tokens([bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace(_SPACE, " ").encode() for i, p in enumerate(pieces)])
-        # No piece has a space after another character, so the tokens of a word don't depend on the words beside it.
-        self._words_a = _Remembered(lambda w: self._a.encode_ordinary(" " + w))
-        self._words_b = _Remembered(lambda w: self._b.encode(w) if w else [pieces.index(_SPACE)])
-
-    def encode(self, text: str | None) -> tuple[bytes, bytes]:
-        """Ids of a space and the text in both vocabularies; none if the text is empty or the tokens don't give it back."""
-        if not text:
-            return b"", b""
-        if "  " in text or text[0] == " " or _SPACE in text:
-            a, b = (np.array(ids, "<u4").tobytes() for ids in (self._a.encode_ordinary(" " + text), self._b.encode(text)))
-        else:
-            words = text.split(" ")
-            a, b = (b"".join(map(known.__getitem__, words)) for known in (self._words_a, self._words_b))
-        given = b" " + text.encode()
-        return (a, b) if self.a.joined(a) == given == self.b.joined(b) else (b"", b"")
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a space and the text in both vocabularies; none if the tokens don't give it back."""
+        a, b = self._a.encode_to_numpy(" " + text).astype(np.int64), np.array(self._b.encode(text), np.int64)
+        return (a, b) if text and self.a.joined(a) == b" " + text.encode() == self.b.joined(b) else (a[:0], b[:0])
+
+    def encode_each(self, parts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Ids of all parts one after another, and how many each has, in both vocabularies.
+
+        Words are encoded together: a token that begins with a space begins a word.
+        """
+        alone = np.array([not p or " " in p or _SPACE in p or p != p.strip() for p in parts], bool)
+        words = [p for p, x in zip(parts, alone, strict=True) if not x]
+        some = [self.encode(" ".join(words[i : i + 500])) for i in range(0, len(words), 500)]  # long texts take longer a word
+        together = [np.concatenate([ids[side] for ids in some] or [np.zeros(0, np.int64)]) for side in (0, 1)]
+        begins = [np.flatnonzero(tokens.spaced[ids]) for tokens, ids in zip((self.a, self.b), together, strict=True)]
+        if any(len(b) != len(parts) - alone.sum() for b in begins):
+            alone[:] = True
+        single = {int(i): self.encode(parts[i]) for i in np.flatnonzero(alone)}
+        out = [], []
+        for side, (ids, begin) in enumerate(zip(together, begins, strict=True)):
+            count = np.zeros(len(parts), np.int64)
+            if not alone.all():
+                count[~alone] = np.diff(np.append(begin, len(ids)))
+            count[alone] = [len(found[side]) for found in single.values()]
+            owner = np.repeat(alone, count)
+            every = np.empty(len(owner), np.int64)
+            if not alone.all():
+                every[~owner] = ids
+            every[owner] = np.concatenate([found[side] for found in single.values()]) if single else 0
+            out[0].append(every)
+            out[1].append(count)
+        return out
 
 
 class Tokens:
-    """Bytes of each token of a vocabulary, and its id as text with what may follow it."""
+    """The bytes of each token of a vocabulary, their number, and whether they begin with a space."""
 
     def __init__(self, tokens: list[bytes]):
         self._bytes = pa.array(tokens, pa.large_binary())
         self.size = np.array([len(t) for t in tokens], np.int64)
+        self.spaced = np.array([t.startswith(b" ") for t in tokens])
 
-    def joined(self, ids: bytes) -> bytes:
-        return _joined(self._bytes, np.frombuffer(ids, "<u4"))[0]
+    def joined(self, ids: np.ndarray) -> bytes:
+        return _joined(self._bytes, ids)[0]
 
 
 def _joined(parts: pa.Array, chosen: np.ndarray) -> tuple[bytes, np.ndarray]:
@@ -116,7 +124,8 @@ def read_vocabularies(byte_ranks: str | None = None, piece_model: str | None = N
 
 def groups_of(end_a: np.ndarray, end_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The group of each token of a and of b, numbered in order. Given: where tokens end; both cover the same bytes."""
-    over_a, over_b = np.searchsorted(end_b, end_a), np.searchsorted(end_a, end_b)  # who holds each token's last byte
+    holder = [np.repeat(np.arange(len(end)), np.diff(end, prepend=0)) for end in (end_a, end_b)]  # token of each byte
+    over_a, over_b = holder[1][end_a - 1], holder[0][end_b - 1]
     own = len(end_a) + np.arange(len(end_b))
     to = np.concatenate([len(end_a) + over_a, np.where(end_a[over_b] > end_b, over_b, own)]) if len(own) else own
     while True:
@@ -129,64 +138,84 @@ def groups_of(end_a: np.ndarray, end_b: np.ndarray) -> tuple[np.ndarray, np.ndar
     return label[: len(end_a)], label[len(end_a) :]
 
 
+def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value once, in order, and how often it comes."""
+    values = np.sort(values)
+    first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
+    return values[first], np.diff(np.append(first, len(values)))
+
+
 class _Aligned:
-    """Tokens of some texts, their groups, and the links between them: each pair of ids linked in a group, and how often."""
+    """The tokens of some texts, their groups and links. What can be cut by itself, mostly a word, is aligned once however often it comes."""
 
     def __init__(self, texts: pa.Array, known: Vocabularies):
-        self.known = known
-        encoded = [known.encode(t) for t in texts.to_pylist()]
-        self.ids = [np.frombuffer(b"".join(e[i] for e in encoded), "<u4").astype(np.int64) for i in (0, 1)]
-        self.first = [np.concatenate([[0], np.cumsum([len(e[i]) // 4 for e in encoded], dtype=np.int64)]) for i in (0, 1)]
+        parts = [[] if not t else [t] if _CROSSING.search(t) else t.split(" ") for t in texts.to_pylist()]
+        self.first = np.concatenate([[0], np.cumsum([len(p) for p in parts], dtype=np.int64)])
+        distinct = pa.array([p for some in parts for p in some], pa.string()).dictionary_encode()
+        self.part = distinct.indices.to_numpy().astype(np.int64)
+        self.ids, self.count = known.encode_each(distinct.dictionary.to_pylist())
         self.group = groups_of(np.cumsum(known.a.size[self.ids[0]]), np.cumsum(known.b.size[self.ids[1]]))
         self.groups = int(self.group[1][-1]) + 1 if len(self.group[1]) else 0
-        # Groups before each text: texts have whole groups.
-        self.group_first = np.searchsorted(self.group[1], np.arange(self.groups + 1))
-        self.text_group = np.searchsorted(self.group_first, self.first[1])
+        owner = np.repeat(np.arange(len(self.count[1])), self.count[1])
+        self.group_part = np.zeros(self.groups, np.int64)
+        self.group_part[self.group[1]] = owner
+        # Links: each pair of ids in a group, how often, and in which part.
         (ga, a, na), (gb, b, nb) = (self._distinct(i) for i in (0, 1))
-        begin = np.searchsorted(gb, np.arange(self.groups + 1))
-        width = np.diff(begin)[ga]
+        inside = np.bincount(gb, minlength=self.groups)
+        width = inside[ga]
         left = np.repeat(np.arange(len(ga)), width)
-        right = np.arange(len(left)) - np.repeat(np.cumsum(width) - width, width) + begin[ga][left]
-        self.pair = a[left] << 32 | b[right]
+        right = np.arange(len(left)) + np.repeat((np.cumsum(inside) - inside)[ga] - np.cumsum(width) + width, width)
+        self.pair = a[left] << ID_BITS | b[right]
         self.times = na[left] * nb[right]
-        self.text = np.searchsorted(self.text_group, ga[left], "right") - 1
+        self.pair_part = self.group_part[ga[left]]
 
     def _distinct(self, side: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each id of each group once: group, id and how often."""
-        found, count = np.unique(self.group[side] << 32 | self.ids[side], return_counts=True)
-        return found >> 32, found & 0xFFFFFFFF, count
+        found, count = _counted(self.group[side] << ID_BITS | self.ids[side])
+        return found >> ID_BITS, found & (1 << ID_BITS) - 1, count
 
     def documents(self) -> tuple[np.ndarray, np.ndarray]:
         """Each linked pair once, and how many of the texts hold it linked."""
-        order = np.lexsort((self.text, self.pair))
-        pair, text = self.pair[order], self.text[order]
-        new = np.concatenate([[True], (pair[1:] != pair[:-1]) | (text[1:] != text[:-1])])[: len(pair)]
-        return np.unique(pair[new], return_counts=True)
+        texts = np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
+        held, _ = _counted(self.part * len(self.first) + texts)
+        part, text = np.divmod(held, len(self.first))
+        links = np.bincount(self.pair_part, minlength=len(self.count[0]))
+        width = links[part]
+        at = np.arange(width.sum()) + np.repeat((np.cumsum(links) - links)[part] - np.cumsum(width) + width, width)
+        held, _ = _counted(self.pair[at] << 63 - 2 * ID_BITS | np.repeat(text, width))
+        return _counted(held >> 63 - 2 * ID_BITS)
+
+    def per_text(self, values: np.ndarray) -> pa.Array:
+        """Sums of a value of each part."""
+        total = np.concatenate([[0], np.cumsum(values[self.part], dtype=np.int64)])
+        return pa.array(np.diff(total[self.first]), pa.int64())
+
+    def per_link(self, values: np.ndarray) -> pa.Array:
+        """Sums of a value of each link."""
+        total = np.concatenate([[0], np.cumsum(values * self.times, dtype=np.int64)])
+        return self.per_text(np.diff(total[np.searchsorted(self.pair_part, np.arange(len(self.count[0]) + 1))]))
 
     def written(self) -> pa.Array:
         """Groups of each text as `a1,a2|b1;a3|b2,b3`."""
         (a, b), (ga, gb) = self.ids, self.group
-        end_a, end_b = np.searchsorted(ga, np.arange(1, self.groups + 1)), self.group_first[1:]
-        out = np.zeros(len(a) + len(b), np.int64)
-        at_a, at_b = np.arange(len(a)) + self.group_first[ga], np.arange(len(b)) + end_a[gb]
-        out[at_a], out[at_b] = 3 * a, 3 * b
-        out[at_a[end_a - 1]] += 1
-        out[at_b[end_b - 1]] += 2
-        data, begin = _joined(_numbers(), out)
-        edges = begin[self.first[0] + self.first[1]].tolist()
+        end_a, end_b = (np.cumsum(np.bincount(g, minlength=self.groups)) for g in self.group)
+        at_a, at_b = np.arange(len(a)) + (np.concatenate([[0], end_b]))[ga], np.arange(len(b)) + end_a[gb]
+        marked = np.zeros(len(a) + len(b), np.int64)
+        marked[at_a], marked[at_b] = 3 * a, 3 * b
+        marked[at_a[end_a - 1]] += 1
+        marked[at_b[end_b - 1]] += 2
+        data, begin = _joined(_numbers(), marked)
+        edges = begin[np.concatenate([[0], np.cumsum(self.count[0] + self.count[1])])]
+        parts = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges.tobytes()), pa.py_buffer(data)])
+        data, begin = _joined(parts, self.part)
+        edges = begin[self.first].tolist()
         return pa.array([data[x : max(x, y - 1)].decode() for x, y in zip(edges, edges[1:])], pa.string())
 
-    def per_text(self, values: np.ndarray) -> pa.Array:
-        """Sums of a value for each link."""
-        total = np.concatenate([[0], np.cumsum(values * self.times, dtype=np.int64)])
-        order = np.searchsorted(self.text, np.arange(len(self.first[0])))
-        return pa.array(np.diff(total[order]), pa.int64())
-
 
 @functools.lru_cache(maxsize=1)
 def _numbers() -> pa.Array:
     """Each id as text, followed by a comma, a bar or a semicolon."""
-    return pa.array([f"{i}{mark}".encode() for i in range(1 << 16) for mark in ",|;"], pa.large_binary())
+    return pa.array([f"{i}{mark}".encode() for i in range(1 << ID_BITS) for mark in ",|;"], pa.large_binary())
 
 
 MEASURES = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
@@ -223,7 +252,7 @@ def align(docs: DataFrame, text: str = "text", columns: list[str] | None = None,
 
     asked = stored(blocks.mapInArrow(ask, "block long, pair long, held long"), "linked-tokens")
     counts = asked.groupBy("pair").agg(F.sum("held").alias("count"))
-    best = F.max("count").over(Window.partitionBy(F.shiftright("pair", 32)))  # no more rows than vocabulary b has tokens
+    best = F.max("count").over(Window.partitionBy(F.shiftright("pair", ID_BITS)))  # no more rows than vocabulary b has tokens
     counts = counts.withColumn("best", F.col("count") == best)
     answers = asked.select("block", "pair").join(counts, "pair").groupBy("block").agg(
         F.array_sort(F.collect_list(F.struct("pair", "count", "best"))).alias("answers"))
@@ -238,9 +267,9 @@ def align(docs: DataFrame, text: str = "text", columns: list[str] | None = None,
                     known = batch.column("answers")[i].values
                     at = np.searchsorted(known.field("pair").to_numpy(), found.pair)
                     count, best = (known.field(c).to_numpy(zero_copy_only=False)[at].astype(np.int64) for c in ("count", "best"))
-                sizes = [pa.array(np.diff(x), pa.int64()) for x in (*found.first, found.text_group)]
-                yield pa.RecordBatch.from_arrays([rows.field("row"), *sizes, found.per_text(np.ones_like(count)), found.per_text(best),
-                                                  found.per_text(count), found.written()], schema.names)
+                sizes = [found.per_text(x) for x in (*found.count, np.bincount(found.group_part, minlength=len(found.count[0])))]
+                yield pa.RecordBatch.from_arrays([rows.field("row"), *sizes, found.per_link(np.ones_like(count)), found.per_link(best),
+                                                  found.per_link(count), found.written()], schema.names)
 
     schema = T.StructType([frame.schema["row"], *T.StructType.fromDDL(MEASURES).fields])
     return blocks.join(answers, "block", "left").mapInArrow(finish, schema)

@@ -32,14 +32,13 @@ def plain():
 
 
 ODD = ["a  b", " a", "a ", "  ", "a\n b\n\n c \nd", "a▁b", "</s> <|endoftext|><unk> <0x0A>", "\x00", "é ﬁ � a\xa0b", "don't 'S it's 12a3", "a" * 700,
-       "x\t\t y", "🎉🎉 日本語テキスト", "  　z"]
+       "x\t\t y", "a\n \nb c\n ", "a\n b \n\n c\n", "🎉🎉 日本語テキスト", "  　z"]
 
 
 def test_tokens_equal_those_of_the_whole_text(known, plain, texts):
     for text in [*ODD, *texts]:
         a, b = plain(text or "")
-        got = known.encode(text)
-        assert [memoryview(x).cast("I").tolist() for x in got] == [[i for i, _ in a], [i for i, _ in b]], text
+        assert [ids.tolist() for ids in known.encode(text or "")] == [[i for i, _ in a], [i for i, _ in b]], text
 
 
 def groups(a, b):
