@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm import alignment, decontaminate, language, packing, quality, secrets, simhash, substrings, urls, wavelet
+from sensorflow.llm import alignment, decontaminate, jaccard, language, packing, quality, secrets, simhash, substrings, urls, wavelet
 from sensorflow.session import new_work_dir
 from sensorflow.sources.tables import read_table
 
@@ -89,3 +89,8 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = alignment.align(read_table(spark, tables_dir, "documents"), columns=["doc_id"])
     groups = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     return found.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", groups.alias("groups_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return jaccard.similar_documents(read_table(spark, tables_dir, "documents")).withColumnRenamed("n_ngrams", "n_shingles")
