@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.operators.aggregates import latest_by
+from sensorflow.operators.scan import Scan, hot_key_slices, ordered_scan
 
 
 def last_values(readings: DataFrame, order, key: str = "id", value: str = "temperature") -> DataFrame:
@@ -39,3 +40,20 @@ def upsert_changes(store: DataFrame, changes: DataFrame, key: str = "id", value:
               .when(F.col("old_temperature") == F.col("new_temperature"), F.lit("unchanged"))
               .otherwise(F.lit("update")))
     return joined.select(key, "old_temperature", "new_temperature", action.alias("action"))
+
+
+def value_history(store: DataFrame, readings: DataFrame) -> DataFrame:
+    """Every state of a table that readings have updated one after another: ``id, temperature, valid_from, valid_to``.
+
+    ``store`` is the table before them. A reading sets its id's temperature from its ``arrival_ts`` on; of several
+    at one time only the last by partition and offset counts, and one that leaves the temperature as it is makes no
+    new version. ``valid_from`` is null for the first contents and ``valid_to`` for the current ones.
+    """
+    last = readings.groupBy("id", "arrival_ts").agg(F.max_by("temperature", F.struct("kafka_partition", "kafka_offset")).alias("temperature"))
+    rows = store.select("id", F.lit(None).cast("timestamp").alias("arrival_ts"), "temperature").unionByName(last)
+    slices = hot_key_slices(rows, "id", F.greatest(F.unix_micros("arrival_ts"), F.lit(0)))
+    order = ["arrival_ts"]  # null, the first contents, comes first
+    seen = ordered_scan(rows.withColumn("slice", slices), ["id"], order, "slice", [Scan("before", "lag", F.col("temperature"))])
+    changed = F.col("arrival_ts").isNull() | F.col("before").isNull() | (F.col("before") != F.col("temperature"))
+    versions = ordered_scan(seen.where(changed), ["id"], order, "slice", [Scan("valid_to", "lead", F.col("arrival_ts"))])
+    return versions.select("id", "temperature", F.col("arrival_ts").alias("valid_from"), "valid_to")

@@ -9,14 +9,17 @@ nothing is deleted. Inputs that do not parse are written to a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators import routing, windows
-from sensorflow.operators.readings import READ_ORDER, account_for_lines, file_readings, parse_file_lines, parse_feed
+from sensorflow.operators.readings import (
+    READ_ORDER, account_for_lines, file_readings, invalid_file_lines, parse_feed, parse_file_lines,
+)
 from sensorflow.operators.scan import Scan, hot_key_buckets, keyed_row_number, ordered_scan
 from sensorflow.operators.words import word_count, word_tokens
-from sensorflow.sinks.tables import VersionedTable
+from sensorflow.sinks.tables import AppendTable, VersionedTable
+from sensorflow.sources.text import read_large_files
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -102,3 +105,13 @@ def files_load_report(files: DataFrame, out: str) -> DataFrame:
     return lines.groupBy("path").agg(
         F.sum("copies").alias("total_rows"), F.sum(F.col("copies") - 1).alias("repeated_rows"),
         *[F.count_if(F.col("fate") == fate).alias(f"{fate}_lines") for fate in ("blank", "valid", "rejected")])
+
+
+def load_large_files(spark: SparkSession, path: str, quarantine: AppendTable) -> DataFrame:
+    """Readings of text files of any size with the number of their line in the file; other lines go to ``quarantine``.
+
+    Several tasks read each file. Quarantined lines are unchanged and keep their numbers.
+    """
+    lines = read_large_files(spark, path)
+    quarantine.write_batch(invalid_file_lines(lines), 0)
+    return parse_file_lines(lines).where("valid").select(F.col("line_no").alias("file_line"), "id", "timestamp", "temperature")

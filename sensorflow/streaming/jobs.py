@@ -340,6 +340,40 @@ def silence_alerts(messages: DataFrame, sink: AppendTable, quarantine: AppendTab
                          delay, available_now, trigger_interval)
 
 
+def silence_by_clock(messages: DataFrame, sink: AppendTable, checkpoint: str, interval_ms: int = 120_000, replayed: bool = False,
+                     available_now: bool = False, trigger_interval: str = "10 seconds") -> StreamingQuery:
+    """Alert when a sensor has sent nothing for ``interval_ms`` by the clock, and after each further interval.
+
+    The clock runs on when the whole topic is dead: alerts need no message from any sensor. With ``replayed``
+    the clock is instead the arrival time of the messages, of whatever kind, less a second; they must come in
+    that order but for less than a second. Alerts: ``id, alert_ts, last_arrival, last_ts_ms, last_temperature``.
+    """
+    from sensorflow.streaming.processors import CLOCK_SILENCE_OUTPUT, SilenceByClock
+    sink = sink.bound(checkpoint)
+    _use_rocksdb(messages.sparkSession)
+    # Invalid messages move the clock too. They are spread over a few keys that no sensor has.
+    no_sensor = F.concat(F.lit("\0"), F.pmod("kafka_offset", F.lit(64)).cast("string"))
+    parsed = parse_feed(messages).select(
+        F.when(F.col("valid"), F.col("id")).otherwise(no_sensor).alias("id"), "arrival_ts", F.unix_micros("arrival_ts").alias("arrival_us"),
+        "kafka_partition", "kafka_offset", "valid", F.coalesce("ts_ms", F.lit(0)).alias("ts_ms"), "temperature")
+    if replayed:
+        parsed = parsed.withWatermark("arrival_ts", "1 second")
+    alerts = parsed.groupBy("id").transformWithStateInPandas(
+        SilenceByClock(interval_ms, not replayed), outputStructType=CLOCK_SILENCE_OUTPUT, outputMode="Append",
+        timeMode="EventTime" if replayed else "ProcessingTime")
+    alerts = alerts.select("id", F.timestamp_micros("alert_us").alias("alert_ts"), F.timestamp_micros("last_us").alias("last_arrival"),
+                           "last_ts_ms", "last_temperature")
+    return _start(alerts.writeStream.foreachBatch(lambda b, i: sink.write_batch(b, i)), checkpoint, available_now, trigger_interval)
+
+
+def record_changes(messages: DataFrame, changes: AppendTable, checkpoint: str, available_now: bool = True,
+                   trigger_interval: str = "10 seconds") -> StreamingQuery:
+    """Append what the topic sets in the ``sensor`` table and when, for :func:`sensorflow.operators.store.value_history`."""
+    changes = changes.bound(checkpoint)
+    valid = _valid_feed(messages).select("id", "temperature", *ARRIVAL_ORDER)
+    return _start(valid.writeStream.foreachBatch(lambda b, i: changes.write_batch(b, i)), checkpoint, available_now, trigger_interval)
+
+
 def consume_as_group(messages: DataFrame, group: str, sink: AppendTable, commits: AppendTable, checkpoint: str,
                      available_now: bool = True, trigger_interval: str = "10 seconds") -> StreamingQuery:
     """Deliver messages to ``sink`` and record the group's processed offsets in ``commits``.
@@ -373,6 +407,7 @@ def consume_as_group(messages: DataFrame, group: str, sink: AppendTable, commits
 # every remaining window final.
 END_KEY = "~end~"
 END_MS = 253_402_300_799_000
+LAST_MS = END_MS + 999
 
 
 def end_of_input_line(feed: str) -> str:
@@ -439,6 +474,23 @@ def tick_window_sums(lines: DataFrame, sink: AppendTable, quarantine: AppendTabl
     return Queries(main, side)
 
 
+def marker_window_sums(lines: DataFrame, sink: AppendTable, checkpoint: str, marker: str = "A", size: str = "5 seconds",
+                       delay: str = "1 second", available_now: bool = True, trigger_interval: str = "5 seconds") -> StreamingQuery:
+    """Per key and window, sum and count of tick times, where only lines of the ``marker`` key move the watermark.
+
+    The watermark is the markers' highest time less ``delay``, so a stray time of another key closes no window.
+    Each window is appended once; lines of windows that were closed before are dropped.
+    """
+    from sensorflow.functions.parsing import with_tick_columns
+    sink = sink.bound(checkpoint)
+    ticks = with_tick_columns(lines.where(F.col("feed") == "ticks")).where(F.col("valid") & (F.col("ts_ms") <= LAST_MS))
+    ticks = ticks.select("key", "ts_ms", event_time().alias("event_time"))
+    timed = ticks.where(F.col("key") == marker).withWatermark("event_time", delay).unionByName(ticks.where(F.col("key") != marker))
+    sums = timed.groupBy("key", F.window("event_time", size).alias("w")).agg(F.sum("ts_ms").alias("ts_sum"), F.count(F.lit(1)).alias("lines"))
+    sums = sums.select("key", F.unix_millis("w.start").alias("window_start"), F.unix_millis("w.end").alias("window_end"), "ts_sum", "lines")
+    return _start(sums.writeStream.outputMode("append").foreachBatch(lambda b, i: sink.write_batch(b, i)), checkpoint, available_now, trigger_interval)
+
+
 def probe_sessions(lines: DataFrame, sink: AppendTable, quarantine: AppendTable, checkpoint: str,
                    gap: str = "500 milliseconds", delay: str = "10 seconds", available_now: bool = True,
                    trigger_interval: str = "5 seconds") -> Queries:

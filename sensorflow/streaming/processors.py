@@ -220,6 +220,66 @@ class SilenceAlerts(_EventTimeAlerts):
         return self.reading[2]
 
 
+CLOCK_SILENCE_OUTPUT = "id string, alert_us long, last_us long, last_ts_ms long, last_temperature double"
+
+
+class SilenceByClock(StatefulProcessor):
+    """Alert every ``interval`` after a sensor's last arrival, by the clock, until it sends again.
+
+    Rows need ``arrival_us`` (microseconds), ``kafka_partition``, ``kafka_offset``, ``valid``, ``ts_ms`` and
+    ``temperature``; invalid ones are passed over. The clock is the processing time, or else the watermark.
+    """
+
+    def __init__(self, interval_ms: int, processing_time: bool):
+        self.interval_us = 1000 * int(interval_ms)
+        self.processing_time = processing_time
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.last = handle.getValueState("last", StructType([
+            StructField("at", LongType()), StructField("ts", LongType()), StructField("t", DoubleType()), StructField("due", LongType())]))
+
+    def _alerts(self, key, before: int, out: list) -> None:
+        """Emit what is due before a time."""
+        at, ts, t, due = self.last.get()
+        while due < before:
+            out.append((key[0], due, at, ts, t))
+            due += self.interval_us
+        self.last.update((at, ts, t, due))
+
+    def _wait(self) -> None:
+        for timer in list(self.handle.listTimers()):
+            self.handle.deleteTimer(timer)
+        self.handle.registerTimer(self.last.get()[3] // 1000 + 1)
+
+    @staticmethod
+    def _frame(out: list):
+        if out:
+            yield pd.DataFrame(out, columns=["id", "alert_us", "last_us", "last_ts_ms", "last_temperature"])
+
+    def handleInputRows(self, key, rows, timerValues):
+        batch = pd.concat(list(rows), ignore_index=True)
+        batch = batch[batch["valid"]].sort_values(["arrival_us", "kafka_partition", "kafka_offset"])
+        out = []
+        for at, ts, t in zip(batch["arrival_us"].tolist(), batch["ts_ms"].tolist(), batch["temperature"].tolist()):
+            if self.last.exists():
+                self._alerts(key, at, out)
+            self.last.update((int(at), int(ts), float(t), int(at) + self.interval_us))
+        if len(batch):
+            self._wait()
+        yield from self._frame(out)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        now = timerValues.getCurrentProcessingTimeInMs() if self.processing_time else timerValues.getCurrentWatermarkInMs()
+        out = []
+        self._alerts(key, 1000 * now + 1, out)
+        self._wait()
+        yield from self._frame(out)
+
+    def close(self) -> None:
+        pass
+
+
 FOLD_OUTPUTS = {
     "running_min_by": "id string, path string, line_no long, min_timestamp long, min_temperature double",
     "running_reduce": "id string, path string, line_no long, timestamp long, temperature double",
