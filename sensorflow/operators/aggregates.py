@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorflow.functions.parsing import MAX_TIMESTAMP_MS
 from sensorflow.operators.readings import ARRIVAL_ORDER
 
 DAY_MS = 86_400_000
@@ -18,14 +19,14 @@ HOUR_US = 3_600_000_000
 
 
 def utc_day(ts_ms: str = "ts_ms"):
-    """UTC calendar date of an epoch-millisecond column, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(F.col(ts_ms) / F.lit(DAY_MS)).cast("int"))
+    """UTC calendar date of an epoch-millisecond column, independent of the session zone; null if no date can hold it."""
+    return F.date_from_unix_date(F.floor(F.col(ts_ms) / F.lit(DAY_MS)).try_cast("int"))
 
 
 def utc_hour_of_ms(ts_ms: str = "ts_ms"):
-    """Epoch milliseconds truncated to the UTC hour, as a TIMESTAMP."""
+    """Epoch milliseconds truncated to the UTC hour, as a TIMESTAMP; null if no timestamp can hold it."""
     c = F.col(ts_ms)
-    return F.timestamp_millis(c - F.pmod(c, F.lit(HOUR_MS)))
+    return F.when(c.between(HOUR_MS - MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), F.timestamp_millis(c - F.pmod(c, F.lit(HOUR_MS))))
 
 
 def utc_hour_of_ts(ts: str = "arrival_ts"):
@@ -113,9 +114,11 @@ def arrival_lag_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFr
     """Per UTC hour of arrival: message count and approximate median and 99th percentile of lag.
 
     Lag is arrival time in whole milliseconds minus event time; it can be
-    negative when a device clock runs ahead.
+    negative when a device clock runs ahead. One beyond 64 bits counts as the
+    largest 64-bit number, which keeps its rank.
     """
-    lag = F.floor(F.unix_micros("arrival_ts") / F.lit(1000)).cast("long") - F.col("ts_ms")
+    lag = F.floor(F.unix_micros("arrival_ts") / F.lit(1000)).cast("long")
+    lag = F.coalesce(F.try_subtract(lag, F.col("ts_ms")), F.lit((1 << 63) - 1))
     q = F.percentile_approx(lag, [0.5, 0.99], accuracy)
     return (readings.groupBy(utc_hour_of_ts().alias("hour"))
             .agg(F.count(F.lit(1)).alias("messages"), q.alias("_q"))

@@ -34,6 +34,7 @@ from sensorflow.operators.windows import session_starts
 
 DEFAULT_INTERVAL_MS = 120_000
 EVENT_ORDER = ("ts_ms", *ARRIVAL_ORDER)
+_ALERT_RUN = 10_000
 
 
 def highest_time(readings: DataFrame, ts_col: str = "ts_ms") -> Column:
@@ -89,7 +90,7 @@ def with_neighbours(readings: DataFrame, bucket: Column, order=EVENT_ORDER) -> D
 
 def rising_from(neighbours: DataFrame, horizon: Column, interval_ms: int = DEFAULT_INTERVAL_MS) -> DataFrame:
     """Rising alerts from :func:`with_neighbours` output."""
-    due = F.col("ts_ms") + F.lit(interval_ms)
+    due = F.try_add("ts_ms", F.lit(interval_ms))  # null beyond 64 bits, which no horizon passes
     fires = ((F.col("temperature") > F.col("_prev_t"))
              & (F.col("_next_fall").isNull() | (F.col("_next_fall") > due))
              & (due < horizon))
@@ -100,12 +101,18 @@ def rising_from(neighbours: DataFrame, horizon: Column, interval_ms: int = DEFAU
 
 def silence_from(neighbours: DataFrame, horizon: Column, interval_ms: int = DEFAULT_INTERVAL_MS,
                  repeat: bool = True) -> DataFrame:
-    """Silence alerts from a DataFrame with each reading's next time ``_next_ts``."""
+    """Silence alerts from a DataFrame with each reading's next time ``_next_ts``.
+
+    A silence of more milliseconds than 64 bits hold gives none.
+    """
     limit = F.least(F.coalesce(F.col("_next_ts"), horizon), horizon)
-    count = F.floor((limit - F.col("ts_ms") - F.lit(1)) / F.lit(interval_ms)).cast("long")
+    count = F.floor((F.try_subtract(limit, F.col("ts_ms")) - F.lit(1)) / F.lit(interval_ms)).cast("long")
     if not repeat:
         count = F.least(count, F.lit(1).cast("long"))
-    due = neighbours.where(count >= 1).withColumn("_k", F.explode(F.sequence(F.lit(1).cast("long"), count)))
+    # A long silence is cut into runs of alerts first, so that no row holds all their numbers.
+    run = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_count"), F.lit(_ALERT_RUN).cast("long")))
+    due = neighbours.withColumn("_count", count).where("_count >= 1").withColumn("_from", run)
+    due = due.withColumn("_k", F.explode(F.sequence("_from", F.least(F.col("_count"), F.col("_from") + F.lit(_ALERT_RUN - 1)))))
     return due.select("id", (F.col("ts_ms") + F.col("_k") * F.lit(interval_ms)).alias("alert_ms"),
                       F.col("ts_ms").alias("last_ts_ms"), F.col("temperature").alias("last_temperature"))
 
@@ -219,12 +226,12 @@ def silence_alerts(readings: DataFrame, bucket: Column, interval_ms: int = DEFAU
 
 
 def silence_gaps(readings: DataFrame, bucket: Column, interval_ms: int = DEFAULT_INTERVAL_MS) -> DataFrame:
-    """Per id, each pair of consecutive distinct times further apart than the interval."""
+    """Per id, each pair of consecutive distinct times further apart than the interval; ``gap_ms`` is null beyond 64 bits."""
     times = readings.select("id", "ts_ms").distinct().withColumn("_gap_bucket", bucket)
     with_next = ordered_scan(times, ["id"], ["ts_ms"], "_gap_bucket", [Scan("_next", "lead", F.col("ts_ms"))])
-    return (with_next.where(F.col("_next") - F.col("ts_ms") > interval_ms)
-            .select("id", F.col("ts_ms").alias("gap_start_ms"), F.col("_next").alias("gap_end_ms"),
-                    (F.col("_next") - F.col("ts_ms")).alias("gap_ms")))
+    gap = F.try_subtract("_next", "ts_ms")
+    return (with_next.where(F.col("_next").isNotNull() & F.coalesce(gap > interval_ms, F.lit(True)))
+            .select("id", F.col("ts_ms").alias("gap_start_ms"), F.col("_next").alias("gap_end_ms"), gap.alias("gap_ms")))
 
 
 def rising_episodes(readings: DataFrame, bucket: Column, interval_ms: int = DEFAULT_INTERVAL_MS, order=EVENT_ORDER) -> DataFrame:

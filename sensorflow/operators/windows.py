@@ -61,10 +61,11 @@ def hourly_as_published(readings: DataFrame, delay_ms: int = 600_000) -> DataFra
     """Per id and hour of ``ts_ms``, count and mean temperature as first published and as corrected by late arrivals.
 
     An hour is published ``delay_ms`` after its end, from what had arrived
-    before that moment: 0 readings and a null mean if nothing had.
+    before that moment: 0 readings and a null mean if nothing had. An hour
+    whose start is below all 64-bit numbers has a null start and isn't published.
     """
     hour = 3_600_000
-    start = F.col("ts_ms") - F.pmod("ts_ms", F.lit(hour))
+    start = F.try_subtract("ts_ms", F.pmod("ts_ms", F.lit(hour)))
     in_time = F.unix_millis("arrival_ts") - F.lit(hour + delay_ms) < F.col("hour_start")
     early = F.when(in_time, F.col("temperature"))
     return (readings.withColumn("hour_start", start).groupBy("id", "hour_start")
@@ -134,6 +135,11 @@ def count_window_sliding_sum(numbered: DataFrame, size: int = 10, slide: int = 2
     return sums.where(F.col("_here") & (F.col("reading_no") % slide == 0)).drop("_here")
 
 
+def _apart(later: Column, earlier: Column, gap_ms: int) -> Column:
+    """Whether two times are more than the gap apart; a difference beyond 64 bits is."""
+    return F.coalesce(F.try_subtract(later, earlier) > gap_ms, F.lit(True))
+
+
 def session_starts(df: DataFrame, gap_ms: int, bucket: Column, key: str = "id", ts_col: str = "ts_ms",
                    tiebreak=(), previous: str | None = None) -> DataFrame:
     """Add ``session_start``: rows of a key at most ``gap_ms`` apart chain into one session.
@@ -156,14 +162,14 @@ def session_starts(df: DataFrame, gap_ms: int, bucket: Column, key: str = "id",
     local = (staged
              .withColumn("_ss_rn", F.row_number().over(w))
              .withColumn("_ss_previous", F.lag(value).over(w))
-             .withColumn("_ss_open", F.when((F.col("_ss_rn") > 1) & (ts - F.lag(ts_col).over(w) > gap_ms), ts))
+             .withColumn("_ss_open", F.when((F.col("_ss_rn") > 1) & _apart(ts, F.lag(ts_col).over(w), gap_ms), ts))
              .withColumn("_ss_local", F.max("_ss_open").over(w.rowsBetween(Window.unboundedPreceding, 0))))
     summary = staged.groupBy(*part).agg(F.min(ts_col).alias("_s_first"), F.max(ts_col).alias("_s_last"),
                                         F.max_by(value, F.struct(*order)).alias("_s_value"))
     opens = local.groupBy(*part).agg(F.max("_ss_open").alias("_s_open"))
     cw = Window.partitionBy(key).orderBy("_ss_bucket")
     prev_last = F.lag("_s_last").over(cw)
-    first_open = prev_last.isNull() | (F.col("_s_first") - prev_last > gap_ms)
+    first_open = prev_last.isNull() | _apart(F.col("_s_first"), prev_last, gap_ms)
     carry = (summary.join(opens, part, "left")
              .withColumn("_c_first_open", first_open)
              .withColumn("_c_bucket_open", F.greatest("_s_open", F.when(F.col("_c_first_open"), F.col("_s_first"))))
@@ -180,9 +186,9 @@ def session_starts(df: DataFrame, gap_ms: int, bucket: Column, key: str = "id",
 
 def sessions(df: DataFrame, gap_ms: int, bucket: Column, aggs, key: str = "id", ts_col: str = "ts_ms",
              tiebreak=()) -> DataFrame:
-    """One row per session: ``session_start``, ``session_end`` = last time + gap, and ``aggs``."""
+    """One row per session: ``session_start``, ``session_end`` = last time + gap (null beyond 64 bits), and ``aggs``."""
     tagged = session_starts(df, gap_ms, bucket, key, ts_col, tiebreak)
     return (tagged.groupBy(key, "session_start")
             .agg(F.max(ts_col).alias("_last"), *aggs)
-            .withColumn("session_end", F.col("_last") + F.lit(gap_ms))
+            .withColumn("session_end", F.try_add("_last", F.lit(gap_ms)))
             .drop("_last"))

@@ -18,8 +18,8 @@ from sensorflow.functions.parsing import (
     classify_field, comma_fields, to_finite_double, to_long, trim_ascii, with_key_number_columns,
 )
 from sensorflow.functions.render import double_text, reading_text
-from sensorflow.operators import aggregates, alerts, offsets, routing, store, watermarks, windows
-from sensorflow.operators.readings import ARRIVAL_ORDER, feed_readings, invalid_feed_messages, parse_feed
+from sensorflow.operators import aggregates, alerts, backfill, devices, offsets, routing, store, watermarks, windows
+from sensorflow.operators.readings import ARRIVAL_ORDER, feed_readings, invalid_feed_messages, parse_feed, parse_file_lines
 from sensorflow.operators.scan import hot_key_slices, keyed_row_number
 from sensorflow.plans import common
 
@@ -200,9 +200,8 @@ def feed_minute_stats(spark: SparkSession, tables_dir: str, delay_ms: int = 600_
     time of any sensor minus ``delay_ms``) has reached its window's end.
     """
     scanned = _with_prior_max(spark, tables_dir)
-    wm = F.col("prior_max") - F.lit(delay_ms)
-    start = watermarks.window_start_ms(F.col("ts_ms"), 60_000)
-    kept = scanned.where(~watermarks.dropped(start, 60_000, wm))
+    wm = F.try_subtract("prior_max", F.lit(delay_ms))
+    kept = scanned.where(~watermarks.late(watermarks.last_ms(F.col("ts_ms"), 60_000), wm))
     return windows.minute_stats(kept, "1 minute")
 
 
@@ -311,3 +310,19 @@ def feed_store_after_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SQL table ``sensor`` after upserting the whole topic (last arrival wins)."""
     last = store.last_values(common.readings(spark, tables_dir), ARRIVAL_ORDER)
     return store.upsert(common.store(spark, tables_dir), last)
+
+
+def gap_backfill(spark: SparkSession, tables_dir: str, interval_ms: int = INTERVAL_MS) -> DataFrame:
+    """The topic's readings, completed from the uploaded files where a sensor was silent."""
+    files = parse_file_lines(common.files(spark, tables_dir)).where("valid")
+    return backfill.fill_silences(common.readings(spark, tables_dir), files, interval_ms)
+
+
+def misspelt_sensor_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids that split a sensor's history because they are spelled differently."""
+    return devices.misspelt_ids(common.readings(spark, tables_dir))
+
+
+def device_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The members of all JSON messages on the topic, typed."""
+    return devices.diagnostics(common.feed(spark, tables_dir))
