@@ -4,6 +4,8 @@ Each constant computes the same rows as the job of the same name in
 :mod:`sensorflow.plans.feed`, over views named after the stored tables.
 """
 
+from sensorflow.plans.files_sql import FILE_LINES_CTE
+
 # Valid readings of the topic: trimmed comma fields, integer timestamp, finite decimal temperature.
 FEED_PARSED_CTE = r"""
 WITH f AS (
@@ -343,3 +345,46 @@ SELECT id, CAST(delay_ms AS BIGINT) AS delay_ms, count(*) AS readings,
        sum(CASE WHEN prior_max - delay_ms >= ts_ms - (ts_ms % 60000) + 59999 THEN 1 ELSE 0 END) AS dropped_readings
 FROM pr, d GROUP BY id, delay_ms
 """
+
+# By the clock, that is arrival time, until ten minutes after the last message of any kind.
+DEAD_TOPIC_ALERT_SQL = FEED_PARSED_CTE + """
+, last AS (SELECT id, arrival_us, arg_max(ts_ms, (kafka_partition, kafka_offset)) AS ts_ms,
+                  arg_max(temperature, (kafka_partition, kafka_offset)) AS temperature
+           FROM readings GROUP BY id, arrival_us)
+, ends AS (SELECT max(epoch_us(arrival_ts)) + 600000000 AS horizon FROM sensor_feed)
+, lim AS (SELECT last.*, least(coalesce(lead(arrival_us) OVER (PARTITION BY id ORDER BY arrival_us), horizon + 1), horizon + 1) AS upto
+          FROM last, ends)
+SELECT id, make_timestamp(arrival_us + k * 120000000) AS alert_ts, make_timestamp(arrival_us) AS last_arrival,
+       ts_ms AS last_ts_ms, temperature AS last_temperature
+FROM (SELECT *, unnest(range(1, (upto - arrival_us - 1) // 120000000 + 1)) AS k FROM lim)
+"""
+
+STORE_HISTORY_SQL = FEED_PARSED_CTE + """
+, changes AS (
+  SELECT id, arg_max(temperature, (kafka_partition, kafka_offset)) AS temperature, arrival_us FROM readings GROUP BY id, arrival_us
+  UNION ALL SELECT id, temperature, NULL FROM sensor_store
+), seen AS (
+  SELECT *, lag(temperature) OVER (PARTITION BY id ORDER BY arrival_us NULLS FIRST) AS before FROM changes
+), versions AS (
+  SELECT * FROM seen WHERE arrival_us IS NULL OR before IS NULL OR before <> temperature
+)
+SELECT id, temperature, make_timestamp(arrival_us) AS valid_from,
+       make_timestamp(lead(arrival_us) OVER (PARTITION BY id ORDER BY arrival_us NULLS FIRST)) AS valid_to
+FROM versions
+"""
+
+GAP_BACKFILL_SQL = FEED_PARSED_CTE + "," + FILE_LINES_CTE.replace("WITH", "", 1).replace(" f AS", " ff AS").replace("FROM f\n", "FROM ff\n").replace(
+    " t AS", " ft AS").replace("FROM t\n", "FROM ft\n") + """
+, heard AS (SELECT DISTINCT id, ts_ms, temperature FROM readings)
+, times AS (SELECT DISTINCT id, ts_ms FROM heard)
+, filed AS (SELECT DISTINCT id, ts_ms, temperature FROM lines)
+, near AS (
+  SELECT filed.*, b.ts_ms AS before FROM filed ASOF LEFT JOIN times b ON filed.id = b.id AND filed.ts_ms >= b.ts_ms
+), beside AS (
+  SELECT near.*, a.ts_ms AS after FROM near ASOF LEFT JOIN times a ON near.id = a.id AND near.ts_ms <= a.ts_ms
+)
+SELECT id, ts_ms, temperature, 'feed' AS source FROM heard
+UNION ALL
+SELECT id, ts_ms, temperature, 'file' FROM beside
+WHERE before IS DISTINCT FROM ts_ms AND (before IS NULL OR after IS NULL OR after - before > 120000)
+"""

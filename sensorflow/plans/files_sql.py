@@ -83,3 +83,11 @@ SELECT path, line_no, arg_max(id, line) AS id, CAST(arg_max(timestamp, line) AS
        CAST(arg_max(temperature, line) AS VARCHAR) AS temp
 FROM lines GROUP BY path, line_no
 """
+
+# All stored lines, copies included, numbered in one order as if they stood in one file.
+LARGE_FILE_SQL = FILE_LINES_CTE + """
+, every AS (SELECT row_number() OVER (ORDER BY path, line_no, line) AS file_line, path, line_no,
+                   regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{FEFF}', '') AS line FROM sensor_files)
+SELECT file_line, id, timestamp, temperature
+FROM every JOIN (SELECT DISTINCT path, line_no, line, id, timestamp, temperature FROM lines) USING (path, line_no, line)
+"""

@@ -132,3 +132,18 @@ FROM w GROUP BY id, window_start
 
 WINDOW_EVENT_TUMBLING_REDUCE_SQL = _event_windows(2000, 2000)
 WINDOW_EVENT_SLIDING_REDUCE_SQL = _event_windows(5000, 2000)
+
+# One batch for each hour of arrival. The markers' highest time, less a second, closes windows; a line is
+# dropped if its window was closed two batches before.
+MARKER_WINDOW_SUM_SQL = TICKS_CTE + """
+, hours AS (SELECT hour, row_number() OVER (ORDER BY hour) AS n
+            FROM (SELECT DISTINCT date_trunc('hour', arrival_ts) AS hour FROM socket_lines WHERE feed = 'ticks'))
+, numbered AS (SELECT n, key, ts_ms, ts_ms - ((ts_ms % 5000) + 5000) % 5000 AS window_start
+               FROM ticks JOIN hours ON hour = date_trunc('hour', arrival_ts) WHERE ts_ms <= 253402300799999)
+, marks AS (SELECT n, greatest(0, coalesce(max(max(ts_ms) FILTER (key = 'A')) OVER (ORDER BY n) - 1000, 0)) AS w
+            FROM (SELECT hours.n, key, ts_ms FROM hours LEFT JOIN numbered USING (n)) GROUP BY n)
+SELECT key, window_start, window_start + 5000 AS window_end, CAST(sum(ts_ms) AS BIGINT) AS ts_sum, count(*) AS lines
+FROM numbered LEFT JOIN marks ON marks.n = numbered.n - 2
+WHERE window_start + 5000 > coalesce(w, 0) AND window_start + 5000 <= (SELECT max(w) FROM marks)
+GROUP BY key, window_start
+"""

@@ -34,6 +34,7 @@ PAIRS = {
     "late_cost": (feed.late_data_cost_by_delay, feed_sql.LATE_DATA_COST_BY_DELAY_SQL),
     "late_by_sensor": (feed.late_readings_by_sensor, feed_sql.LATE_READINGS_BY_SENSOR_SQL),
     "anomaly": (feed.reading_anomaly_baseline, feed_sql.READING_ANOMALY_BASELINE_SQL),
+    "gap_backfill": (feed.gap_backfill, feed_sql.GAP_BACKFILL_SQL),
     "consumer_lag": (feed.consumer_lag_by_partition, feed_sql.CONSUMER_LAG_BY_PARTITION_SQL),
     "resume": (feed.kafka_source_resume, feed_sql.KAFKA_SOURCE_RESUME_SQL),
     "feed_upsert": (feed.feed_store_after_upsert, feed_sql.FEED_UPSERT_STORE_SQL),
