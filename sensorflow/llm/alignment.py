@@ -13,11 +13,11 @@ from __future__ import annotations
 import base64
 import functools
 import os
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark import TaskContext
@@ -29,7 +29,7 @@ from sensorflow.llm.batches import rows_of, stored
 from sensorflow.llm.words import slices
 
 #: Text in one block of documents; a longer text is a block of its own.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 
 #: Ids are below 2**16; a pair of them is one number.
 ID_BITS = 16
@@ -38,7 +38,8 @@ _SPACE = "▁"
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Texts in which tokens may cross from one word to the next, or which begin or end with a space.
-_CROSSING = re.compile(rf"^ | (?:$| |(?<=\s )\s)|{_SPACE}")
+_WHITE = r"[\t-\r\x{85}\p{Z}]"
+_CROSSING = rf"^ | $|  |{_WHITE} {_WHITE}|{_WHITE} $|{_SPACE}"
 
 
 class Vocabularies:
@@ -149,10 +150,15 @@ class _Aligned:
     """The tokens of some texts, their groups and links. What can be cut by itself, mostly a word, is aligned once however often it comes."""
 
     def __init__(self, texts: pa.Array, known: Vocabularies):
-        parts = [[] if not t else [t] if _CROSSING.search(t) else t.split(" ") for t in texts.to_pylist()]
-        self.first = np.concatenate([[0], np.cumsum([len(p) for p in parts], dtype=np.int64)])
-        distinct = pa.array([p for some in parts for p in some], pa.string()).dictionary_encode()
-        self.part = distinct.indices.to_numpy().astype(np.int64)
+        texts = pc.fill_null(texts, "").take(pa.array(np.arange(len(texts))))  # a copy: splitting part of an array goes wrong
+        whole = pc.match_substring_regex(texts, _CROSSING)
+        words = pc.split_pattern(pc.if_else(pc.or_(whole, pc.equal(texts, "")), pa.scalar(None, pa.string()), texts), " ")
+        count = np.where(whole, 1, pc.fill_null(pc.list_value_length(words), 0))
+        self.first = np.concatenate([[0], np.cumsum(count, dtype=np.int64)])
+        distinct = pa.concat_arrays([words.flatten(), texts.filter(whole)]).dictionary_encode()
+        place = np.argsort(np.repeat(np.asarray(whole), count), kind="stable")  # whole texts come after all words there
+        self.part = np.empty(len(place), np.int64)
+        self.part[place] = distinct.indices
         self.ids, self.count = known.encode_each(distinct.dictionary.to_pylist())
         self.group = groups_of(np.cumsum(known.a.size[self.ids[0]]), np.cumsum(known.b.size[self.ids[1]]))
         self.groups = int(self.group[1][-1]) + 1 if len(self.group[1]) else 0
@@ -244,32 +250,39 @@ def align(docs: DataFrame, text: str = "text", columns: list[str] | None = None,
     item = T.StructType([frame.schema["row"], frame.schema["text"]])
     blocks = stored(frame.mapInArrow(pack, T.StructType([T.StructField("block", T.LongType()), T.StructField("docs", T.ArrayType(item))])), "text-blocks")
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                pair, count = _Aligned(batch.column("docs")[i].values.field("text"), _vocabularies(*vocabularies)).documents()
-                yield pa.RecordBatch.from_arrays([pa.repeat(batch.column("block")[i], len(pair)), pa.array(pair), pa.array(count)], ["block", "pair", "held"])
+    def each_block(work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable:
+        """Apply `work` to one block after another, whose arrays are given up before the next."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i in range(batch.num_rows):
+                    yield work(batch.slice(i, 1))
+                    pa.default_memory_pool().release_unused()
+
+        return run
 
-    asked = stored(blocks.mapInArrow(ask, "block long, pair long, held long"), "linked-tokens")
+    def ask(row: pa.RecordBatch) -> pa.RecordBatch:
+        pair, count = _Aligned(row.column("docs")[0].values.field("text"), _vocabularies(*vocabularies)).documents()
+        return pa.RecordBatch.from_arrays([pa.repeat(row.column("block")[0], len(pair)), pa.array(pair), pa.array(count)], ["block", "pair", "held"])
+
+    asked = stored(blocks.mapInArrow(each_block(ask), "block long, pair long, held long"), "linked-tokens")
     counts = asked.groupBy("pair").agg(F.sum("held").alias("count"))
     best = F.max("count").over(Window.partitionBy(F.shiftright("pair", ID_BITS)))  # no more rows than vocabulary b has tokens
     counts = counts.withColumn("best", F.col("count") == best)
     answers = asked.select("block", "pair").join(counts, "pair").groupBy("block").agg(
         F.array_sort(F.collect_list(F.struct("pair", "count", "best"))).alias("answers"))
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                rows = batch.column("docs")[i].values
-                found = _Aligned(rows.field("text"), _vocabularies(*vocabularies))
-                count = best = np.zeros(0, np.int64)
-                if len(found.pair):
-                    known = batch.column("answers")[i].values
-                    at = np.searchsorted(known.field("pair").to_numpy(), found.pair)
-                    count, best = (known.field(c).to_numpy(zero_copy_only=False)[at].astype(np.int64) for c in ("count", "best"))
-                sizes = [found.per_text(x) for x in (*found.count, np.bincount(found.group_part, minlength=len(found.count[0])))]
-                yield pa.RecordBatch.from_arrays([rows.field("row"), *sizes, found.per_link(np.ones_like(count)), found.per_link(best),
-                                                  found.per_link(count), found.written()], schema.names)
+    def finish(row: pa.RecordBatch) -> pa.RecordBatch:
+        docs = row.column("docs")[0].values
+        found = _Aligned(docs.field("text"), _vocabularies(*vocabularies))
+        count = best = np.zeros(0, np.int64)
+        if len(found.pair):
+            known = row.column("answers")[0].values
+            at = np.searchsorted(known.field("pair").to_numpy(), found.pair)
+            count, best = (known.field(c).to_numpy(zero_copy_only=False)[at].astype(np.int64) for c in ("count", "best"))
+        sizes = [found.per_text(x) for x in (*found.count, np.bincount(found.group_part, minlength=len(found.count[0])))]
+        return pa.RecordBatch.from_arrays([docs.field("row"), *sizes, found.per_link(np.ones_like(count)), found.per_link(best),
+                                           found.per_link(count), found.written()], schema.names)
 
     schema = T.StructType([frame.schema["row"], *T.StructType.fromDDL(MEASURES).fields])
-    return blocks.join(answers, "block", "left").mapInArrow(finish, schema)
+    return blocks.join(answers, "block", "left").mapInArrow(each_block(finish), schema)
