@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorflow.llm.batches import map_slices, map_texts, stored
+from sensorflow.llm.batches import BATCH_BYTES, map_slices, map_texts, stored
 from sensorflow.llm.components import components
-from sensorflow.llm.words import UNSPACED, mixed, window_names, word_names, words_of
+from sensorflow.llm.words import UNSPACED, mixed, slices, window_names, word_names, words_of
 
 NGRAM_WORDS = 4
 MIN_PERCENT = 85
@@ -73,7 +73,9 @@ def _frequencies(docs: DataFrame, text: str, width: int) -> np.ndarray:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            total += np.bincount((_ngrams(batch.column(0), width)[0] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+            for start, end in slices(batch.column(0), BATCH_BYTES):
+                found = _ngrams(batch.column(0).slice(start, end - start), width)[0]
+                total += np.bincount((found % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["counter", "n"])
 
@@ -139,30 +141,37 @@ def link(sets: list[np.ndarray], percent: int, united: np.ndarray | None = None)
     return root
 
 
-def _trees(percent: int):
+def _sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """The distinct n-grams of each text."""
+    found, count = _ngrams(texts, width)
+    return np.split(found, np.cumsum(count)[:-1])
+
+
+def _trees(width: int, percent: int):
     """Edges between the sets of each tile and the first set they lead to. Rows of a tile come one after another."""
 
-    def edges(names: list[int], sets: list[np.ndarray], near: list[bool]) -> pa.RecordBatch:
+    def edges(names: list[int], texts: list[pa.Array], near: list[bool]) -> pa.RecordBatch:
+        sets = [s for some in texts for s in _sets(some, width)]
         root = link(sets, percent, np.array(near) if any(near) else None)
         moved = np.flatnonzero(root != np.arange(len(root)))
         names = np.array(names, np.int64)
         return pa.RecordBatch.from_arrays([pa.array(names[moved]), pa.array(names[root[moved]])], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, names, sets, near = None, [], [], []
+        tile, names, texts, near = None, [], [], []
         for batch in batches:
             keys = zip(*[batch.column(c).to_pylist() for c in ("pivot", "part", "name", "near")], strict=True)
-            for (pivot, part, name, is_near), ngrams in zip(keys, batch.column("ngrams"), strict=True):
+            for row, (pivot, part, name, is_near) in enumerate(keys):
                 if (pivot, part) != tile:
                     if len(names) > 1:
-                        yield edges(names, sets, near)
-                    tile, names, sets, near = (pivot, part), [], [], []
+                        yield edges(names, texts, near)
+                    tile, names, texts, near = (pivot, part), [], [], []
                 if not names or names[-1] != name:
                     names.append(name)
-                    sets.append(np.frombuffer(ngrams.as_buffer(), np.uint64))
+                    texts.append(batch.column("text").slice(row, 1))
                     near.append(is_near)
         if len(names) > 1:
-            yield edges(names, sets, near)
+            yield edges(names, texts, near)
 
     return run
 
@@ -177,24 +186,23 @@ def _parts(near: Column, near_blocks: Column, far_blocks: Column) -> Column:
             .when(near_blocks == 0, pairs).otherwise(F.concat(pairs, beside)))
 
 
-def _divided(tiles: DataFrame, percent: int, most: int) -> tuple[DataFrame, DataFrame]:
+def _divided(tiles: DataFrame, width: int, percent: int, most: int) -> tuple[DataFrame, DataFrame]:
     """Parts of tiles that are too large for one tree, and links of their sets with the pivot.
 
     Sets linked with the pivot are linked with each other through it, so only the others need comparing with all.
     """
-    pivots = tiles.where("name = pivot").select("pivot", F.col("ngrams").alias("first"))
+    pivots = tiles.where("name = pivot").select("pivot", F.col("text").alias("first"))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = [_linked(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), percent)
-                    for a, b in zip(batch.column("ngrams"), batch.column("first"), strict=True)]
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("pivot", "name", "ngrams")], pa.array(near, pa.bool_())], ["pivot", "name", "ngrams", "near"])
+    def compare(batch: pa.RecordBatch) -> list[pa.Array]:
+        pairs = zip(*[_sets(batch.column(c), width) for c in ("text", "first")], strict=True)
+        return [*batch.columns[:4], pa.array([_linked(a, b, percent) for a, b in pairs], pa.bool_())]
 
-    told = stored(tiles.join(pivots, "pivot").mapInArrow(compare, "pivot long, name long, ngrams binary, near boolean"), "divided-tiles")
-    blocks = lambda near: F.ceil(F.sum(F.when(F.col("near") == near, F.octet_length("ngrams")).otherwise(0)) / (4 * most)).cast("int")
+    rows = tiles.join(pivots, "pivot").select("pivot", "name", "n", "text", "first")
+    told = stored(map_slices(rows, T.StructType.fromDDL("pivot long, name long, n long, text string, near boolean"), compare), "divided-tiles")
+    blocks = lambda near: F.ceil(F.sum(F.when(F.col("near") == near, F.col("n")).otherwise(0)) * 2 / most).cast("int")
     sizes = told.groupBy("pivot").agg(blocks(True).alias("near_blocks"), blocks(False).alias("far_blocks"))
     parts = told.join(sizes, "pivot").withColumn("part", F.explode(_parts(F.col("near"), F.col("near_blocks"), F.col("far_blocks"))))
-    return parts.select("pivot", "part", "name", "near", "ngrams"), told.where("near AND name <> pivot").select("name", "pivot")
+    return parts.select("pivot", "part", "name", "near", "text"), told.where("near AND name <> pivot").select("name", "pivot")
 
 
 def similar_documents(docs: DataFrame, text: str = "text", id: str = "doc_id", width: int = NGRAM_WORDS, percent: int = MIN_PERCENT,
@@ -217,36 +225,32 @@ def similar_documents(docs: DataFrame, text: str = "text", id: str = "doc_id", w
         place = np.arange(len(found)) - np.repeat(np.cumsum(count) - count, count)
         taken = place <= (count + (-percent * count) // 100)[owner]  # one more than may be missing
         name = mixed(_sums(mixed(found), count))[owner[taken]]
-        return [pa.array(name.view(np.int64)), pa.array(found[order][taken].view(np.int64))]
-
-    rare = map_slices(docs.select(F.col(f"`{text}`").alias("text")), T.StructType.fromDDL("name long, ngram long"), lambda b: rarest(b.column("text")))
-    same = Window.partitionBy("ngram")
-    shared = rare.select("name", F.min("name").over(same).alias("pivot"), F.max("name").over(same).alias("last"))
+        return [pa.array(name.view(np.int64)), pa.array(count[owner[taken]], pa.int32()), pa.array(found[order][taken].view(np.int64))]
+
+    rare = map_slices(docs.select(F.col(f"`{text}`").alias("text")), T.StructType.fromDDL("name long, n int, ngram long"), lambda b: rarest(b.column("text")))
+    # Of the documents with one n-gram, only those of like size can be linked: a tile ends where the next one is too large.
+    by_size = Window.partitionBy("ngram").orderBy("n", "name")
+    begins = F.coalesce(100 * F.lag("n").over(by_size) < percent * F.col("n"), F.lit(False)).cast("int")
+    sized = rare.withColumn("begins", begins).withColumn("run", F.sum("begins").over(by_size.rowsBetween(Window.unboundedPreceding, 0)))
+    same = Window.partitionBy("ngram", "run")
+    shared = sized.select("name", F.min("name").over(same).alias("pivot"), F.max("name").over(same).alias("last"))
     tiles = stored(shared.where("pivot < last").select("name", "pivot").distinct(), "ngram-tiles")
 
-    # The n-grams of one document of each set that is in any tile.
-    firsts = printed.join(tiles.select("name").distinct(), "name", "left_semi").groupBy("name").agg(F.min("id").alias("first"))
-    named = map_texts(docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text")), "text", None, "n long, name long", lambda texts: _set_names(texts, width))
-    chosen = named.join(firsts, (named["name"] == firsts["name"]) & named["row.id"].eqNullSafe(firsts["first"])).select(firsts["name"], F.col("row.text").alias("text"))
-
-    def listed(batch: pa.RecordBatch) -> list[pa.Array]:
-        found, count = _ngrams(batch.column("text"), width)
-        ends = (8 * np.concatenate([[0], np.cumsum(count)])).astype(np.int32)
-        return [batch.column("name"), pa.Array.from_buffers(pa.binary(), len(count), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(found.tobytes())])]
-
-    sets = map_slices(chosen, T.StructType.fromDDL("name long, ngrams binary"), listed)
-    members = tiles.join(sets, "name")
-    weights = tiles.join(printed.select("name", "n_ngrams").distinct(), "name").groupBy("pivot").agg(F.sum("n_ngrams").alias("n"))
-    large = stored(weights.where(F.col("n") > tree_ngrams).select("pivot"), "large-tiles")
+    # To each tile goes the text of one document of each of its sets.
+    sets = printed.where("n_ngrams > 0").groupBy("name").agg(F.min("id").alias("first"), F.max("n_ngrams").alias("n"))
+    tiles = stored(tiles.join(sets, "name"), "ngram-tiles")
+    named = map_texts(docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text")), "text", None, "n_ngrams long, own long", lambda texts: _set_names(texts, width))
+    members = tiles.join(named, (named["own"] == tiles["name"]) & named["row.id"].eqNullSafe(tiles["first"])).select("pivot", "name", "n", "row.text")
+    large = stored(tiles.groupBy("pivot").agg(F.sum("n").alias("n")).where(F.col("n") > tree_ngrams).select("pivot"), "large-tiles")
     links = None
     if not large.isEmpty():
-        parts, links = _divided(members.join(large, "pivot", "left_semi"), percent, tree_ngrams)
+        parts, links = _divided(members.join(large, "pivot", "left_semi"), width, percent, tree_ngrams)
         members = members.join(large, "pivot", "left_anti")
-    whole = members.select("pivot", F.lit("").alias("part"), "name", F.lit(False).alias("near"), "ngrams")
+    whole = members.select("pivot", F.lit("").alias("part"), "name", F.lit(False).alias("near"), "text")
     rows = (whole if links is None else whole.union(parts)).repartition("pivot", "part").sortWithinPartitions("pivot", "part", "name")
-    edges = rows.mapInArrow(_trees(percent), "a long, b long")
+    edges = rows.mapInArrow(_trees(width, percent), "a long, b long")
     roots = components(edges if links is None else edges.union(links)).withColumnsRenamed({"node": "name"})
-    rooted = printed.where("n_ngrams > 0").groupBy("name").agg(F.min("id").alias("first")).join(roots, "name", "left").withColumn("root", F.coalesce("root", "name"))
+    rooted = sets.join(roots, "name", "left").withColumn("root", F.coalesce("root", "name"))
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     found = rooted.join(least, "root").select("name", "component_id")
     linked = printed.where("n_ngrams > 0").join(found, "name").select("id", "n_ngrams", "component_id")
