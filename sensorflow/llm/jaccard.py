@@ -240,7 +240,8 @@ def similar_documents(docs: DataFrame, text: str = "text", id: str = "doc_id", w
     sets = printed.where("n_ngrams > 0").groupBy("name").agg(F.min("id").alias("first"), F.max("n_ngrams").alias("n"))
     tiles = stored(tiles.join(sets, "name"), "ngram-tiles")
     named = map_texts(docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text")), "text", None, "n_ngrams long, own long", lambda texts: _set_names(texts, width))
-    members = tiles.join(named, (named["own"] == tiles["name"]) & named["row.id"].eqNullSafe(tiles["first"])).select("pivot", "name", "n", "row.text")
+    # Tiles grow with the corpus, so they are never sent whole to each task.
+    members = tiles.hint("merge").join(named, (named["own"] == tiles["name"]) & named["row.id"].eqNullSafe(tiles["first"])).select("pivot", "name", "n", "row.text")
     large = stored(tiles.groupBy("pivot").agg(F.sum("n").alias("n")).where(F.col("n") > tree_ngrams).select("pivot"), "large-tiles")
     links = None
     if not large.isEmpty():
