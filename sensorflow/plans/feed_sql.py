@@ -118,6 +118,13 @@ SELECT id, make_timestamp(s) AS window_start, make_timestamp(s + 5000000) AS win
 FROM w GROUP BY id, s
 """
 
+# Windows of 5 s that begin every 5 s, and those that begin every 3 s.
+LIVE_WINDOWS_SQL = f"""
+SELECT *, 5 AS every_seconds FROM ({PROCESSING_TIME_WINDOW_SQL})
+UNION ALL BY NAME
+SELECT *, 3 AS every_seconds FROM ({WINDOW_SLIDING_MIN_SQL})
+"""
+
 _NUMBERED = """
 , numbered AS (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY arrival_ts, kafka_partition, kafka_offset) AS n

@@ -52,7 +52,7 @@ def stage_topic_log(messages: DataFrame, path: str) -> None:
      .write.partitionBy("kafka_partition").parquet(f"{path}/added-{uuid.uuid4().hex}"))
 
 
-def _opened(path: str) -> tuple[fs.FileSystem, str]:
+def opened(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path in it."""
     if path.startswith("file:"):
         path = "/" + path[len("file:"):].lstrip("/")
@@ -61,7 +61,7 @@ def _opened(path: str) -> tuple[fs.FileSystem, str]:
 
 def _partition_files(root: str) -> dict[int, list[str]]:
     """Files of each topic partition in completely written folders, as URIs or paths like ``root``."""
-    store, folder = _opened(root)
+    store, folder = opened(root)
     found = store.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True))
     inside = [info.path[len(folder):].strip("/").split("/") for info in found]
     complete = {parts[0] for parts in inside if parts[1:] == ["_SUCCESS"]}
@@ -77,7 +77,7 @@ def _file_bounds(path: str) -> tuple[int, int] | None:
     """Lowest offset and highest + 1 in one file, from its footer statistics only. Files never change."""
     import pyarrow.parquet as pq
 
-    store, name = _opened(path)
+    store, name = opened(path)
     with store.open_input_file(name) as file:
         meta = pq.ParquetFile(file).metadata
     col = meta.schema.names.index("kafka_offset")
@@ -160,7 +160,7 @@ class ReplayStreamReader(DataSourceStreamReader):
         import pyarrow.parquet as pq
 
         for f in partition.files:
-            store, name = _opened(f)
+            store, name = opened(f)
             table = pq.read_table(name, filesystem=store, partitioning=None,
                                   columns=["kafka_offset", "arrival_ts", "msg_key", "value"],
                                   filters=[("kafka_offset", ">=", partition.start),

@@ -204,12 +204,12 @@ def ingest_files(lines: DataFrame, readings: AppendTable, quarantine: AppendTabl
                  available_now: bool = True, trigger_interval: str = "1 minute") -> StreamingQuery:
     """Parse streamed file lines (``path, line_no, line``); append valid readings, quarantine bad lines.
 
-    Blank lines are skipped; header and malformed lines are quarantined.
+    Blank lines are skipped; header and malformed lines are quarantined. A line that a batch brings twice counts once.
     """
     readings, quarantine = readings.bound(checkpoint), quarantine.bound(checkpoint)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_file_lines(batch).persist()
+        parsed = parse_file_lines(batch).dropDuplicates(["path", "line_no", "line"]).persist()
         readings.write_batch(parsed.where("valid").select("path", "line_no", "id", "ts_ms", "temperature"),
                              batch_id)
         blank = F.length(F.trim(F.regexp_replace("line", "[\\r\\ufeff]", ""))) == 0
@@ -242,7 +242,9 @@ def index_file_readings(lines: DataFrame, client_factory: Callable, quarantine:
     """One document per valid file line (``id``, ``ts``, ``temp`` as text), id from path and line; others are quarantined."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        valid = parse_file_lines(batch).where("valid")
+        # A line that is stored in several versions gives one document, that of the greatest text.
+        last = F.max_by(F.struct("id", "timestamp", "temperature"), "line").alias("last")
+        valid = parse_file_lines(batch).where("valid").groupBy("path", "line_no").agg(last).select("path", "line_no", "last.*")
         docs = valid.select(document_id(F.col("path"), F.col("line_no")).alias("doc_id"), "id",
                             F.col("timestamp").cast("string").alias("ts"),
                             double_text("temperature").alias("temp"))
@@ -277,6 +279,29 @@ def minute_stats(messages: DataFrame, output: AppendTable, checkpoint: str, dela
                   checkpoint, available_now, trigger_interval)
 
 
+def arrival_windows(messages: DataFrame, tumbling: AppendTable, sliding: AppendTable, checkpoint: str, stamp_arrival: bool = False,
+                    delay: str = "1 second", available_now: bool = False, trigger_interval: str = "5 seconds") -> Queries:
+    """Per sensor, 5 s windows by time of arrival, and 5 s windows every 3 s; each is appended once, when it has passed.
+
+    A window ends when any message, valid or not, arrives ``delay`` after it. Messages may come out of order by as
+    much. With ``stamp_arrival`` the arrival time is that of the micro-batch that takes a message in, which stays the
+    same if the batch is repeated; without, it is the topic's own. Outputs are those of
+    :func:`sensorflow.operators.windows.processing_time_min` and :func:`sensorflow.operators.windows.sliding_min`.
+    """
+    if stamp_arrival:
+        messages = messages.withColumn("arrival_ts", F.current_timestamp())
+    # Messages that are no readings have no id. Their windows are removed when written: a filter in the plan would keep them from the watermark.
+    readings = parse_feed(messages).select(F.when(F.col("valid"), F.col("id")).alias("id"), "ts_ms", "temperature", *ARRIVAL_ORDER)
+    readings = readings.withWatermark("arrival_ts", delay)
+
+    def write(found: DataFrame, sink: AppendTable, name: str) -> StreamingQuery:
+        sink = sink.bound(f"{checkpoint}/{name}")
+        writer = found.writeStream.outputMode("append").foreachBatch(lambda b, i: sink.write_batch(b.where("id IS NOT NULL"), i))
+        return _start(writer, f"{checkpoint}/{name}", available_now, trigger_interval)
+
+    return Queries(write(windows.processing_time_min(readings), tumbling, "tumbling"), write(windows.sliding_min(readings), sliding, "sliding"))
+
+
 class DroppedRows(StreamingQueryListener):
     """Counts the rows that each query's stateful steps dropped as too late, from the time it is added.
 

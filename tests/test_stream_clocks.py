@@ -68,6 +68,29 @@ def test_history_of_a_table(spark):
                                                  ("z", 9.0, None, None), ("b", 5.0, 8, None)}
 
 
+def test_windows_by_arrival_are_appended_once_over_a_restart(spark, work):
+    batches = [[(1, "a,10,5"), (4, "a,9,7"), (4.5, "b,1,2")], [(4.2, "a,8,1"), (6, "a,7,3")], [(20, "no reading")]]
+    tumbling, sliding = AppendTable(f"{work}/tumbling"), AppendTable(f"{work}/sliding")
+    for batch in batches:  # each run resumes the one before
+        source = stream(spark, feed(spark, *batch), f"{work}/feed")
+        jobs.arrival_windows(source, tumbling, sliding, f"{work}/ckpt", available_now=True).awaitTermination()
+    start = F.unix_seconds("window_start")
+    assert rows(tumbling.read(spark).select("id", start, "min_temperature", "last_timestamp")) == [("a", 0, 1.0, 8), ("a", 5, 3.0, 7), ("b", 0, 2.0, 1)]
+    assert rows(sliding.read(spark).select("id", start, "min_temperature")) == [
+        ("a", -3, 5.0), ("a", 0, 1.0), ("a", 3, 1.0), ("a", 6, 3.0), ("b", 0, 2.0), ("b", 3, 2.0)]
+
+
+def test_windows_by_arrival_can_stamp_messages_when_taken_in(spark, work):
+    tumbling, sliding = AppendTable(f"{work}/tumbling"), AppendTable(f"{work}/sliding")
+    begun = time.time()
+    for batch in ([(1, "a,10,5")], [(1, "b,10,5")]):
+        source = stream(spark, feed(spark, *batch), f"{work}/feed")
+        jobs.arrival_windows(source, tumbling, sliding, f"{work}/ckpt", stamp_arrival=True, available_now=True).awaitTermination()
+        time.sleep(7)
+    (found,) = tumbling.read(spark).select("id", F.unix_seconds("window_end")).collect()
+    assert found[0] == "a" and begun < found[1] < time.time()
+
+
 def test_only_marker_lines_close_windows(spark, work):
     batches = [["A-6000", "B-1000", "B-99000", "a-99000"], ["B-2000", "A-12000"], ["B-3000", "C-8000", "A-21000"], ["B-4000", "C-16000", "A-21500"], ["C-7000", "A-500"]]
     sink = AppendTable(f"{work}/sums")
