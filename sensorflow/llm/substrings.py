@@ -5,10 +5,11 @@ ones give names to pairs of neighbours; names depend on nothing but what they st
 are the same in every task. Whether two neighbours join depends on them alone, so equal passages
 are divided at the same places but for a few words at their ends.
 
-Those places are the anchors of two Spark rounds. The first names the words that follow each
-anchor and asks which names occur twice in the corpus: this reveals nearly all that is repeated.
-The second names whole windows around revealed anchors and asks again, which verifies them. Names
-travel packed by block of documents and bucket of names, and are answered by one bit each.
+The symbols of the last round are compared in two Spark rounds. The first asks which sequences of
+symbols, those within reach of each one's beginning (its anchor), occur twice in the corpus: this
+reveals nearly all that is repeated. The second names whole windows around revealed anchors and
+asks again, which verifies them to their ends, where symbols may differ. Names travel packed by
+block of documents and bucket of names, never more rows than names, and are answered by one bit each.
 """
 
 from __future__ import annotations
@@ -39,10 +40,10 @@ def _reach(rounds: int) -> tuple[int, int]:
     return 2 << rounds, 2 << rounds
 
 
-def anchors(names: np.ndarray, text: np.ndarray, rounds: int = PAIR_ROUNDS) -> np.ndarray:
-    """Word positions at which the symbols of the last round begin. text: the text of each word; symbols stay in one."""
+def symbols_of(names: np.ndarray, text: np.ndarray, rounds: int = PAIR_ROUNDS) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols of the last round and the word positions at which they begin. text: the text of each word; symbols stay in one."""
     if not len(names):
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     at = np.flatnonzero(np.concatenate([[True], (names[1:] != names[:-1]) | (text[1:] != text[:-1])]))
     length = np.diff(np.append(at, len(names)))
     symbols = np.where(length > 1, pair_names(names[at], length.astype(np.uint64)), names[at])
@@ -52,7 +53,7 @@ def anchors(names: np.ndarray, text: np.ndarray, rounds: int = PAIR_ROUNDS) -> n
         symbols[:-1][joins] = pair_names(symbols[:-1][joins], symbols[1:][joins])
         stays = np.concatenate([[True], ~joins])
         symbols, at = symbols[stays], at[stays]
-    return at
+    return symbols, at
 
 
 class _Block:
@@ -60,23 +61,29 @@ class _Block:
 
     def __init__(self, texts: pa.Array, width: int):
         rounds = PAIR_ROUNDS
-        while rounds and width < 3 * _reach(rounds)[0]:
+        while rounds and width < 2 * sum(_reach(rounds)):
             rounds -= 1
         self.words: Words = words_of(texts)
         self.names = word_names(self.words)
         self.width, (self.edge, self.longest) = width, _reach(rounds)
         self.text = self.words.text_of_word()
-        self.at = anchors(self.names, self.text, rounds)
+        self.symbols, self.at = symbols_of(self.names, self.text, rounds)
 
     def _starts(self, width: int) -> np.ndarray:
         """Word positions from which so many words follow in the same text."""
         return np.flatnonzero(self.text[width - 1 :] == self.text[: max(0, len(self.text) - width + 1)])
 
     def revealing(self) -> tuple[np.ndarray, np.ndarray]:
-        """Names of the words after each anchor, as many as any window holds after its first usable anchor."""
+        """Names of the symbols from each anchor on, as many as are the same in all copies of a window whose first usable anchor it is."""
         size = max(1, self.width - self.edge - self.longest + 1)
-        near = np.isin(self.at, self._starts(size), assume_unique=True)
-        names = window_names(self.names, size)[self.at[near]]
+        first = np.flatnonzero(np.isin(self.at, self._starts(size), assume_unique=True))
+        end = np.searchsorted(self.at, self.at[first] + size - self.edge, "right") - 1
+        names, more = np.zeros(len(first), np.uint64), np.flatnonzero(first < end)
+        at = first.copy()
+        while len(more):
+            names[more] = pair_names(names[more], self.symbols[at[more]])
+            at[more] += 1
+            more = more[at[more] < end[more]]
         return names, names >> np.uint64(32)
 
     def candidates(self, revealed: np.ndarray) -> np.ndarray:
@@ -137,10 +144,10 @@ class _Names:
         self.order = np.argsort(bucket, kind="stable")
         self.bucket, self.begin = np.unique(bucket[self.order], return_index=True)
 
-    def sent(self, kind: str) -> Iterator[tuple[int, bytes]]:
+    def sent(self, kind: str) -> tuple[np.ndarray, list[bytes]]:
+        """Buckets that the names belong to, and the names of each."""
         ordered = self.names[self.order].astype(kind)
-        for bucket, begin, end in zip(self.bucket.tolist(), self.begin, [*self.begin[1:], len(ordered)]):
-            yield bucket, ordered[begin:end].tobytes()
+        return self.bucket, [ordered[begin:end].tobytes() for begin, end in zip(self.begin, [*self.begin[1:], len(ordered)])]
 
     def answered(self, answers: list[dict]) -> np.ndarray:
         """Which of the names as given occur twice in the corpus. answers: a bit per name, by bucket."""
@@ -159,8 +166,9 @@ def _asked(blocks: DataFrame, kind: str, names: Callable[[pa.RecordBatch, int],
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                for bucket, sent in names(batch, i).sent(kind):
-                    yield pa.RecordBatch.from_arrays([pa.array([bucket]), batch.column("block")[i : i + 1], pa.array([sent])], ["bucket", "block", "names"])
+                buckets, sent = names(batch, i).sent(kind)
+                block = pa.repeat(batch.column("block")[i], len(sent))
+                yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int64()), block, pa.array(sent, pa.binary())], ["bucket", "block", "names"])
 
     def compare(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(x.as_py(), kind) for x in table.column("names")]

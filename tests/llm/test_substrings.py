@@ -47,11 +47,13 @@ def test_equal_passages_are_divided_alike_inside():
     rng = np.random.default_rng(6)
     passage = rng.integers(0, 9, 200).astype(np.uint64)
     passage = passage[np.concatenate([[True, True], (passage[2:] != passage[1:-1]) | (passage[1:-1] != passage[:-2])])]
-    places = []
+    found = []
     for _ in range(50):
         before, after = (rng.integers(0, 9, rng.integers(0, 30)).astype(np.uint64) for _ in range(2))
         words = np.concatenate([before, passage, after])
-        at = substrings.anchors(words, np.zeros(len(words), int)) - len(before)
-        places.append(at[(at >= 8) & (at <= len(passage) - 8)].tolist())
-    assert all(p == places[0] for p in places)
-    assert np.diff(places[0]).max() <= 8
+        symbols, at = substrings.symbols_of(words, np.zeros(len(words), int))
+        at -= len(before)
+        inside = np.flatnonzero((at >= 8) & (at <= len(passage) - 8))
+        found.append((at[inside].tolist(), symbols[inside[:-1]].tolist()))
+    assert all(f == found[0] for f in found)
+    assert np.diff(found[0][0]).max() <= 8
