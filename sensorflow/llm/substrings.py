@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorflow.llm.batches import BATCH_BYTES, rows_of, stored
-from sensorflow.llm.words import Words, covered, mixed, pair_names, repeated, slices, window_names, word_names, words_of
+from sensorflow.llm.words import Words, covered, mixed, pair_names, range_names, repeated, slices, window_names, word_names, words_of
 
 WINDOW_WORDS = 35
 
@@ -76,16 +76,15 @@ class _Block:
     def revealing(self) -> tuple[np.ndarray, np.ndarray]:
         """Names of the symbols from each anchor on, as many as are the same in all copies of a window whose first usable anchor it is."""
         size = max(1, self.width - self.edge - self.longest + 1)
-        first = np.flatnonzero(np.isin(self.at, self._starts(size), assume_unique=True))
-        end = np.searchsorted(self.at, self.at[first] + size - self.edge, "right") - 1
-        names, more = np.zeros(len(first), np.uint64), np.flatnonzero(first < end)
-        at = first.copy()
-        while len(more):
-            names[more] = pair_names(names[more], self.symbols[at[more]])
-            at[more] += 1
-            more = more[at[more] < end[more]]
+        first = np.flatnonzero(self._followed(size))
+        end = np.maximum(first, np.searchsorted(self.at, self.at[first] + size - self.edge, "right") - 1)
+        names = range_names(self.symbols, first, end)
         return names, names >> np.uint64(32)
 
+    def _followed(self, size: int) -> np.ndarray:
+        """Which anchors so many words follow in the same text, the anchor's own included."""
+        return self.at + size <= self.words.first[self.text[self.at] + 1]
+
     def candidates(self, revealed: np.ndarray) -> np.ndarray:
         """Starts of windows whose first usable anchor is revealed, or that are too short or too monotonous to have one."""
         starts = self._starts(self.width)
@@ -93,7 +92,7 @@ class _Block:
             return starts
         size = self.width - self.edge - self.longest + 1
         shared = np.zeros(len(self.at) + 1, bool)
-        shared[:-1][np.isin(self.at, self._starts(size), assume_unique=True)] = revealed
+        shared[:-1][self._followed(size)] = revealed
         same = (self.names[1:] == self.names[:-1])
         triple = np.concatenate([[0], np.cumsum(same[1:] & same[:-1])])
         monotonous = triple[starts + self.width - 2] > triple[starts]

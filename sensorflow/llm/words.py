@@ -127,6 +127,19 @@ def window_names(names: np.ndarray, width: int, seed: int = 1) -> np.ndarray:
         size *= 2
 
 
+def range_names(names: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A name for each range of consecutive names. Ranges are short and in order of their beginnings."""
+    out = np.empty(len(begin), np.uint64)
+    for row in range(0, len(begin), SLICE_BYTES):
+        first, last = begin[row : row + SLICE_BYTES], end[row : row + SLICE_BYTES]
+        part = names[first[0] : last.max()]
+        power, inverse = _powers(len(part) + 1)
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * power[:-1], out=total[1:])
+        out[row : row + SLICE_BYTES] = mixed((total[last - first[0]] - total[first - first[0]]) * inverse[first - first[0]])
+    return out
+
+
 def repeated(names: np.ndarray) -> np.ndarray:
     """Which names occur at least twice in the array."""
     ordered = np.sort(names)
