@@ -220,7 +220,25 @@ class SilenceAlerts(_EventTimeAlerts):
         return self.reading[2]
 
 
-CLOCK_SILENCE_OUTPUT = "id string, alert_us long, last_us long, last_ts_ms long, last_temperature double"
+CLOCK_SILENCE_OUTPUT = "id string, first_us long, until_us long, last_us long, last_ts_ms long, last_temperature double"
+_RUN_OF_ALERTS = 10_000
+
+
+def ends_of_pauses(interval_ms: int):
+    """For ``mapInPandas``: the rows of a sensor that can begin or end a pause in arrivals longer than ``interval_ms``.
+
+    Between the first and the last arrival of one interval of the clock no such pause lies, so each batch keeps
+    only those two. A busy sensor then sends few rows to its state.
+    """
+    interval_us = 1000 * int(interval_ms)
+
+    def run(batches):
+        for rows in batches:
+            rows = rows.sort_values(["arrival_us", "kafka_partition", "kafka_offset"])
+            place = pd.DataFrame({"id": rows["id"], "valid": rows["valid"], "part": rows["arrival_us"] // interval_us})
+            yield rows[~place.duplicated(keep="first") | ~place.duplicated(keep="last")]
+
+    return run
 
 
 class SilenceByClock(StatefulProcessor):
@@ -228,6 +246,8 @@ class SilenceByClock(StatefulProcessor):
 
     Rows need ``arrival_us`` (microseconds), ``kafka_partition``, ``kafka_offset``, ``valid``, ``ts_ms`` and
     ``temperature``; invalid ones are passed over. The clock is the processing time, or else the watermark.
+    Successive alerts of one silence are one row, with the times of the first and the last of them. A sensor's
+    state is loaded once for a batch and stored once.
     """
 
     def __init__(self, interval_ms: int, processing_time: bool):
@@ -239,41 +259,48 @@ class SilenceByClock(StatefulProcessor):
         self.last = handle.getValueState("last", StructType([
             StructField("at", LongType()), StructField("ts", LongType()), StructField("t", DoubleType()), StructField("due", LongType())]))
 
-    def _alerts(self, key, before: int, out: list) -> None:
-        """Emit what is due before a time."""
-        at, ts, t, due = self.last.get()
+    def _alerts(self, key, state: tuple, before: int, out: list) -> tuple:
+        """Emit what is due before a time, and return the state after that."""
+        at, ts, t, due = state
         while due < before:
-            out.append((key[0], due, at, ts, t))
-            due += self.interval_us
-        self.last.update((at, ts, t, due))
-
-    def _wait(self) -> None:
-        for timer in list(self.handle.listTimers()):
-            self.handle.deleteTimer(timer)
-        self.handle.registerTimer(self.last.get()[3] // 1000 + 1)
+            until = due + min((before - 1 - due) // self.interval_us, _RUN_OF_ALERTS - 1) * self.interval_us
+            out.append((key[0], due, until, at, ts, t))
+            due = until + self.interval_us
+        return at, ts, t, due
+
+    def _store(self, before: tuple | None, state: tuple) -> None:
+        """Keep the state, with a timer just after the next alert is due."""
+        self.last.update(state)
+        old, new = before and before[3] // 1000 + 1, state[3] // 1000 + 1
+        if old != new:
+            if old is not None:
+                self.handle.deleteTimer(old)
+            self.handle.registerTimer(new)
 
     @staticmethod
     def _frame(out: list):
         if out:
-            yield pd.DataFrame(out, columns=["id", "alert_us", "last_us", "last_ts_ms", "last_temperature"])
+            yield pd.DataFrame(out, columns=["id", "first_us", "until_us", "last_us", "last_ts_ms", "last_temperature"])
 
     def handleInputRows(self, key, rows, timerValues):
-        batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch[batch["valid"]].sort_values(["arrival_us", "kafka_partition", "kafka_offset"])
+        fields = ["arrival_us", "kafka_partition", "kafka_offset", "ts_ms", "temperature"]
+        batch = pd.concat([r.loc[r["valid"], fields] for r in rows], ignore_index=True).sort_values(fields[:3])
+        if batch.empty:
+            return
+        before = state = self.last.get() if self.last.exists() else None
         out = []
         for at, ts, t in zip(batch["arrival_us"].tolist(), batch["ts_ms"].tolist(), batch["temperature"].tolist()):
-            if self.last.exists():
-                self._alerts(key, at, out)
-            self.last.update((int(at), int(ts), float(t), int(at) + self.interval_us))
-        if len(batch):
-            self._wait()
+            if state is not None:
+                self._alerts(key, state, at, out)
+            state = (int(at), int(ts), float(t), int(at) + self.interval_us)
+        self._store(before, state)
         yield from self._frame(out)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         now = timerValues.getCurrentProcessingTimeInMs() if self.processing_time else timerValues.getCurrentWatermarkInMs()
         out = []
-        self._alerts(key, 1000 * now + 1, out)
-        self._wait()
+        before = self.last.get()
+        self._store(before, self._alerts(key, before, 1000 * now + 1, out))
         yield from self._frame(out)
 
     def close(self) -> None:
