@@ -42,6 +42,7 @@ TOPIC_SCHEMA = StructType([
     StructField("value", StringType()),
 ])
 _PREFIX = "kafka_partition="
+_BATCH = 10_000
 
 
 def stage_topic_log(messages: DataFrame, path: str) -> None:
@@ -159,21 +160,21 @@ class ReplayStreamReader(DataSourceStreamReader):
         import pyarrow.compute as pc
         import pyarrow.parquet as pq
 
+        # Batch by batch, as files and ranges may be large. Files hold their messages in order of offset.
         for f in partition.files:
             store, name = opened(f)
-            table = pq.read_table(name, filesystem=store, partitioning=None,
-                                  columns=["kafka_offset", "arrival_ts", "msg_key", "value"],
-                                  filters=[("kafka_offset", ">=", partition.start),
-                                           ("kafka_offset", "<", partition.end)])
-            if table.num_rows == 0:
-                continue
-            table = table.sort_by("kafka_offset")
-            part = pa.array([partition.partition] * table.num_rows, pa.int32())
-            ts = pc.cast(table.column("arrival_ts"), pa.timestamp("us", tz="UTC"))
-            out = pa.table([part, table.column("kafka_offset").cast(pa.int64()), ts,
-                            table.column("msg_key").cast(pa.string()), table.column("value").cast(pa.string())],
-                           names=[f.name for f in TOPIC_SCHEMA.fields])
-            yield from out.to_batches()
+            with store.open_input_file(name) as file:
+                stored = pq.ParquetFile(file, buffer_size=1 << 20)
+                for rows in stored.iter_batches(_BATCH, columns=["kafka_offset", "arrival_ts", "msg_key", "value"]):
+                    offset = rows.column("kafka_offset")
+                    rows = rows.filter(pc.and_(pc.greater_equal(offset, partition.start), pc.less(offset, partition.end)))
+                    if rows.num_rows == 0:
+                        continue
+                    yield pa.record_batch([
+                        pa.array([partition.partition] * rows.num_rows, pa.int32()), rows.column("kafka_offset").cast(pa.int64()),
+                        rows.column("arrival_ts").cast(pa.timestamp("us", tz="UTC")),
+                        rows.column("msg_key").cast(pa.string()), rows.column("value").cast(pa.string())],
+                        names=[f.name for f in TOPIC_SCHEMA.fields])
 
     def commit(self, end: dict) -> None:
         pass
