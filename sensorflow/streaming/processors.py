@@ -6,9 +6,10 @@ checkpointed with the query, so counts survive a stop and restart.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, LongType, StructField, StructType
 
 RUNNING_COUNT_OUTPUT = "path string, line_no long, pos int, word string, running_count long"
 
@@ -36,11 +37,8 @@ class RunningWordCount(StatefulProcessor):
         pass
 
 
-BUFFER_SCHEMA = StructType([
-    StructField("ts_ms", LongType()), StructField("arrival_us", LongType()),
-    StructField("kafka_partition", LongType()), StructField("kafka_offset", LongType()),
-    StructField("temperature", DoubleType()),
-])
+_WAITING = np.dtype([("ts_ms", "i8"), ("arrival_us", "i8"), ("kafka_partition", "i8"), ("kafka_offset", "i8"), ("temperature", "f8")])
+_CHUNK = 10_000
 RISING_OUTPUT = "id string, alert_ms long, interval_ms long"
 SILENCE_OUTPUT = "id string, alert_ms long, last_ts_ms long, last_temperature double"
 
@@ -48,13 +46,15 @@ SILENCE_OUTPUT = "id string, alert_ms long, last_ts_ms long, last_temperature do
 class _EventTimeAlerts(StatefulProcessor):
     """Shared part of the alert processors: buffer rows until the watermark passes them.
 
-    Rows of a sensor arrive out of order. They wait in a list state until
+    Rows of a sensor arrive out of order. They wait in a map state until
     the watermark reaches their time and are then applied in ``(ts_ms,
     arrival)`` order, so the result does not depend on how micro-batches
     were cut. One event-time timer per sensor, at the earliest pending
     time (a buffered row or a due alert), makes progress even when the
-    sensor sends nothing more. Until that time new rows are only appended.
-    A sensor's state is loaded once, folded in memory and stored once.
+    sensor sends nothing more. Until that time new rows are only added.
+    The map holds chunks of packed rows under their earliest time. They are
+    taken in that order, so of a busy sensor only chunks that overlap in
+    time are in memory together.
     Input rows need ``ts_ms``, ``temperature``, ``arrival_ts``,
     ``kafka_partition`` and ``kafka_offset``.
     """
@@ -64,8 +64,9 @@ class _EventTimeAlerts(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.buffer = handle.getListState("buffer", BUFFER_SCHEMA)
-        self.timer = handle.getValueState("timer", StructType([StructField("at", LongType())]))
+        self.buffer = handle.getMapState("buffer", StructType([StructField("first", LongType()), StructField("number", LongType())]),
+                                         StructType([StructField("rows", BinaryType())]))
+        self.waiting = handle.getValueState("next", StructType([StructField("timer", LongType()), StructField("chunks", LongType())]))
         self.init_state(handle)
 
     def init_state(self, handle) -> None:
@@ -89,54 +90,73 @@ class _EventTimeAlerts(StatefulProcessor):
         raise NotImplementedError
 
     def _set_timer(self, before: int | None, at: int | None) -> None:
-        if before == at:
-            return
-        if before is not None:
-            self.handle.deleteTimer(before)
-        if at is None:
-            self.timer.clear()
-        else:
-            self.handle.registerTimer(at)
-            self.timer.update((at,))
-
-    def _advance(self, key, watermark: int, timer: int | None, new=()):
-        out = []
-        rows = sorted([*new, *(self.buffer.get() if self.buffer.exists() else ())])
-        self.load()
-        for ts_ms, *_, temperature in rows:
-            if ts_ms > watermark:
-                break
+        if before != at:
+            if before is not None:
+                self.handle.deleteTimer(before)
+            if at is not None:
+                self.handle.registerTimer(at)
+        self.waiting.update((at, self.chunks))
+
+    def _keep(self, rows: np.ndarray) -> None:
+        """Add rows, which are in order of time, to the waiting ones."""
+        for i in range(0, len(rows), _CHUNK):
+            chunk = rows[i:i + _CHUNK]
+            self.buffer.updateValue((int(chunk["ts_ms"][0]), self.chunks), (chunk.tobytes(),))
+            self.chunks += 1
+
+    def _apply(self, key, rows: np.ndarray, until: int, out) -> np.ndarray:
+        """Apply the rows up to a time, in order, and return the others."""
+        rows = rows[np.lexsort([rows[f] for f in reversed(_WAITING.names)])]
+        n = int(np.searchsorted(rows["ts_ms"], until, "right"))
+        for ts_ms, temperature in zip(rows["ts_ms"][:n].tolist(), rows["temperature"][:n].tolist()):
             self.flush_until(key, ts_ms, out)
             self.apply_row(ts_ms, temperature)
+        return rows[n:]
+
+    def _advance(self, key, watermark: int, timer: int | None):
+        self.load()
+        out, taken, size, enough = [], [np.empty(0, _WAITING)], 0, 5 * _CHUNK
+        chunks = sorted(self.buffer.keys())
+        due = [c for c in chunks if c[0] <= watermark]
+        for chunk in due:
+            if size > enough:  # no later chunk has rows before this one's first
+                taken = [self._apply(key, np.concatenate(taken), chunk[0] - 1, out)]
+                size = len(taken[0])
+                enough = max(5 * _CHUNK, 2 * size)
+                if out:
+                    yield pd.DataFrame(out, columns=self.columns)
+                    out = []
+            taken.append(np.frombuffer(self.buffer.getValue(chunk)[0], _WAITING))
+            size += len(taken[-1])
+            self.buffer.removeKey(chunk)
+        rest = self._apply(key, np.concatenate(taken), watermark, out)
         self.flush_until(key, watermark + 1, out)
         self.store()
-        waiting = [r for r in rows if r[0] > watermark]
-        if waiting:
-            self.buffer.put(waiting)
-        else:
-            self.buffer.clear()
-        self._set_timer(timer, min((t for t in (waiting[0][0] if waiting else None, self.next_due()) if t is not None), default=None))
+        self._keep(rest)
+        times = [int(rest["ts_ms"][0]) if len(rest) else None, chunks[len(due)][0] if len(due) < len(chunks) else None, self.next_due()]
+        self._set_timer(timer, min((t for t in times if t is not None), default=None))
         if out:
             yield pd.DataFrame(out, columns=self.columns)
 
     def handleInputRows(self, key, rows, timerValues):
-        batch = pd.concat(list(rows), ignore_index=True)
-        arrival_us = batch["arrival_ts"].astype("int64") // 1000
-        new = list(zip(batch["ts_ms"].astype("int64").tolist(), arrival_us.tolist(),
-                       batch["kafka_partition"].astype("int64").tolist(), batch["kafka_offset"].astype("int64").tolist(),
-                       batch["temperature"].astype("float64").tolist()))
-        timer = self.timer.get()[0] if self.timer.exists() else None
-        first = min(r[0] for r in new)
-        earliest = first if timer is None else min(first, timer)
+        timer, self.chunks = self.waiting.get() if self.waiting.exists() else (None, 0)
+        earliest = timer
+        for batch in rows:
+            new = np.empty(len(batch), _WAITING)
+            for name in _WAITING.names:
+                new[name] = batch["arrival_ts"].astype("int64") // 1000 if name == "arrival_us" else batch[name]
+            new = new[np.argsort(new["ts_ms"], kind="stable")]
+            self._keep(new)
+            first = int(new["ts_ms"][0])
+            earliest = first if earliest is None else min(first, earliest)
         watermark = timerValues.getCurrentWatermarkInMs()
         if earliest > watermark:
-            self.buffer.appendList(new)
             self._set_timer(timer, earliest)
         else:
-            yield from self._advance(key, watermark, timer, new)
+            yield from self._advance(key, watermark, timer)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        self.timer.clear()
+        self.chunks = self.waiting.get()[1]
         yield from self._advance(key, timerValues.getCurrentWatermarkInMs(), None)
 
     def close(self) -> None:
