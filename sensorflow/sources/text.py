@@ -58,7 +58,8 @@ def read_large_files(spark: SparkSession, path: str) -> DataFrame:
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     first = lines.groupBy("path", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
     first = first.select("path", "block", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    return lines.join(first, ["path", "block"]).select("path", (F.col("before") + F.col("place") - F.col("first") + 1).alias("line_no"), "line")
+    # One row a block is small enough for every task, so the lines are neither moved nor sorted.
+    return lines.join(F.broadcast(first), ["path", "block"]).select("path", (F.col("before") + F.col("place") - F.col("first") + 1).alias("line_no"), "line")
 
 
 def line_stream(spark: SparkSession, path: str, root: str | None = None,

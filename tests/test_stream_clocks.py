@@ -10,6 +10,7 @@ from sensorflow.operators.store import value_history
 from sensorflow.plans.outputs import load_large_files
 from sensorflow.session import new_work_dir
 from sensorflow.sinks.tables import AppendTable, SnapshotTable
+from sensorflow.sources.text import read_large_files
 from sensorflow.streaming import jobs
 
 
@@ -152,3 +153,15 @@ def test_lines_of_a_large_file_keep_their_numbers(spark, work):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_lines_of_a_large_file_are_numbered_without_sorting_them(spark, work):
+    spark.range(100).select(F.concat_ws(",", F.lit("s"), "id", "id")).write.text(f"{work}/file")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more blocks than Spark sends to every task by itself
+    try:
+        got = read_large_files(spark, f"{work}/file")
+        assert got.count() == 100
+        assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
